@@ -19,11 +19,13 @@ FLT_MAX = 3.4028234663852886e38
 _BLOCK_CELLS = 1 << 21
 
 
-def nearest_block(x: np.ndarray, c: np.ndarray, precision: str = "float64"):
+def nearest_block(x: np.ndarray, c: np.ndarray, precision: str = "float64",
+                  bound: float = FLT_MAX):
     """Index of the nearest row of ``c`` for every row of ``x``.
 
-    ``x`` is (m, D) and ``c`` is (K, D), both float32. Returns ``(index, dist,
-    found)``; ``index`` refers to rows of ``c`` (ties to the lower row).
+    ``x`` is (m, D) float32 and ``c`` is (K, D). Only distances strictly below
+    ``bound`` are eligible. Returns ``(index, dist, found)``; ``index`` refers
+    to rows of ``c`` (ties to the lower row).
     """
     m, dim = x.shape
     k = c.shape[0]
@@ -33,9 +35,9 @@ def nearest_block(x: np.ndarray, c: np.ndarray, precision: str = "float64"):
     if k == 0 or m == 0:
         return index, dist, found
     if precision == "float64":
-        xt, ct, bound = x.astype(np.float64), c.astype(np.float64), FLT_MAX
+        xt, ct = x.astype(np.float64), c.astype(np.float64)
     else:
-        xt, ct, bound = x.astype(np.float32), c.astype(np.float32), np.float32(FLT_MAX)
+        xt, ct, bound = x.astype(np.float32), c.astype(np.float32), np.float32(bound)
     step = max(1, _BLOCK_CELLS // k)
     with np.errstate(over="ignore", invalid="ignore"):
         for lo in range(0, m, step):
@@ -55,7 +57,8 @@ def nearest_block(x: np.ndarray, c: np.ndarray, precision: str = "float64"):
     return index, dist, found
 
 
-def label_arrow_batch(keys: pa.Array, feats: pa.Array, books: dict, precision: str) -> pa.Array:
+def label_arrow_batch(keys: pa.Array, feats: pa.Array, books: dict, precision: str,
+                      bound: float = FLT_MAX) -> pa.Array:
     """Label one Arrow batch of ``(key, features)`` against per-key codebooks.
 
     ``books`` maps a key to ``(codebook_id, cluster_ids, centroids)`` with the
@@ -93,7 +96,7 @@ def label_arrow_batch(keys: pa.Array, feats: pa.Array, books: dict, precision: s
         if rows.size == 0:
             continue
         x = values[offsets[rows][:, None] + np.arange(dim)[None, :]]
-        idx, d, ok = nearest_block(x, cents, precision)
+        idx, d, ok = nearest_block(x, cents, precision, bound)
         label[rows] = np.where(ok, ids[np.maximum(idx, 0)], -1)
         dist[rows] = d
         found[rows] = ok
@@ -104,12 +107,12 @@ def label_arrow_batch(keys: pa.Array, feats: pa.Array, books: dict, precision: s
     )
 
 
-def arrow_label_udf(shared_books, precision: str, return_type: str):
+def arrow_label_udf(shared_books, precision: str, return_type: str, bound: float = FLT_MAX):
     """Scalar Arrow UDF ``(key, features) -> label struct`` over broadcast codebooks."""
     from pyspark.sql.functions import arrow_udf
 
     @arrow_udf(return_type)
     def label(keys: pa.Array, feats: pa.Array) -> pa.Array:
-        return label_arrow_batch(keys, feats, shared_books.value, precision)
+        return label_arrow_batch(keys, feats, shared_books.value, precision, bound)
 
     return label

@@ -70,6 +70,8 @@ def collect_codebooks(centroids: DataFrame, key: str = "collection_id",
 
     Returns ``{key: (codebook_id, cluster_ids, centroids)}`` with cluster ids
     ascending. The centroid table is checked for size before it is read.
+    Centroids are kept in double: float centroids widen exactly, and fitted
+    (double) centroids keep their precision.
     """
     _, values = codebook_size(centroids)
     if values > limit:
@@ -85,7 +87,7 @@ def collect_codebooks(centroids: DataFrame, key: str = "collection_id",
     for k, (book_id, ids, cents) in grouped.items():
         dim = len(cents[0]) if cents else 0
         mat = np.array([[np.nan if v is None else v for v in c] for c in cents],
-                       dtype=np.float32).reshape(len(cents), dim)
+                       dtype=np.float64).reshape(len(cents), dim)
         books[k] = (int(book_id), np.array(ids, dtype=np.int32), mat)
     return books
 
@@ -138,9 +140,9 @@ def _assign_unrolled(points: DataFrame, books: dict, key: str, features: str,
 
 
 def _assign_arrow(points: DataFrame, books: dict, key: str, features: str,
-                  precision: str) -> DataFrame:
+                  precision: str, bound: float = FLT_MAX) -> DataFrame:
     shared = points.sparkSession.sparkContext.broadcast(books)
-    label = arrow_label_udf(shared, precision, LABEL_TYPE)
+    label = arrow_label_udf(shared, precision, LABEL_TYPE, bound)
     tmp = points.withColumn("_lab", label(F.col(key), F.col(features)))
     return (tmp.withColumn("codebook_id", F.col("_lab.codebook_id"))
             .withColumn("cluster_id", F.col("_lab.cluster_id"))
@@ -236,6 +238,18 @@ def assign_nearest(points: DataFrame, centroids: DataFrame, *, key: str = "colle
     return _assign_arrow(points, books, key, features, precision)
 
 
+def assign_with_books(points: DataFrame, books: dict, *, key: str = "collection_id",
+                      features: str = "features", precision: str = "float64",
+                      bound: float = FLT_MAX) -> DataFrame:
+    """Label against codebooks already held on the driver (see ``collect_codebooks``).
+
+    Iterative jobs (k-means rounds) keep their small, changing centroid sets
+    here and broadcast each round's copy. ``bound`` is the eligibility limit.
+    """
+    _check_precision(precision)
+    return _assign_arrow(points, books, key, features, precision, bound)
+
+
 def per_key_codebooks(centroids: DataFrame, key: str = "collection_id") -> DataFrame:
     """One row per key: ``codebook_id`` and ``centroids`` sorted by cluster id."""
     return centroids.groupBy(key).agg(

@@ -192,3 +192,114 @@ def precision_disagreements(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("point_id", "collection_id", F.col("cluster_id").alias("cluster_float"),
                     "cluster_double")
             .dropDuplicates(["point_id"]))
+
+
+# -- incremental labelling ----------------------------------------------------
+
+INCREMENTAL_CUTOFF = "2026-04-01 00:00:00"
+
+
+def _marks(spark: SparkSession, state_dir: str):
+    """(last run number, its high-water mark) from the committed marks, or (0, None)."""
+    from voronoi.streaming.state import read_version
+    marks = read_version(spark, f"{state_dir}/marks")
+    if marks is None:
+        return 0, None
+    row = marks.orderBy(F.desc("run")).first()
+    return int(row["run"]), row["mark"]
+
+
+def label_new_points(spark: SparkSession, store_dir: str, state_dir: str,
+                     upto: str | None = None) -> int:
+    """Label the rows ingested after the last high-water mark (and before ``upto``).
+
+    The run's labels go to ``state_dir/labels/run=N`` (overwritten if the run
+    is repeated) and only then is the new mark committed to
+    ``state_dir/marks``, so a failed run is simply run again.
+    Returns the run number.
+    """
+    from voronoi.streaming.state import write_version
+    last_run, mark = _marks(spark, state_dir)
+    run = last_run + 1
+    points = Tables(spark, store_dir).point_vectors
+    if mark is not None:
+        points = points.where(F.col("ingested_at") > F.lit(mark))
+    if upto is not None:
+        points = points.where(F.col("ingested_at") < F.to_timestamp(F.lit(upto)))
+    labels = labelled_points_of(spark, store_dir, points).select(
+        "point_id", "collection_id", "codebook_id", "cluster_id", "sq_dist", "ingested_at")
+    labels.write.mode("overwrite").parquet(f"{state_dir}/labels/run={run}")
+    written = spark.read.parquet(f"{state_dir}/labels/run={run}")
+    new_mark = written.agg(F.max("ingested_at")).first()[0]
+    mark_row = spark.createDataFrame([(run, new_mark if new_mark is not None else mark)],
+                                     "run int, mark timestamp")
+    write_version(mark_row, f"{state_dir}/marks", run)
+    return run
+
+
+def labelled_points_of(spark: SparkSession, store_dir: str, points: DataFrame) -> DataFrame:
+    t = Tables(spark, store_dir)
+    return label_points(points, t.codebooks, t.collections)
+
+
+def label_points_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two incremental runs split at a cutoff; together they label every row once."""
+    state_dir = fresh_dir(spark, "incremental")
+    label_new_points(spark, base_dir, state_dir, upto=INCREMENTAL_CUTOFF)
+    label_new_points(spark, base_dir, state_dir)
+    return spark.read.parquet(f"{state_dir}/labels").select(
+        "point_id", "cluster_id", "sq_dist", F.col("run").cast("int").alias("run"))
+
+
+# -- merging into a label store -------------------------------------------------
+
+def merge_label_store(new_labels: DataFrame, store_path: str, run_time) -> DataFrame:
+    """Upsert ``point_id, codebook_id, cluster_id`` labels into a versioned label store.
+
+    Returns the merged store with ``action``: ``inserted`` (new point),
+    ``updated`` (codebook or cluster changed), ``unchanged`` or ``kept``
+    (stored point without a new label). Inserted and updated rows get
+    ``assigned_at = run_time``. The merge is written as the store's next
+    version, so readers see either the old or the new store.
+    """
+    from voronoi.streaming.state import committed_versions, read_version, write_version
+    spark = new_labels.sparkSession
+    stored = read_version(spark, store_path)
+    versions = committed_versions(spark, store_path)
+    old = stored.select("point_id", F.col("codebook_id").alias("_ob"),
+                        F.col("cluster_id").alias("_oc"), F.col("assigned_at").alias("_oa"))
+    new = new_labels.select("point_id", F.col("codebook_id").alias("_nb"),
+                            F.col("cluster_id").alias("_nc"))
+    j = old.join(new, "point_id", "full_outer")
+    action = (F.when(F.col("_ob").isNull() & F.col("_oc").isNull(), "inserted")
+              .when(F.col("_nc").isNull(), "kept")
+              .when(F.col("_ob").eqNullSafe(F.col("_nb")) & (F.col("_oc") == F.col("_nc")),
+                    "unchanged")
+              .otherwise("updated"))
+    ts = F.lit(run_time).cast("timestamp")
+    merged = j.withColumn("action", action).select(
+        "point_id",
+        F.when(F.col("action").isin("inserted", "updated"), F.col("_nb")).otherwise(
+            F.col("_ob")).alias("codebook_id"),
+        F.when(F.col("action").isin("inserted", "updated"), F.col("_nc")).otherwise(
+            F.col("_oc")).alias("cluster_id"),
+        F.when(F.col("action").isin("inserted", "updated"), ts).otherwise(
+            F.col("_oa")).alias("assigned_at"),
+        "action")
+    nxt = (versions[-1] + 1) if versions else 0
+    write_version(merged, store_path, nxt)
+    return spark.read.parquet(f"{store_path}/v={nxt}")
+
+
+def relabel_merge_label_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current labels of all distinct points merged into a copy of the label store."""
+    import datetime
+
+    from voronoi.streaming.state import write_version
+    store = f"{fresh_dir(spark, 'label_store')}/store"
+    t = Tables(spark, base_dir)
+    write_version(t.label_store, store, 0)
+    new = distinct_labels(spark, base_dir).select("point_id", "codebook_id", "cluster_id")
+    run_time = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    return merge_label_store(new, store, run_time).select(
+        "point_id", "codebook_id", "cluster_id", "action")

@@ -1,0 +1,9 @@
+"""DuckDB statements stating what several jobs return, over the store tables
+registered as views under their table names. The tests compare each job with
+its statement."""
+
+from voronoi.plans.labelling import NEAREST_ACTIVE_LABELS_SQL
+
+ORACLES: dict[str, str] = {
+    "label_points_batch": NEAREST_ACTIVE_LABELS_SQL,
+}
