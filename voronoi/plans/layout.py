@@ -93,21 +93,21 @@ def untranspose_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
 def chunked_labels(t: Tables) -> DataFrame:
     """Labels computed through contiguous chunks stored in column layout.
 
-    Usable vectors travel through the transpose; vectors that cannot be laid
-    out in D columns (null, ragged) keep their -1 label without it.
+    Every row travels through the transpose, so block positions stay
+    contiguous. A vector that cannot be laid out in D columns (null, ragged or
+    holding a null element) is laid out as D nulls, which labels as -1 just as
+    the original does.
     """
     cols = t.collections.select("collection_id", "dim", "chunk_count")
     points = t.point_vectors.select("point_id", "collection_id", "features").join(
         F.broadcast(cols), "collection_id", "left")
     chunked = CH.balanced_chunks(points, ["collection_id"], "point_id",
                                  F.coalesce(F.col("chunk_count"), F.lit(1)))
-    ok = usable_vector("features", "dim")
-    keyed = chunked
-    values, ids = CH.transpose_blocks(keyed.where(ok), ["collection_id"], id_col="point_id")
-    rebuilt = CH.untranspose_blocks(values, ids, ["collection_id"])
-    rest = keyed.where(~ok).select("collection_id", "chunk_id", "chunk_pos", "point_id",
-                                   "features")
-    rows = rebuilt.unionByName(rest)
+    blank = F.array_repeat(F.lit(None).cast("float"), F.coalesce(F.col("dim"), F.lit(0)))
+    laid_out = chunked.withColumn(
+        "features", F.when(usable_vector("features", "dim"), F.col("features")).otherwise(blank))
+    values, ids = CH.transpose_blocks(laid_out, ["collection_id"], id_col="point_id")
+    rows = CH.untranspose_blocks(values, ids, ["collection_id"])
     labelled = A.assign_nearest(rows, active_centroids(t.codebooks, t.collections),
                                 id_cols=["point_id"])
     return labelled.select("point_id", "collection_id", "chunk_id", "chunk_pos", "cluster_id",

@@ -146,7 +146,7 @@ def kmeans_plus_plus_init(spark: SparkSession, base_dir: str, seed: int = 42,
     return _centroid_frame(spark, list(KM.books_to_rows(books, "collection_id")))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalise_label(labels: pd.Series) -> pd.Series:
     """Trim white space, NFC-normalise and lower-case a class label; empty gives null."""
     def one(s):
