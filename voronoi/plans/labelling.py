@@ -26,61 +26,6 @@ LABEL_SCHEMA = T.StructType([
     T.StructField("collection_id", T.StringType()),
 ])
 
-# Shared DuckDB steps: check every codebook, pick each collection's active one
-# and keep its centroids when it is usable. Used by the reference SQL below.
-ACTIVE_CODEBOOK_SQL = """
-cb AS (
-  SELECT b.codebook_id, min(b.collection_id) AS collection_id, min(b.version) AS version,
-         min(lower(trim(b.status))) AS status, count(*) AS k,
-         bool_or(b.centroid IS NULL) AS null_centroid,
-         bool_or(coalesce(list_contains(list_transform(b.centroid, lambda x: x IS NULL), true),
-                          false)) AS null_element,
-         bool_or(coalesce(c.dim IS NULL OR len(b.centroid) <> c.dim, false)) AS wrong_length,
-         count(*) > count(DISTINCT b.cluster_id) AS duplicate_cluster_id,
-         min(b.cluster_id) < 0 AS negative_cluster_id
-  FROM codebooks b LEFT JOIN collections c USING (collection_id)
-  GROUP BY b.codebook_id
-),
-active AS (
-  SELECT collection_id, codebook_id, version, k,
-         NOT (null_centroid OR null_element OR wrong_length OR duplicate_cluster_id
-              OR negative_cluster_id) AS usable
-  FROM cb WHERE status = 'active'
-  QUALIFY row_number() OVER (PARTITION BY collection_id ORDER BY version DESC, codebook_id DESC) = 1
-),
-cents AS (
-  SELECT a.collection_id, b.codebook_id, b.cluster_id, b.centroid
-  FROM active a JOIN codebooks b USING (codebook_id) WHERE a.usable
-)
-"""
-
-# DuckDB: nearest active centroid of every point_vectors row, by explicit pairs.
-NEAREST_ACTIVE_LABELS_SQL = "WITH " + ACTIVE_CODEBOOK_SQL + """,
-pts AS (
-  SELECT p.*, row_number() OVER () AS rid, c.dim
-  FROM point_vectors p LEFT JOIN collections c USING (collection_id)
-),
-pairs AS (
-  SELECT p.rid, x.cluster_id,
-         list_reduce(list_transform(range(1, p.dim + 1),
-           lambda i: (p.features[i]::DOUBLE - x.centroid[i]::DOUBLE)
-                   * (p.features[i]::DOUBLE - x.centroid[i]::DOUBLE)),
-           lambda a, b: a + b) AS sq_dist
-  FROM pts p JOIN cents x USING (collection_id)
-  WHERE p.features IS NOT NULL AND len(p.features) = p.dim
-    AND NOT list_contains(list_transform(p.features, lambda v: v IS NULL), true)
-),
-best AS (
-  SELECT rid, cluster_id, sq_dist FROM pairs WHERE sq_dist < 3.4028234663852886e38
-  QUALIFY row_number() OVER (PARTITION BY rid ORDER BY sq_dist, cluster_id) = 1
-)
-SELECT p.point_id, p.collection_id,
-       CASE WHEN a.usable THEN a.codebook_id END AS codebook_id,
-       coalesce(b.cluster_id, -1)::INTEGER AS cluster_id, b.sq_dist
-FROM pts p LEFT JOIN active a USING (collection_id) LEFT JOIN best b USING (rid)
-"""
-
-
 def label_points(points: DataFrame, codebooks: DataFrame, collections: DataFrame, *,
                  precision: str = "float64", strategy: str = "auto") -> DataFrame:
     """``points`` plus ``codebook_id, cluster_id, sq_dist`` from the active codebooks."""

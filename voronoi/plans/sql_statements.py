@@ -1,4 +1,4 @@
-"""DuckDB statements stating what the jobs return.
+"""DuckDB statements stating what the jobs return, used to test them.
 
 Each statement runs over the store tables registered as views under their
 table names. They label by explicit point-centroid pairs and window
@@ -9,10 +9,36 @@ approximate have no statement here; their tests use other checks.
 
 from __future__ import annotations
 
-from voronoi.plans.labelling import ACTIVE_CODEBOOK_SQL
-
 FLT_MAX_SQL = "3.4028234663852886e38"
 
+# Shared steps: check every codebook, pick each collection's active one and
+# keep its centroids when it is usable.
+ACTIVE_CODEBOOK_SQL = """
+cb AS (
+  SELECT b.codebook_id, min(b.collection_id) AS collection_id, min(b.version) AS version,
+         min(lower(trim(b.status))) AS status, count(*) AS k,
+         bool_or(b.centroid IS NULL) AS null_centroid,
+         bool_or(coalesce(list_contains(list_transform(b.centroid, lambda x: x IS NULL), true),
+                          false)) AS null_element,
+         bool_or(coalesce(c.dim IS NULL OR len(b.centroid) <> c.dim, false)) AS wrong_length,
+         count(*) > count(DISTINCT b.cluster_id) AS duplicate_cluster_id,
+         min(b.cluster_id) < 0 AS negative_cluster_id
+  FROM codebooks b LEFT JOIN collections c USING (collection_id)
+  GROUP BY b.codebook_id
+),
+active AS (
+  SELECT collection_id, codebook_id, version, k,
+         NOT (null_centroid OR null_element OR wrong_length OR duplicate_cluster_id
+              OR negative_cluster_id) AS usable
+  FROM cb WHERE status = 'active'
+  QUALIFY row_number() OVER (PARTITION BY collection_id ORDER BY version DESC, codebook_id DESC) = 1
+),
+cents AS (
+  SELECT a.collection_id, b.codebook_id, b.cluster_id, b.centroid
+  FROM active a JOIN codebooks b USING (codebook_id) WHERE a.usable
+)
+"""
+
 
 def dist_sql(a: str, b: str, precision: str = "float64") -> str:
     """Sum of (a_i - b_i)^2 in ascending dimension order; null when lengths differ."""
@@ -499,63 +525,3 @@ old_labels AS (SELECT o.item_key, o.collection_id, coalesce(b.cluster_id, -1) AS
 SELECT n.feed_seq, n.item_key, o.cluster_id AS old_cluster, n.cluster_id AS new_cluster
 FROM labels n JOIN old_labels o USING (item_key)
 WHERE o.cluster_id <> n.cluster_id OR o.collection_id <> n.collection_id"""
-
-ORACLES: dict[str, str] = {
-    "label_points_batch": NEAREST_ACTIVE_LABELS,
-    "write_assignments": STORED_ASSIGNMENTS,
-    "assign_nearest": DRAFT_CODEBOOK_LABELS,
-    "assign_nearest_float32": FLOAT_LABELS,
-    "pairwise_distances": PAIR_DISTANCES,
-    "nearest_from_distances": DISTINCT_LABELS,
-    "precision_disagreements": PRECISION_DISAGREEMENTS,
-    "label_points_incremental": INCREMENTAL_LABELS,
-    "relabel_merge_label_store": LABEL_STORE_MERGE,
-    "cluster_sizes": CLUSTER_SIZES,
-    "cluster_inertia": CLUSTER_INERTIA,
-    "codebook_coverage": CODEBOOK_COVERAGE,
-    "collection_cluster_daily": COLLECTION_CLUSTER_DAILY,
-    "cluster_representatives": CLUSTER_REPRESENTATIVES,
-    "distance_outliers": DISTANCE_OUTLIERS,
-    "distance_histogram": DISTANCE_HISTOGRAM,
-    "tied_points": TIED_POINTS,
-    "top_k_nearest_centroids": TOP_K_NEAREST,
-    "second_nearest_margin": SECOND_NEAREST_MARGIN,
-    "simplified_silhouette": SIMPLIFIED_SILHOUETTE,
-    "centroid_separation": CENTROID_SEPARATION,
-    "codebook_drift": CODEBOOK_DRIFT,
-    "label_changes_between_versions": LABEL_CHANGES,
-    "cluster_transition_matrix": TRANSITION_MATRIX,
-    "validate_points": VALIDATE_POINTS,
-    "quarantine_invalid_points": QUARANTINE_COUNTS,
-    "invalid_rate_daily": INVALID_RATE_DAILY,
-    "dimension_mismatch_report": DIMENSION_MISMATCH,
-    "late_arrivals": LATE_ARRIVALS,
-    "dedupe_points": DEDUPE_POINTS,
-    "wide_points_dedupe": WIDE_POINTS_DEDUPE,
-    "latest_point_per_item": LATEST_POINT_PER_ITEM,
-    "squared_distance": ITEM_MOVES,
-    "validate_codebooks": VALIDATE_CODEBOOKS,
-    "select_active_codebooks": SELECT_ACTIVE,
-    "feed_dedupe": FEED_DEDUPE,
-    "feed_quarantine": FEED_QUARANTINE,
-    "feed_collection_moves": FEED_COLLECTION_MOVES,
-    "apply_feed_upserts": APPLY_FEED_UPSERTS,
-    "as_points": AS_POINTS,
-    "vectors_to_columns": VECTORS_TO_COLUMNS,
-    "assign_nearest_columns": COLUMN_LABELS,
-    "balanced_chunks": BALANCED_CHUNKS,
-    "transpose_chunks": TRANSPOSE_CHUNKS,
-    "untranspose_chunks": UNTRANSPOSE_CHUNKS,
-    "label_points_chunked": CHUNKED_LABELS,
-    "clean_class_labels": CLEAN_CLASS_LABELS,
-    "label_conflicts": LABEL_CONFLICTS,
-    "cluster_purity": CLUSTER_PURITY,
-    "assign_stream": STREAM_LABELS,
-    "label_feed_stream": FEED_UPSERT_LABELS,
-    "stream_cluster_sizes": STREAM_CLUSTER_SIZES,
-    "stream_cluster_counts_hourly": STREAM_HOURLY,
-    "stream_dedupe_points": DEDUPE_POINTS,
-    "stream_quarantine_invalid": STREAM_QUARANTINE,
-    "stream_feed_latest_state": FEED_LATEST_STATE,
-    "stream_label_change_alerts": LABEL_CHANGE_ALERTS,
-}

@@ -289,10 +289,12 @@ def stream_label_change_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_mini_batch_kmeans(spark: SparkSession, store_dir: str, source: str, sink: str,
                           checkpoint: str, steps_per_batch: int = 10, seed: int = 42,
+                          repeat_within: str = "6 hours",
                           files_per_trigger: int | None = None) -> DataFrame:
     """Fit centroids per collection by mini-batch k-means over a vector stream.
 
-    Starts from the active codebooks. Every micro-batch is split by a seeded
+    Starts from the active codebooks. Repeated deliveries of a point (within
+    ``repeat_within``) are dropped first, so every point is taken once. Every micro-batch is split by a seeded
     hash into ``steps_per_batch`` mini-batches; each one labels its points and
     moves every centroid toward its members' mean with rate n_batch / n_seen
     (so each centroid is the running mean of all points it has taken). The
@@ -306,6 +308,8 @@ def run_mini_batch_kmeans(spark: SparkSession, store_dir: str, source: str, sink
     start = A.collect_codebooks(active_centroids(t.codebooks, t.collections))
     dims = F.broadcast(t.collections.select("collection_id", "dim"))
     points = (read_stream(spark, source, "point_vectors", files_per_trigger)
+              .withWatermark("ingested_at", repeat_within)
+              .dropDuplicatesWithinWatermark(["point_id"])
               .join(dims, "collection_id").where(finite_vector("features", "dim"))
               .where(F.col("collection_id").isin(list(start)))
               .select("point_id", "collection_id", "features"))
