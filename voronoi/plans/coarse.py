@@ -3,8 +3,9 @@
 The centroids of a large codebook are grouped by k-means on the centroids
 themselves (about sqrt(K) groups). A point is first labelled with its nearest
 group centre and then with the nearest centroid inside that group only, so
-each point meets about 2 * sqrt(K) centroids instead of K. The result is
-approximate: a point near a group border may miss its exact nearest centroid.
+each point meets a few times sqrt(K) centroids instead of K. Centroids near a
+group border belong to several groups, which keeps most labels exact; the
+result is still approximate, never closer than the exact nearest centroid.
 """
 
 from __future__ import annotations
@@ -24,11 +25,15 @@ from voronoi.sources.tables import Tables
 LARGE_K = 256
 
 
-def coarse_books(books: dict, groups: int | None = None, rounds: int = 10):
+def coarse_books(books: dict, groups: int | None = None, rounds: int = 10, spill: int = 4):
     """Group centres per key, and the member centroids of every (key, group).
 
-    The grouping runs k-means over the centroids on Spark; the centroid sets
-    are bounded by the codebook size checked when they were collected.
+    The grouping runs k-means over the centroids on Spark. A centroid joins
+    the ``spill`` groups whose centres are nearest to it, not just the
+    nearest one, so a point near a group border still meets its nearest
+    centroid; every group also holds the centroid nearest to its centre. The
+    centroid sets are bounded by the codebook size checked when they were
+    collected, so the membership is worked out on the driver.
     """
     from pyspark.sql import SparkSession as _S
     spark = _S.getActiveSession()
@@ -44,18 +49,23 @@ def coarse_books(books: dict, groups: int | None = None, rounds: int = 10):
     cdf = spark.createDataFrame(rows, "key string, cid int, features array<double>")
     centres, _, _, _ = KM.lloyd(cdf.withColumn("features", F.col("features").cast(
         "array<float>")), starts, rounds, key="key")
-    member = assign_with_books(cdf.withColumn("features", F.col("features").cast("array<float>")),
-                               centres, key="key").collect()
-    inner: dict = {}
-    for r in member:
-        gkey = f"{r['key']}#{max(r['cluster_id'], 0)}"
-        inner.setdefault(gkey, []).append((r["cid"], r["features"]))
     fine = {}
-    for gkey, items in inner.items():
-        items.sort()
-        book_id = books[gkey.split("#")[0]][0]
-        fine[gkey] = (book_id, np.array([i for i, _ in items], dtype=np.int32),
-                      np.array([c for _, c in items], dtype=np.float64))
+    for key, (book_id, ids, cents) in books.items():
+        centre = centres[key][2]
+        c32 = cents.astype(np.float32).astype(np.float64)
+        with np.errstate(invalid="ignore", over="ignore"):
+            d = ((c32[:, None, :] - centre[None, :, :]) ** 2).sum(axis=2)
+        d = np.where(np.isnan(d), np.inf, d)
+        near = np.argsort(d, axis=1, kind="stable")[:, :spill]
+        members: dict = {}
+        for i in range(len(ids)):
+            for grp in near[i].tolist():
+                members.setdefault(grp, set()).add(i)
+        for grp in range(centre.shape[0]):
+            members.setdefault(grp, set()).add(int(np.argmin(d[:, grp])))
+        for grp, idx in members.items():
+            idx = sorted(idx, key=lambda i: ids[i])
+            fine[f"{key}#{grp}"] = (book_id, ids[idx].astype(np.int32), cents[idx])
     return centres, fine
 
 
