@@ -107,6 +107,115 @@ def label_arrow_batch(keys: pa.Array, feats: pa.Array, books: dict, precision: s
     )
 
 
+def nearest_few_block(x: np.ndarray, c: np.ndarray, top: int, precision: str = "float64",
+                      bound: float = FLT_MAX):
+    """The ``top`` nearest eligible rows of ``c`` for every row of ``x``, and ties.
+
+    Returns ``(order, dist, eligible, tied)``: ``order`` and ``dist`` are
+    (m, top) with rows of ``c`` nearest first (ties to the lower row),
+    ``eligible`` counts eligible centroids per point and ``tied`` how many
+    share the smallest distance.
+    """
+    m, dim = x.shape
+    k = c.shape[0]
+    width = min(top, k)
+    order = np.zeros((m, width), dtype=np.int64)
+    dist = np.zeros((m, width), dtype=np.float64)
+    eligible = np.zeros(m, dtype=np.int64)
+    tied = np.zeros(m, dtype=np.int64)
+    if k == 0 or m == 0:
+        return order, dist, eligible, tied
+    if precision == "float64":
+        xt, ct = x.astype(np.float64), c.astype(np.float64)
+    else:
+        xt, ct, bound = x.astype(np.float32), c.astype(np.float32), np.float32(bound)
+    step = max(1, _BLOCK_CELLS // k)
+    with np.errstate(over="ignore", invalid="ignore"):
+        for lo in range(0, m, step):
+            hi = min(m, lo + step)
+            acc = np.zeros((hi - lo, k), dtype=xt.dtype)
+            for d in range(dim):
+                diff = xt[lo:hi, d:d + 1] - ct[None, :, d]
+                acc += diff * diff
+            ok = acc < bound
+            masked = np.where(ok, acc, np.inf).astype(np.float64)
+            idx = np.argsort(masked, axis=1, kind="stable")[:, :width]
+            order[lo:hi] = idx
+            dist[lo:hi] = np.take_along_axis(masked, idx, axis=1)
+            eligible[lo:hi] = ok.sum(axis=1)
+            best = masked[:, :1] if width == 0 else dist[lo:hi, :1]
+            tied[lo:hi] = np.where(eligible[lo:hi] > 0, (masked == best).sum(axis=1), 0)
+    return order, dist, eligible, tied
+
+
+def profile_arrow_batch(keys: pa.Array, feats: pa.Array, books: dict, top: int,
+                        precision: str, bound: float = FLT_MAX) -> pa.Array:
+    """``struct<codebook_id, nearest: array<struct<d, k>>, tied>`` for one Arrow batch.
+
+    ``nearest`` holds up to ``top`` eligible centroids, nearest first;
+    unusable vectors get an empty list and ``tied`` 0.
+    """
+    n = len(keys)
+    if isinstance(feats, pa.ChunkedArray):
+        feats = feats.combine_chunks()
+    if isinstance(keys, pa.ChunkedArray):
+        keys = keys.combine_chunks()
+    codebook = np.zeros(n, dtype=np.int64)
+    has_book = np.zeros(n, dtype=bool)
+    tied = np.zeros(n, dtype=np.int32)
+    counts = np.zeros(n, dtype=np.int64)
+    near_d = np.zeros((n, top), dtype=np.float64)
+    near_k = np.zeros((n, top), dtype=np.int32)
+    offsets = feats.offsets.to_numpy()
+    lengths = offsets[1:] - offsets[:-1]
+    present = ~feats.is_null().to_numpy(zero_copy_only=False)
+    values = feats.values.to_numpy(zero_copy_only=False).astype(np.float32, copy=False)
+    encoded = keys.dictionary_encode()
+    codes = encoded.indices.to_numpy(zero_copy_only=False)
+    code_ok = ~encoded.indices.is_null().to_numpy(zero_copy_only=False)
+    for j, key in enumerate(encoded.dictionary.to_pylist()):
+        book = books.get(key)
+        if book is None:
+            continue
+        book_id, ids, cents = book
+        in_key = code_ok & (codes == j)
+        codebook[in_key] = book_id
+        has_book[in_key] = True
+        dim = cents.shape[1]
+        rows = np.nonzero(in_key & present & (lengths == dim))[0]
+        if rows.size == 0:
+            continue
+        x = values[offsets[rows][:, None] + np.arange(dim)[None, :]]
+        order, dist, eligible, t = nearest_few_block(x, cents, top, precision, bound)
+        tied[rows] = t
+        width = order.shape[1]
+        counts[rows] = np.minimum(eligible, width)
+        near_d[rows, :width] = dist
+        near_k[rows, :width] = ids[order]
+    kept = np.arange(top)[None, :] < counts[:, None]
+    flat_d = near_d[kept]
+    flat_k = near_k[kept]
+    offs = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+    inner = pa.StructArray.from_arrays([pa.array(flat_d, pa.float64()),
+                                        pa.array(flat_k, pa.int32())], names=["d", "k"])
+    nearest = pa.ListArray.from_arrays(pa.array(offs, pa.int32()), inner)
+    return pa.StructArray.from_arrays(
+        [pa.array(codebook, mask=~has_book), nearest, pa.array(tied)],
+        names=["codebook_id", "nearest", "tied"])
+
+
+def arrow_profile_udf(shared_books, top: int, precision: str, return_type: str,
+                      bound: float = FLT_MAX):
+    """Scalar Arrow UDF ``(key, features) -> profile struct`` over broadcast codebooks."""
+    from pyspark.sql.functions import arrow_udf
+
+    @arrow_udf(return_type)
+    def profile(keys: pa.Array, feats: pa.Array) -> pa.Array:
+        return profile_arrow_batch(keys, feats, shared_books.value, top, precision, bound)
+
+    return profile
+
+
 def arrow_label_udf(shared_books, precision: str, return_type: str, bound: float = FLT_MAX):
     """Scalar Arrow UDF ``(key, features) -> label struct`` over broadcast codebooks."""
     from pyspark.sql.functions import arrow_udf

@@ -34,11 +34,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from voronoi.functions.nearest import arrow_label_udf
+from voronoi.functions.nearest import arrow_label_udf, arrow_profile_udf
 from voronoi.functions.vectors import FLT_MAX, PRECISIONS, squared_distance
 
 # Centroid values above this count are not copied into plans or broadcasts.
@@ -290,46 +289,27 @@ def assign_with_books(points: DataFrame, books: dict, *, key: str = "collection_
     return _assign_arrow(points, books, key, features, precision, bound)
 
 
-def per_key_codebooks(centroids: DataFrame, key: str = "collection_id") -> DataFrame:
-    """One row per key: ``codebook_id`` and ``centroids`` sorted by cluster id."""
-    return centroids.groupBy(key).agg(
-        F.min("codebook_id").alias("codebook_id"),
-        F.sort_array(F.collect_list(F.struct(F.col("cluster_id").alias("k"),
-                                             F.col("centroid").alias("c")))).alias("_cents"),
-    )
+PROFILE_TYPE = ("struct<codebook_id:bigint,nearest:array<struct<d:double,k:int>>,"
+                "tied:int>")
 
 
-def distance_profile(points: DataFrame, centroids: DataFrame, *, key: str = "collection_id",
-                     features: str = "features", precision: str = "float64") -> DataFrame:
-    """Add ``dists``: eligible ``(d, k)`` pairs of a point, nearest first.
+def nearest_centroids(points: DataFrame, centroids: DataFrame, top: int, *,
+                      key: str = "collection_id", features: str = "features",
+                      precision: str = "float64") -> DataFrame:
+    """Add ``codebook_id``, ``nearest`` (up to ``top`` eligible ``(d, k)`` structs,
+    nearest first, ties to the lower id) and ``tied`` (centroids sharing the
+    smallest distance) to every row.
 
-    Built from higher-order functions over the key's codebook, joined in as a
-    broadcast of one row per key (the size is checked first). Unusable vectors
-    get an empty array; keys without a codebook get null ``codebook_id``.
+    The codebooks (size checked) are broadcast and each Arrow batch is ranked
+    with NumPy, so no row meets a shuffle and the list stays ``top`` long
+    however large K is. Unusable vectors get an empty list and ``tied`` 0.
     """
-    values = codebook_size(centroids)[1]
-    if values > MAX_BROADCAST_VALUES:
-        raise ValueError(f"codebooks hold {values} values, over the broadcast limit")
-    books = per_key_codebooks(centroids, key)
-    joined = points.join(F.broadcast(books), key, "left")
-    f = F.col(features)
-    usable = f.isNotNull() & F.col("_cents").isNotNull() & \
-        (F.size(f) == F.size(F.col("_cents")[0]["c"]))
-    all_d = F.transform("_cents", lambda c: F.struct(
-        squared_distance(f, c["c"], precision).alias("d"), c["k"].alias("k")))
-    eligible = F.filter(all_d, lambda s: s["d"] < F.lit(FLT_MAX))
-    dists = F.when(usable, F.array_sort(eligible)).otherwise(
-        F.array().cast(T.ArrayType(T.StructType([T.StructField("d", T.DoubleType()),
-                                                 T.StructField("k", T.IntegerType())]))))
-    return joined.withColumn("dists", dists).drop("_cents")
-
-
-def label_columns(dists: Column) -> tuple[Column, Column]:
-    """``cluster_id`` and ``sq_dist`` from a sorted distance profile."""
-    first = F.get(dists, 0)
-    return F.coalesce(first["k"], F.lit(-1)).cast("int"), first["d"]
-
-
-def rank_within(df: DataFrame, partition: list[str], order: list[Column], name: str = "rank"):
-    """Row number within ``partition`` ordered by ``order``, starting at 1."""
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*partition).orderBy(*order)))
+    _check_precision(precision)
+    books = collect_codebooks(centroids, key)
+    shared = points.sparkSession.sparkContext.broadcast(books)
+    profile = arrow_profile_udf(shared, top, precision, PROFILE_TYPE)
+    tmp = points.withColumn("_prof", profile(F.col(key), F.col(features)))
+    return (tmp.withColumn("codebook_id", F.col("_prof.codebook_id"))
+            .withColumn("nearest", F.col("_prof.nearest"))
+            .withColumn("tied", F.col("_prof.tied"))
+            .drop("_prof"))

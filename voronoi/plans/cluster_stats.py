@@ -133,35 +133,38 @@ def sampled_inertia_estimate(spark: SparkSession, base_dir: str, fraction: float
                  (F.sum("sq_dist") / F.lit(fraction)).alias("inertia_estimate")))
 
 
-def _profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sorted eligible distances of every distinct point to its active centroids."""
+def _profiles(spark: SparkSession, base_dir: str, top: int = 3) -> DataFrame:
+    """Up to ``top`` nearest eligible centroids of every distinct point, and ties.
+
+    The ranking runs on the vectors as they are read; only the short result
+    (``dists``, nearest first, and ``tied``) is shuffled to drop repeated rows.
+    """
     t = Tables(spark, base_dir)
-    prof = A.distance_profile(t.point_vectors.select("point_id", "collection_id", "features"),
-                              active_centroids(t.codebooks, t.collections))
-    return prof.select("point_id", "collection_id", "dists").dropDuplicates(["point_id"])
+    prof = A.nearest_centroids(t.point_vectors.select("point_id", "collection_id", "features"),
+                               active_centroids(t.codebooks, t.collections), top)
+    return (prof.select("point_id", "collection_id", F.col("nearest").alias("dists"), "tied")
+            .dropDuplicates(["point_id"]))
 
 
 def tied_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Points whose smallest distance is reached by two or more centroids."""
-    prof = _profiles(spark, base_dir).where(F.size("dists") >= 2)
     best = F.col("dists")[0]
-    tied = F.size(F.filter("dists", lambda s: s["d"] == best["d"]))
-    return (prof.select("point_id", "collection_id", best["k"].alias("cluster_id"),
-                        tied.alias("tied"), best["d"].alias("sq_dist"))
-            .where(F.col("tied") >= 2))
+    return (_profiles(spark, base_dir, top=1).where(F.col("tied") >= 2)
+            .select("point_id", "collection_id", best["k"].alias("cluster_id"),
+                    F.col("tied").cast("int").alias("tied"), best["d"].alias("sq_dist")))
 
 
 def top_k_nearest_centroids(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` nearest eligible centroids of every point, nearest first."""
-    prof = _profiles(spark, base_dir)
-    return (prof.select("point_id", F.posexplode(F.slice("dists", 1, k)).alias("pos", "s"))
+    prof = _profiles(spark, base_dir, top=k)
+    return (prof.select("point_id", F.posexplode("dists").alias("pos", "s"))
             .select("point_id", (F.col("pos") + 1).alias("rank"),
                     F.col("s.k").alias("cluster_id"), F.col("s.d").alias("sq_dist")))
 
 
 def second_nearest_margin(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gap between the nearest and second-nearest eligible centroid distances."""
-    prof = _profiles(spark, base_dir).where(F.size("dists") >= 2)
+    prof = _profiles(spark, base_dir, top=2).where(F.size("dists") >= 2)
     first, second = F.col("dists")[0], F.col("dists")[1]
     return prof.select("point_id", first["k"].alias("cluster_id"),
                        second["k"].alias("second_cluster_id"),
@@ -178,7 +181,7 @@ def simplified_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     active = select_active_codebooks(t.codebooks, t.collections).where(
         F.col("usable") & (F.col("k") >= 2)).select("collection_id")
-    prof = _profiles(spark, base_dir).join(F.broadcast(active), "collection_id").where(
+    prof = _profiles(spark, base_dir, top=2).join(F.broadcast(active), "collection_id").where(
         F.size("dists") >= 2)
     a = F.sqrt(F.col("dists")[0]["d"])
     b = F.sqrt(F.col("dists")[1]["d"])
