@@ -134,8 +134,8 @@ def run_stream_cluster_counts_hourly(spark: SparkSession, store_dir: str, source
     """Counts per (collection, event hour, cluster) with a ``late_hours`` watermark.
 
     A row counts when it was ingested at most ``late_hours`` after its event
-    time; the watermark lets the state of closed hours be dropped. Update-mode
-    results are upserted into a versioned table per micro-batch.
+    time; the watermark lets the state of closed hours be dropped. Each
+    micro-batch appends the counts it changed (update mode) to a change log.
     """
     t = Tables(spark, store_dir)
     points = read_stream(spark, source, "point_vectors", files_per_trigger)
@@ -149,14 +149,20 @@ def run_stream_cluster_counts_hourly(spark: SparkSession, store_dir: str, source
               .agg(F.count(F.lit(1)).alias("points"))
               .select("collection_id", F.col("w.start").alias("hour"), "cluster_id", "points"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        previous = state.read_version(batch.sparkSession, sink, before=batch_id)
-        merged = batch if previous is None else previous.join(
-            batch.select(*HOURLY_KEYS), HOURLY_KEYS, "left_anti").unionByName(batch)
-        state.write_version(merged, sink, batch_id)
+    def save(batch: DataFrame, batch_id: int) -> None:
+        state.write_batch(batch, sink, batch_id)
 
-    _finish(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    return state.read_version(spark, sink)
+    _finish(counts.writeStream.outputMode("update").foreachBatch(save), checkpoint)
+    return latest_hourly_counts(spark, sink)
+
+
+def latest_hourly_counts(spark: SparkSession, sink: str) -> DataFrame | None:
+    """Fold the hourly-count change log: each key's count from its latest batch."""
+    log = state.read_batches(spark, sink)
+    if log is None:
+        return None
+    best = log.groupBy(*HOURLY_KEYS).agg(F.max(F.struct("batch", "points")).alias("_b"))
+    return best.select(*HOURLY_KEYS, F.col("_b.points").alias("points"))
 
 
 def stream_cluster_counts_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -226,19 +232,28 @@ def _latest_change(changes: DataFrame) -> DataFrame:
 
 def run_stream_feed_latest_state(spark: SparkSession, source: str, sink: str, checkpoint: str,
                                  files_per_trigger: int | None = None) -> DataFrame:
-    """Upsert every micro-batch of the feed into a latest-state-per-item table."""
+    """Keep the latest state per item touched by the feed.
+
+    Each micro-batch appends its own latest change per item to a change log;
+    reading folds the log, so arrival order never matters and a batch's cost
+    does not grow with the number of items.
+    """
     feed = read_stream(spark, source, "vector_feed", files_per_trigger)
     changes = (feed.withColumn("op", normalised_op()).where(F.col("op").isin(*KNOWN_OPS))
                .withColumn("features", F.when(F.col("op") == "upsert", F.col("features")))
                .select("item_key", "feed_seq", "op", "collection_id", "features"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        previous = state.read_version(batch.sparkSession, sink, before=batch_id)
-        pool = batch if previous is None else previous.unionByName(batch)
-        state.write_version(_latest_change(pool), sink, batch_id)
+    def save(batch: DataFrame, batch_id: int) -> None:
+        state.write_batch(_latest_change(batch), sink, batch_id)
+
+    _finish(changes.writeStream.foreachBatch(save), checkpoint)
+    return latest_feed_state(spark, sink)
 
-    _finish(changes.writeStream.foreachBatch(upsert), checkpoint)
-    return state.read_version(spark, sink)
+
+def latest_feed_state(spark: SparkSession, sink: str) -> DataFrame | None:
+    """Fold the change log of item states: per item the change with the greatest feed_seq."""
+    log = state.read_batches(spark, sink)
+    return None if log is None else _latest_change(log.drop("batch"))
 
 
 def stream_feed_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -251,13 +266,22 @@ def run_stream_label_change_alerts(spark: SparkSession, store_dir: str, source:
                                    checkpoint: str,
                                    files_per_trigger: int | None = None) -> DataFrame:
     """Alert on feed upserts whose label or collection differs from the item's
-    latest stored version; alerts are upserted by feed_seq, so repeats count once."""
+    latest stored version.
+
+    The stored versions are labelled once, when the query first starts, and
+    kept beside the sink; each micro-batch appends its alerts to a change log
+    and repeated deliveries of a feed_seq are counted once when it is read.
+    """
     t = Tables(spark, store_dir)
     cents = active_centroids(t.codebooks, t.collections)
-    current = latest_item_rows(t.point_vectors)
-    stored = (A.assign_nearest(current, cents, strategy="arrow")
-              .select("item_key", F.col("collection_id").alias("old_collection"),
-                      F.col("cluster_id").alias("old_cluster")))
+    stored_path = f"{sink}/stored_labels"
+    if not state.is_committed(spark, stored_path):
+        current = latest_item_rows(t.point_vectors)
+        (A.assign_nearest(current, cents, strategy="arrow")
+         .select("item_key", F.col("collection_id").alias("old_collection"),
+                 F.col("cluster_id").alias("old_cluster"))
+         .write.mode("overwrite").parquet(stored_path))
+    stored = spark.read.parquet(stored_path)
     feed = read_stream(spark, source, "vector_feed", files_per_trigger)
     upserts = feed.where(normalised_op() == "upsert")
     fresh = (A.assign_nearest(upserts, cents, strategy="arrow")
@@ -268,13 +292,12 @@ def run_stream_label_change_alerts(spark: SparkSession, store_dir: str, source:
                      | (F.col("old_collection") != F.col("collection_id")))
               .select("feed_seq", "item_key", "old_cluster", "new_cluster"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        previous = state.read_version(batch.sparkSession, sink, before=batch_id)
-        pool = batch if previous is None else previous.unionByName(batch)
-        state.write_version(pool.dropDuplicates(["feed_seq"]), sink, batch_id)
+    def save(batch: DataFrame, batch_id: int) -> None:
+        state.write_batch(batch, f"{sink}/alerts", batch_id)
 
-    _finish(alerts.writeStream.foreachBatch(upsert), checkpoint)
-    return state.read_version(spark, sink)
+    _finish(alerts.writeStream.foreachBatch(save), checkpoint)
+    log = state.read_batches(spark, f"{sink}/alerts")
+    return None if log is None else log.drop("batch").dropDuplicates(["feed_seq"])
 
 
 def stream_label_change_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
