@@ -64,3 +64,23 @@ def test_round_trip_with_nulls_and_nan(spark):
         return tuple("nan" if x is not None and x != x else x for x in v)
     assert sorted((r[0], canon(r[1])) for r in back.collect()) == \
         sorted((i, canon(v)) for i, v in rows)
+
+
+def test_positions_for_many_groups_and_one_hot_group(spark):
+    # A hot item with many versions beside many small items; ties on the order
+    # column are broken by the second key.
+    rows = [("hot", t // 3, t) for t in range(600)] + \
+        [(f"item-{i}", (i * 7) % 50, i) for i in range(300)] + \
+        [(f"item-{i}", 1000 + i, 10_000 + i) for i in range(0, 300, 4)]
+    df = spark.createDataFrame(rows, "item string, t bigint, id bigint").repartition(7)
+    out = CH.dense_positions(df, ["item"], "t", tiebreak=["id"], ranges=16,
+                             broadcast_offsets=False).collect()
+    by_item: dict = {}
+    for item, t, i in rows:
+        by_item.setdefault(item, []).append((t, i))
+    want = {}
+    for item, vs in by_item.items():
+        for pos, (t, i) in enumerate(sorted(vs)):
+            want[(item, i)] = (pos, len(vs))
+    got = {(r["item"], r["id"]): (r["pos"], r["group_rows"]) for r in out}
+    assert got == want

@@ -34,10 +34,18 @@ def _bucket_sql(col: str, cuts: list[int]) -> str:
 
 
 def dense_positions(df: DataFrame, group_cols: list[str], order_col: str, *,
-                    ranges: int | None = None, pos_col: str = "pos",
-                    size_col: str = "group_rows") -> DataFrame:
-    """Add the 0-based position of every row within its group in ``order_col`` order,
-    and the group's row count. Rows equal in ``order_col`` get adjacent positions."""
+                    tiebreak: list[str] | None = None, ranges: int | None = None,
+                    pos_col: str = "pos", size_col: str = "group_rows",
+                    broadcast_offsets: bool = True) -> DataFrame:
+    """Add the 0-based position of every row within its group in ``order_col``
+    (then ``tiebreak``) order, and the group's row count. Rows equal in every
+    order column get adjacent positions.
+
+    ``order_col`` must be numeric. With few groups the per-range offsets are a
+    small table and are broadcast; with many groups (one per item, say) they
+    are as many as the ranges the groups touch, so pass
+    ``broadcast_offsets=False`` to join them back by key instead.
+    """
     spark = df.sparkSession
     if ranges is None:
         ranges = max(8, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -50,8 +58,9 @@ def dense_positions(df: DataFrame, group_cols: list[str], order_col: str, *,
     whole = Window.partitionBy(*group_cols)
     offsets = (counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
                .withColumn(size_col, F.sum("_n").over(whole)).drop("_n"))
-    within = Window.partitionBy(*group_cols, "_range").orderBy(order_col)
-    return (keyed.join(F.broadcast(offsets), [*group_cols, "_range"])
+    within = Window.partitionBy(*group_cols, "_range").orderBy(order_col, *(tiebreak or []))
+    offsets = F.broadcast(offsets) if broadcast_offsets else offsets
+    return (keyed.join(offsets, [*group_cols, "_range"])
             .withColumn(pos_col, F.col("_offset") + F.row_number().over(within) - 1)
             .drop("_range", "_offset"))
 

@@ -7,10 +7,11 @@ table is fixed in size and broadcast). The checks, first failure named:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voronoi.functions.vectors import squared_distance, vector_problem
+from voronoi.operators import chunks as CH
 from voronoi.operators import codebooks as CB
 from voronoi.sources.storage import fresh_dir
 from voronoi.sources.tables import Tables
@@ -116,14 +117,23 @@ def latest_point_per_item(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def squared_distance_to_previous(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How far each re-ingested item moved: distance to its previous version's vector."""
+    """How far each re-ingested item moved: distance to its previous version's vector.
+
+    Versions are numbered within their item in (ingested_at, point_id) order
+    by ``dense_positions``, which splits every item by ingestion-time ranges,
+    so an item with a huge number of versions is spread over many tasks. Each
+    version then meets its predecessor by an equi-join on (item, number).
+    """
     t = Tables(spark, base_dir)
-    versions = t.point_vectors.select("item_key", "point_id", "ingested_at", "features") \
-        .dropDuplicates(["point_id"])
-    w = Window.partitionBy("item_key").orderBy("ingested_at", "point_id")
-    prev = (versions.withColumn("prev_point_id", F.lag("point_id").over(w))
-            .withColumn("_prev", F.lag("features").over(w)))
-    return (prev.where(F.col("prev_point_id").isNotNull())
+    versions = (t.point_vectors.select("item_key", "point_id", "ingested_at", "features")
+                .dropDuplicates(["point_id"])
+                .withColumn("_t", F.unix_micros("ingested_at")))
+    numbered = CH.dense_positions(versions, ["item_key"], "_t", tiebreak=["point_id"],
+                                  pos_col="version", broadcast_offsets=False)
+    prev = numbered.select("item_key", (F.col("version") + 1).alias("version"),
+                           F.col("point_id").alias("prev_point_id"),
+                           F.col("features").alias("_prev"))
+    return (numbered.join(prev, ["item_key", "version"])
             .select("point_id", "prev_point_id",
                     squared_distance("features", "_prev").alias("sq_dist")))
 
