@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from voronoi.operators import assign as A
 from voronoi.operators.codebooks import active_centroids, codebook_centroids, validate_codebooks
+from voronoi.sources.sinks import route_by_size
 from voronoi.sources.storage import fresh_dir
 from voronoi.sources.tables import Tables
 
@@ -53,26 +54,41 @@ def distinct_labels(spark: SparkSession, base_dir: str) -> DataFrame:
             .dropDuplicates(["point_id"]))
 
 
-def write_labels(labels: DataFrame, path: str) -> DataFrame:
-    """Store labels as Parquet partitioned by collection and read them back."""
-    (labels.select("point_id", "codebook_id", "cluster_id", "sq_dist", "collection_id")
-     .write.mode("errorifexists").partitionBy("collection_id").parquet(path))
+def write_labels(labels: DataFrame, path: str, sizes: DataFrame | None = None) -> DataFrame:
+    """Store labels as Parquet partitioned by collection and read them back.
+
+    ``sizes`` (``collection_id, rows``) lets the write route each collection
+    to a number of tasks that follows its size, so the table holds a few large
+    files per collection instead of one per task and collection.
+    """
+    out = labels.select("point_id", "codebook_id", "cluster_id", "sq_dist", "collection_id")
+    if sizes is not None:
+        out = route_by_size(out, sizes, ["collection_id"], "point_id")
+    out.write.mode("errorifexists").partitionBy("collection_id").parquet(path)
     spark = labels.sparkSession
     return spark.read.schema(LABEL_SCHEMA).parquet(path)
 
 
+def collection_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per collection of ``point_vectors``: a scan of one column."""
+    return (Tables(spark, base_dir).point_vectors.groupBy("collection_id")
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
 def label_points_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label every ingested vector and store the labels partitioned by collection.
 
     Returns what was stored: ``point_id, collection_id, codebook_id, cluster_id, sq_dist``.
     """
-    stored = write_labels(labelled_points(spark, base_dir), fresh_dir(spark, "labels"))
+    stored = write_labels(labelled_points(spark, base_dir), fresh_dir(spark, "labels"),
+                          collection_sizes(spark, base_dir))
     return stored.select("point_id", "collection_id", "codebook_id", "cluster_id", "sq_dist")
 
 
 def write_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write labels to a new folder partitioned by collection and read them back."""
-    stored = write_labels(labelled_points(spark, base_dir), fresh_dir(spark, "assignments"))
+    stored = write_labels(labelled_points(spark, base_dir), fresh_dir(spark, "assignments"),
+                          collection_sizes(spark, base_dir))
     return stored.select("point_id", "collection_id", "cluster_id")
 
 

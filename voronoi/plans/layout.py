@@ -16,6 +16,7 @@ from voronoi.functions.vectors import as_vector, usable_vector, vector_columns
 from voronoi.operators import assign as A
 from voronoi.operators import chunks as CH
 from voronoi.operators.codebooks import active_centroids
+from voronoi.sources.sinks import route_by_position
 from voronoi.sources.storage import fresh_dir
 from voronoi.sources.tables import Tables
 
@@ -117,8 +118,9 @@ def chunked_labels(t: Tables) -> DataFrame:
 def label_points_chunked(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label vectors chunk by chunk from column layout and store all chunks in one table."""
     path = fresh_dir(spark, "chunked_labels")
-    (chunked_labels(Tables(spark, base_dir))
-     .write.mode("errorifexists").partitionBy("collection_id", "chunk_id").parquet(path))
+    labels = route_by_position(chunked_labels(Tables(spark, base_dir)),
+                               ["collection_id", "chunk_id"], "chunk_pos")
+    labels.write.mode("errorifexists").partitionBy("collection_id", "chunk_id").parquet(path)
     return spark.read.parquet(path).select(
         "point_id", "collection_id", F.col("chunk_id").cast("int").alias("chunk_id"),
         "chunk_pos", "cluster_id", "sq_dist")
