@@ -55,7 +55,7 @@ def _frames(spark):
     return points, cents
 
 
-@pytest.mark.parametrize("strategy", ["unrolled", "arrow", "join"])
+@pytest.mark.parametrize("strategy", ["unrolled", "arrow", "join", "array"])
 @pytest.mark.parametrize("precision", ["float32", "float64"])
 def test_rules(spark, strategy, precision):
     points, cents = _frames(spark)
@@ -73,7 +73,7 @@ def test_rules(spark, strategy, precision):
             assert dist is not None and not math.isnan(dist), name
 
 
-@pytest.mark.parametrize("strategy", ["unrolled", "arrow", "join"])
+@pytest.mark.parametrize("strategy", ["unrolled", "arrow", "join", "array"])
 def test_every_row_kept(spark, strategy):
     points, cents = _frames(spark)
     doubled = points.unionByName(points)
@@ -114,8 +114,20 @@ def test_random_points_against_brute_force(spark):
                                   "centroid array<float>")
     d = ((pts[:, None, :].astype(np.float64) - cs[None, :, :].astype(np.float64)) ** 2).sum(-1)
     want = d.argmin(axis=1)
-    for strategy in ("unrolled", "arrow", "join"):
+    for strategy in ("unrolled", "arrow", "join", "array"):
         got = {r["point_id"]: r["cluster_id"] for r in
                A.assign_nearest(points.repartition(5), cents, strategy=strategy,
                                 id_cols=["point_id"]).collect()}
         assert [got[i] for i in range(len(pts))] == want.tolist(), strategy
+
+
+def test_column_layout_equals_row_layout(spark):
+    points, cents = _frames(spark)
+    two = points.where(F.size("features") == 2)
+    wide = two.select("point_id", "collection_id", F.get("features", 0).alias("f0"),
+                      F.get("features", 1).alias("f1"))
+    rows = {r["point_id"]: r["cluster_id"] for r in
+            A.assign_nearest(two, cents, id_cols=["point_id"]).collect()}
+    cols = {r["point_id"]: r["cluster_id"] for r in
+            A.assign_nearest_columns(wide, ["f0", "f1"], cents).collect()}
+    assert rows == cols

@@ -19,6 +19,9 @@ Strategies, all with the same result:
 ``arrow``
     An Arrow-batched NumPy kernel; the codebooks travel as a broadcast
     variable. No shuffle. Best for large K x D, where unrolling bloats the plan.
+``array``
+    Higher-order functions over the key's codebook: the plain statement of
+    the rule, interpreted rather than compiled; for small inputs.
 ``join``
     Explicit pairs (``pairwise_distances``) and an arg-min aggregate
     (``nearest_from_distances``). Needs no copy of the codebooks on the driver;
@@ -262,10 +265,12 @@ def assign_nearest(points: DataFrame, centroids: DataFrame, *, key: str = "colle
     ``sq_dist``. ``id_cols`` is needed only by the ``join`` strategy.
     """
     _check_precision(precision)
-    if strategy not in ("auto", "unrolled", "arrow", "join"):
+    if strategy not in ("auto", "unrolled", "arrow", "join", "array"):
         raise ValueError(f"unknown strategy {strategy!r}")
     if strategy == "join":
         return _assign_join(points, centroids, key, features, precision, id_cols)
+    if strategy == "array":
+        return _assign_array(points, centroids, key, features, precision)
     if strategy == "auto":
         _, values = codebook_size(centroids)
         if values > MAX_BROADCAST_VALUES and id_cols:
@@ -277,6 +282,47 @@ def assign_nearest(points: DataFrame, centroids: DataFrame, *, key: str = "colle
     return _assign_arrow(points, books, key, features, precision)
 
 
+def _assign_array(points: DataFrame, centroids: DataFrame, key: str, features: str,
+                  precision: str) -> DataFrame:
+    """Higher-order functions over each key's codebook, joined in as one row per key.
+
+    ``array_min`` over the eligible ``(d, k)`` structs gives the smallest
+    distance and, on ties, the lower id. Spark interprets higher-order
+    functions rather than generating code for them, so this is the plain
+    statement of the rule, for small inputs and cross-checks.
+    """
+    values = codebook_size(centroids)[1]
+    if values > MAX_BROADCAST_VALUES:
+        raise ValueError(f"codebooks hold {values} values, over the broadcast limit")
+    books = centroids.groupBy(key).agg(
+        F.min("codebook_id").alias("_book"),
+        F.sort_array(F.collect_list(F.struct(F.col("cluster_id").alias("k"),
+                                             F.col("centroid").alias("c")))).alias("_cents"))
+    f = F.col(features)
+    scored = F.transform("_cents", lambda c: F.struct(
+        squared_distance(f, c["c"], precision).alias("d"), c["k"].alias("k")))
+    best = F.array_min(F.filter(scored, lambda x: x["d"] < F.lit(FLT_MAX)))
+    joined = points.join(F.broadcast(books), key, "left").withColumn("_best", best)
+    return joined.select(*points.columns, F.col("_book").alias("codebook_id"),
+                         F.coalesce(F.col("_best.k"), F.lit(-1)).cast("int").alias("cluster_id"),
+                         F.col("_best.d").alias("sq_dist"))
+
+
+def assign_nearest_columns(df: DataFrame, feature_cols: list[str], centroids: DataFrame, *,
+                           key: str = "collection_id", precision: str = "float64",
+                           strategy: str = "auto",
+                           id_cols: list[str] | None = None) -> DataFrame:
+    """Nearest-centroid labels for column-layout rows, one column per dimension.
+
+    The columns, in the given order, are the vector; a null in any of them
+    makes the row unusable (-1). Returns ``df`` plus ``codebook_id``,
+    ``cluster_id`` and ``sq_dist``.
+    """
+    tmp = df.withColumn("_vector", F.array(*[F.col(c).cast("float") for c in feature_cols]))
+    return assign_nearest(tmp, centroids, key=key, features="_vector", precision=precision,
+                          strategy=strategy, id_cols=id_cols).drop("_vector")
+
+
 def assign_with_books(points: DataFrame, books: dict, *, key: str = "collection_id",
                       features: str = "features", precision: str = "float64",
                       bound: float = FLT_MAX) -> DataFrame:

@@ -43,10 +43,9 @@ def vectors_to_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 def assign_nearest_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label column-layout rows with the nearest centroid of their active codebook."""
     t = Tables(spark, base_dir)
-    points = t.wide_points.select("point_id", "collection_id",
-                                  as_vector(*COLUMN_NAMES).alias("features"))
-    labelled = A.assign_nearest(points, active_centroids(t.codebooks, t.collections),
-                                id_cols=["point_id"])
+    labelled = A.assign_nearest_columns(t.wide_points, COLUMN_NAMES,
+                                        active_centroids(t.codebooks, t.collections),
+                                        id_cols=["point_id"])
     return labelled.select("point_id", "collection_id", "cluster_id", "sq_dist")
 
 
