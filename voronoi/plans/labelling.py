@@ -264,3 +264,24 @@ def relabel_merge_label_store(spark: SparkSession, base_dir: str) -> DataFrame:
     run_time = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
     return merge_label_store(new, store, run_time).select(
         "point_id", "codebook_id", "cluster_id", "action")
+
+
+def label_store_staleness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the stored labels have drifted from the current ones, per collection.
+
+    Every ``label_store`` row whose point is still in ``point_vectors`` is
+    compared with the point's current label (active codebook, distinct
+    point). ``stale_rows`` counts rows whose stored codebook or cluster
+    differs; a high ``stale_share`` says a relabel merge is due.
+    """
+    t = Tables(spark, base_dir)
+    current = distinct_labels(spark, base_dir).select(
+        "point_id", "collection_id", F.col("codebook_id").alias("_book"),
+        F.col("cluster_id").alias("_cluster"))
+    stale = ~(F.col("codebook_id").eqNullSafe(F.col("_book"))
+              & (F.col("cluster_id") == F.col("_cluster")))
+    return (t.label_store.join(current, "point_id")
+            .groupBy("collection_id")
+            .agg(F.count(F.lit(1)).alias("stored_rows"),
+                 F.sum(F.when(stale, 1).otherwise(0)).cast("bigint").alias("stale_rows"))
+            .withColumn("stale_share", F.col("stale_rows") / F.col("stored_rows")))

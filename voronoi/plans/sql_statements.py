@@ -525,3 +525,12 @@ old_labels AS (SELECT o.item_key, o.collection_id, coalesce(b.cluster_id, -1) AS
 SELECT n.feed_seq, n.item_key, o.cluster_id AS old_cluster, n.cluster_id AS new_cluster
 FROM labels n JOIN old_labels o USING (item_key)
 WHERE o.cluster_id <> n.cluster_id OR o.collection_id <> n.collection_id"""
+
+LABEL_STORE_STALENESS = BASE + """
+SELECT d.collection_id, count(*) AS stored_rows,
+       sum(CASE WHEN d.codebook_id IS DISTINCT FROM s.codebook_id
+                  OR d.cluster_id <> s.cluster_id THEN 1 ELSE 0 END) AS stale_rows,
+       sum(CASE WHEN d.codebook_id IS DISTINCT FROM s.codebook_id
+                  OR d.cluster_id <> s.cluster_id THEN 1 ELSE 0 END) / count(*) AS stale_share
+FROM dlabels d JOIN label_store s USING (point_id)
+GROUP BY d.collection_id"""
