@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from voronoi.functions.vectors import finite_vector, squared_distance
 from voronoi.operators import kmeans as KM
-from voronoi.operators.assign import assign_with_books, collect_codebooks
+from voronoi.operators.assign import MAX_BROADCAST_VALUES, assign_with_books, collect_codebooks
 from voronoi.operators.codebooks import active_centroids
 from voronoi.plans.labelling import distinct_labels
 from voronoi.sources.storage import ensure_checkpoint_dir
@@ -210,7 +210,14 @@ def class_centroids_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def class_books(centroids: DataFrame) -> tuple[dict, dict]:
-    """Class centroids as codebooks (class index in code-point order) and the index."""
+    """Class centroids as codebooks (class index in code-point order) and the index.
+
+    One row per (collection, class); the size is checked before the rows are
+    brought to the driver and broadcast.
+    """
+    values = centroids.agg(F.coalesce(F.sum(F.size("centroid")), F.lit(0))).first()[0]
+    if values > MAX_BROADCAST_VALUES:
+        raise ValueError(f"class centroids hold {values} values, over the broadcast limit")
     rows = centroids.orderBy("collection_id", "class_label").collect()
     books, names = {}, {}
     for r in rows:
