@@ -234,19 +234,22 @@ def run_stream_feed_latest_state(spark: SparkSession, source: str, sink: str, ch
                                  files_per_trigger: int | None = None) -> DataFrame:
     """Keep the latest state per item touched by the feed.
 
-    Each micro-batch appends its own latest change per item to a change log;
-    reading folds the log, so arrival order never matters and a batch's cost
-    does not grow with the number of items.
+    The state table is the query's state store: a streaming aggregate keeps,
+    per item, the change with the greatest feed_seq and is upserted by every
+    micro-batch (update mode). Each micro-batch appends the items it changed
+    to a change log; reading folds the log, so arrival order never matters
+    and a batch's cost does not grow with the number of items.
     """
     feed = read_stream(spark, source, "vector_feed", files_per_trigger)
     changes = (feed.withColumn("op", normalised_op()).where(F.col("op").isin(*KNOWN_OPS))
                .withColumn("features", F.when(F.col("op") == "upsert", F.col("features")))
                .select("item_key", "feed_seq", "op", "collection_id", "features"))
+    latest = _latest_change(changes)
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        state.write_batch(_latest_change(batch), sink, batch_id)
+        state.write_batch(batch, sink, batch_id)
 
-    _finish(changes.writeStream.foreachBatch(save), checkpoint)
+    _finish(latest.writeStream.outputMode("update").foreachBatch(save), checkpoint)
     return latest_feed_state(spark, sink)
 
 
