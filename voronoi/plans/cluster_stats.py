@@ -24,7 +24,12 @@ from voronoi.plans.labelling import distinct_labels, labelled_points
 from voronoi.sources.tables import Tables
 
 def cluster_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows per cluster of each active codebook, empty clusters and -1 included."""
+    """Rows per cluster of each active codebook, empty clusters and -1 included.
+
+    The labels are counted once; a full outer join with the (small) list of
+    active centroids adds the empty clusters, and the only counted cluster
+    outside that list is -1.
+    """
     t = Tables(spark, base_dir)
     counts = (labelled_points(spark, base_dir)
               .groupBy("collection_id", "cluster_id").agg(F.count(F.lit(1)).alias("points")))
@@ -32,9 +37,7 @@ def cluster_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     cents = codebook_centroids(t.codebooks, active).select("collection_id", "cluster_id")
     books = active.select("collection_id",
                           F.when(F.col("usable"), F.col("codebook_id")).alias("codebook_id"))
-    keys = cents.unionByName(counts.where(F.col("cluster_id") == -1)
-                             .select("collection_id", "cluster_id"))
-    return (keys.join(counts, ["collection_id", "cluster_id"], "left")
+    return (cents.join(counts, ["collection_id", "cluster_id"], "full_outer")
             .join(F.broadcast(books), "collection_id", "left")
             .select("collection_id", "codebook_id", "cluster_id",
                     F.coalesce(F.col("points"), F.lit(0)).alias("points")))
@@ -138,12 +141,14 @@ def _profiles(spark: SparkSession, base_dir: str, top: int = 3) -> DataFrame:
 
     The ranking runs on the vectors as they are read; only the short result
     (``dists``, nearest first, and ``tied``) is shuffled to drop repeated rows.
+    Repeated rows are identical copies, so ``distinct`` (a hash aggregate)
+    keeps one per point.
     """
     t = Tables(spark, base_dir)
     prof = A.nearest_centroids(t.point_vectors.select("point_id", "collection_id", "features"),
                                active_centroids(t.codebooks, t.collections), top)
-    return (prof.select("point_id", "collection_id", F.col("nearest").alias("dists"), "tied")
-            .dropDuplicates(["point_id"]))
+    return prof.select("point_id", "collection_id", F.col("nearest").alias("dists"),
+                       "tied").distinct()
 
 
 def tied_points(spark: SparkSession, base_dir: str) -> DataFrame:

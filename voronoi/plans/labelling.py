@@ -47,11 +47,13 @@ def distinct_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The labels are computed first and only the narrow label columns are
     shuffled to drop the copies, so the vectors never cross the network.
+    Copies are identical rows with identical labels, so ``distinct`` (a hash
+    aggregate on the narrow columns) keeps one per point.
     """
     return (labelled_points(spark, base_dir)
             .select("point_id", "collection_id", "item_key", "event_time", "codebook_id",
                     "cluster_id", "sq_dist")
-            .dropDuplicates(["point_id"]))
+            .distinct())
 
 
 def write_labels(labels: DataFrame, path: str, sizes: DataFrame | None = None) -> DataFrame:
