@@ -213,7 +213,8 @@ def arrow_profile_udf(shared_books, top: int, precision: str, return_type: str,
     def profile(keys: pa.Array, feats: pa.Array) -> pa.Array:
         return profile_arrow_batch(keys, feats, shared_books.value, top, precision, bound)
 
-    return profile
+    # Evaluated once per row; see arrow_label_udf.
+    return profile.asNondeterministic()
 
 
 def arrow_label_udf(shared_books, precision: str, return_type: str, bound: float = FLT_MAX):
@@ -224,4 +225,7 @@ def arrow_label_udf(shared_books, precision: str, return_type: str, bound: float
     def label(keys: pa.Array, feats: pa.Array) -> pa.Array:
         return label_arrow_batch(keys, feats, shared_books.value, precision, bound)
 
-    return label
+    # The labels are deterministic, but a deterministic UDF gets copied into
+    # every filter pushed below it (a join's not-null check, a label test) and
+    # then runs twice per row; marking it otherwise keeps it to one run.
+    return label.asNondeterministic()

@@ -146,8 +146,7 @@ def kmeans_plus_plus_init(spark: SparkSession, base_dir: str, seed: int = 42,
     return _centroid_frame(spark, list(KM.books_to_rows(books, "collection_id")))
 
 
-@F.pandas_udf(T.StringType())
-def normalise_label(labels: pd.Series) -> pd.Series:
+def _normalise(labels: pd.Series) -> pd.Series:
     """Trim white space, NFC-normalise and lower-case a class label; empty gives null."""
     def one(s):
         if s is None:
@@ -157,6 +156,11 @@ def normalise_label(labels: pd.Series) -> pd.Series:
     return labels.map(one)
 
 
+# Run once per row: a deterministic UDF would be copied into the not-null
+# filter pushed below it and run twice.
+normalise_label = F.pandas_udf(_normalise, T.StringType()).asNondeterministic()
+
+
 def normalised_labels(point_classes: DataFrame) -> DataFrame:
     """``point_id, annotator, label`` with normalised, non-empty labels."""
     return (point_classes.select("point_id", "annotator",
