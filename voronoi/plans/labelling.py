@@ -95,7 +95,7 @@ def write_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def assign_nearest_float32(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Labels computed in float arithmetic at every step, as a GPU kernel does."""
+    """Labels computed in float arithmetic at every step, to set beside the double-precision labels."""
     return (labelled_points(spark, base_dir, precision="float32")
             .select("point_id", "cluster_id", "sq_dist"))
 

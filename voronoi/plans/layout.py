@@ -59,8 +59,6 @@ def balanced_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 HOT_COLLECTION = "catalog-main"
-# The chunk count of the GPU variants this layout mirrors: four chunks.
-TRANSPOSE_CHUNKS = 4
 
 
 def _hot_rows(t: Tables, collection_id: str) -> DataFrame:
@@ -69,8 +67,14 @@ def _hot_rows(t: Tables, collection_id: str) -> DataFrame:
             .select("point_id", "collection_id", "features").dropDuplicates(["point_id"]))
 
 
+# Chunks the hot collection's transposed layout is cut into.
+HOT_CHUNKS = 4
+
+
 def transposed_hot_chunks(spark: SparkSession, base_dir: str,
-                          collection_id: str = HOT_COLLECTION, chunks: int = TRANSPOSE_CHUNKS):
+                          collection_id: str = HOT_COLLECTION, chunks: int = HOT_CHUNKS):
+    """The collection's distinct 8-element vectors cut into ``chunks`` contiguous
+    chunks in point_id order and transposed into column blocks."""
     t = Tables(spark, base_dir)
     rows = CH.balanced_chunks(_hot_rows(t, collection_id), ["collection_id"], "point_id", chunks)
     return CH.transpose_blocks(rows, ["collection_id"])
