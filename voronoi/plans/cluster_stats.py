@@ -103,7 +103,7 @@ def distance_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distance_quantiles(spark: SparkSession, base_dir: str,
-                              accuracy: int = 10_000) -> DataFrame:
+                              accuracy: int = 1_000) -> DataFrame:
     """Approximate p50, p90 and p99 of sq_dist per cluster (rank error 1/accuracy)."""
     q = F.percentile_approx("sq_dist", [0.5, 0.9, 0.99], accuracy)
     return (distinct_labels(spark, base_dir).where(F.col("cluster_id") >= 0)
