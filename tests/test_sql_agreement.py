@@ -24,7 +24,6 @@ CASES = [
     ("nearest_from_distances", labelling.nearest_from_distances, sql.DISTINCT_LABELS),
     ("precision_disagreements", labelling.precision_disagreements, sql.PRECISION_DISAGREEMENTS),
     ("label_points_incremental", labelling.label_points_incremental, sql.INCREMENTAL_LABELS),
-    ("relabel_merge_label_store", labelling.relabel_merge_label_store, sql.LABEL_STORE_MERGE),
     ("label_store_staleness", labelling.label_store_staleness, sql.LABEL_STORE_STALENESS),
     ("cluster_sizes", cluster_stats.cluster_sizes, sql.CLUSTER_SIZES),
     ("cluster_inertia", cluster_stats.cluster_inertia, sql.CLUSTER_INERTIA),

@@ -254,18 +254,19 @@ def merge_label_store(new_labels: DataFrame, store_path: str, run_time) -> DataF
     return spark.read.parquet(f"{store_path}/v={nxt}")
 
 
-def relabel_merge_label_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current labels of all distinct points merged into a copy of the label store."""
-    import datetime
+def relabel_into_store(spark: SparkSession, base_dir: str, store_path: str,
+                       run_time=None) -> DataFrame:
+    """Merge the current label of every distinct point into the label store at
+    ``store_path`` (a versioned table, see ``merge_label_store``).
 
-    from voronoi.streaming.state import write_version
-    store = f"{fresh_dir(spark, 'label_store')}/store"
-    t = Tables(spark, base_dir)
-    write_version(t.label_store, store, 0)
+    Returns the merged store with each row's ``action``. ``run_time`` (UTC,
+    default now) stamps the inserted and updated rows.
+    """
+    import datetime
+    if run_time is None:
+        run_time = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
     new = distinct_labels(spark, base_dir).select("point_id", "codebook_id", "cluster_id")
-    run_time = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-    return merge_label_store(new, store, run_time).select(
-        "point_id", "codebook_id", "cluster_id", "action")
+    return merge_label_store(new, store_path, run_time)
 
 
 def label_store_staleness(spark: SparkSession, base_dir: str) -> DataFrame:

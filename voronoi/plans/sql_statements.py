@@ -473,15 +473,6 @@ SELECT point_id, cluster_id, sq_dist,
        CASE WHEN ingested_at < TIMESTAMP '2026-04-01 00:00:00' THEN 1 ELSE 2 END AS run
 FROM labels"""
 
-LABEL_STORE_MERGE = BASE + """
-SELECT coalesce(d.point_id, s.point_id) AS point_id,
-       CASE WHEN d.point_id IS NULL THEN s.codebook_id ELSE d.codebook_id END AS codebook_id,
-       CASE WHEN d.point_id IS NULL THEN s.cluster_id ELSE d.cluster_id END AS cluster_id,
-       CASE WHEN s.point_id IS NULL THEN 'inserted' WHEN d.point_id IS NULL THEN 'kept'
-            WHEN s.codebook_id IS NOT DISTINCT FROM d.codebook_id AND s.cluster_id = d.cluster_id
-            THEN 'unchanged' ELSE 'updated' END AS action
-FROM dlabels d FULL OUTER JOIN label_store s USING (point_id)"""
-
 STREAM_LABELS = BASE + """
 SELECT point_id, collection_id, cluster_id, sq_dist FROM labels"""
 
