@@ -83,10 +83,13 @@ def fixture_data(small_dir):
     return _active_books(con), _training_points(con)
 
 
-def test_lloyd_fit(spark, small_dir, fixture_data):
-    books, pts = fixture_data
+@pytest.mark.parametrize("store", ["small_dir", "odd_dir"])
+def test_lloyd_fit(spark, request, store):
+    base = request.getfixturevalue(store)
+    con = duck(base)
+    books, pts = _active_books(con), _training_points(con)
     got = {(r["collection_id"], r["cluster_id"]): r
-           for r in training.kmeans_lloyd_fit(spark, small_dir).collect()}
+           for r in training.kmeans_lloyd_fit(spark, base).collect()}
     assert len(got) == sum(len(ids) for ids, _ in books.values())
     for key, (ids, c0) in books.items():
         x = pts[key][1] if key in pts else np.zeros((0, c0.shape[1]))
@@ -184,8 +187,10 @@ def _clean_labels(con) -> dict:
     return {p: next(iter(s)) for p, s in by_point.items() if len(s) == 1}
 
 
-def test_classifier(spark, small_dir, fixture_data):
-    _, pts = fixture_data
+@pytest.mark.parametrize("store", ["small_dir", "odd_dir"])
+def test_classifier(spark, request, store):
+    small_dir = request.getfixturevalue(store)
+    pts = _training_points(duck(small_dir))
     clean = _clean_labels(duck(small_dir))
     fitted = {(r["collection_id"], r["class_label"]): r
               for r in training.class_centroids_fit(spark, small_dir).collect()}
