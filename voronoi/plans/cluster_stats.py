@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from voronoi.functions.timestamps import utc_date
 from voronoi.functions.vectors import squared_distance
 from voronoi.operators import assign as A
 from voronoi.operators.codebooks import (
@@ -68,7 +69,7 @@ def codebook_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 def collection_cluster_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily label counts per collection and cluster, by UTC event date."""
     daily = (labelled_points(spark, base_dir)
-             .withColumn("event_date", F.to_date(F.col("event_time")))
+             .withColumn("event_date", utc_date("event_time"))
              .groupBy("collection_id", "event_date", "cluster_id")
              .agg(F.count(F.lit(1)).alias("points")))
     day = Window.partitionBy("collection_id", "event_date")

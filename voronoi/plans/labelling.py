@@ -169,7 +169,14 @@ def _marks(spark: SparkSession, state_dir: str):
     if marks is None:
         return 0, None
     row = marks.orderBy(F.desc("run")).first()
-    return int(row["run"]), row["mark"]
+    return int(row["run"]), row["mark_micros"]
+
+
+def utc_micros(text: str) -> int:
+    """Microseconds since the epoch of a ``YYYY-MM-DD HH:MM:SS`` time read as UTC."""
+    import datetime
+    moment = datetime.datetime.fromisoformat(text).replace(tzinfo=datetime.timezone.utc)
+    return int(moment.timestamp()) * 1_000_000 + moment.microsecond
 
 
 def label_new_points(spark: SparkSession, store_dir: str, state_dir: str,
@@ -185,17 +192,19 @@ def label_new_points(spark: SparkSession, store_dir: str, state_dir: str,
     last_run, mark = _marks(spark, state_dir)
     run = last_run + 1
     points = Tables(spark, store_dir).point_vectors
+    # Marks and cutoffs are compared as UTC epoch microseconds, so neither the
+    # session time zone nor a change of it between runs moves them.
     if mark is not None:
-        points = points.where(F.col("ingested_at") > F.lit(mark))
+        points = points.where(F.unix_micros("ingested_at") > F.lit(mark))
     if upto is not None:
-        points = points.where(F.col("ingested_at") < F.to_timestamp(F.lit(upto)))
+        points = points.where(F.unix_micros("ingested_at") < F.lit(utc_micros(upto)))
     labels = labelled_points_of(spark, store_dir, points).select(
         "point_id", "collection_id", "codebook_id", "cluster_id", "sq_dist", "ingested_at")
     labels.write.mode("overwrite").parquet(f"{state_dir}/labels/run={run}")
     written = spark.read.parquet(f"{state_dir}/labels/run={run}")
-    new_mark = written.agg(F.max("ingested_at")).first()[0]
+    new_mark = written.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
     mark_row = spark.createDataFrame([(run, new_mark if new_mark is not None else mark)],
-                                     "run int, mark timestamp")
+                                     "run int, mark_micros bigint")
     write_version(mark_row, f"{state_dir}/marks", run)
     return run
 
@@ -259,12 +268,12 @@ def relabel_into_store(spark: SparkSession, base_dir: str, store_path: str,
     """Merge the current label of every distinct point into the label store at
     ``store_path`` (a versioned table, see ``merge_label_store``).
 
-    Returns the merged store with each row's ``action``. ``run_time`` (UTC,
-    default now) stamps the inserted and updated rows.
+    Returns the merged store with each row's ``action``. ``run_time`` (default
+    now; give a time-zone-aware datetime) stamps the inserted and updated rows.
     """
     import datetime
     if run_time is None:
-        run_time = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+        run_time = datetime.datetime.now(datetime.timezone.utc)
     new = distinct_labels(spark, base_dir).select("point_id", "codebook_id", "cluster_id")
     return merge_label_store(new, store_path, run_time)
 

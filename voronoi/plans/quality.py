@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voronoi.functions.timestamps import utc_date
 from voronoi.functions.vectors import squared_distance, vector_problem
 from voronoi.operators import chunks as CH
 from voronoi.operators import codebooks as CB
@@ -64,7 +65,7 @@ def invalid_rate_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily share of unusable vectors per collection, by UTC ingestion date."""
     t = Tables(spark, base_dir)
     return (with_problem(t.point_vectors, t.collections)
-            .groupBy("collection_id", F.to_date("ingested_at").alias("ingest_date"))
+            .groupBy("collection_id", utc_date("ingested_at").alias("ingest_date"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.sum(F.when(F.col("reason").isNotNull(), 1).otherwise(0)).cast("bigint")
                  .alias("invalid_rows"))
