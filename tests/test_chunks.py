@@ -41,7 +41,7 @@ def test_transpose_example(spark):
                                "point_id bigint, features array<float>") \
         .withColumn("grp", F.lit("g"))
     chunked = CH.balanced_chunks(df, ["grp"], "point_id", 2)
-    values, ids = CH.transpose_blocks(chunked, ["grp"])
+    values = CH.transpose_blocks(chunked, ["grp"])
     cells = CH.exploded_transpose(values, ["grp"])
     got = sorted((r["chunk_id"], r["dim"], r["chunk_pos"], r["value"]) for r in cells.collect())
     assert got == [(0, 0, 0, 1.0), (0, 0, 1, 3.0), (0, 1, 0, 2.0), (0, 1, 1, 4.0),
@@ -57,8 +57,8 @@ def test_round_trip_with_nulls_and_nan(spark):
     df = spark.createDataFrame(rows, "point_id bigint, features array<float>") \
         .withColumn("grp", F.lit("g"))
     chunked = CH.balanced_chunks(df, ["grp"], "point_id", 3)
-    values, ids = CH.transpose_blocks(chunked, ["grp"], block=4)
-    back = CH.untranspose_blocks(values, ids, ["grp"]).select("point_id", "features")
+    values = CH.transpose_blocks(chunked, ["grp"], block=4)
+    back = CH.untranspose_blocks(values, ["grp"]).select("point_id", "features")
 
     def canon(v):
         return tuple("nan" if x is not None and x != x else x for x in v)

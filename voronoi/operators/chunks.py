@@ -12,7 +12,7 @@ range its starting offset.
 
 The transpose keeps chunks in column layout as bounded blocks: one row per
 (chunk, block, dimension) holding the block's values of that dimension in
-position order, plus one row per (chunk, block) with the point ids.
+position order; the block's point ids ride on its dimension-0 row.
 """
 
 from __future__ import annotations
@@ -92,28 +92,31 @@ def balanced_chunks(df: DataFrame, group_cols: list[str], order_col: str,
 
 
 def transpose_blocks(df: DataFrame, group_cols: list[str], *, features: str = "features",
-                     id_col: str = "point_id", block: int = DEFAULT_BLOCK):
+                     id_col: str = "point_id", block: int = DEFAULT_BLOCK) -> DataFrame:
     """Column layout of every chunk, in blocks of at most ``block`` positions.
 
-    ``df`` has ``group_cols, chunk_id, chunk_pos, id_col, features``. Returns
-    ``(values, ids)``: ``values`` has one row per (chunk, block, dim) with
-    ``values ARRAY<FLOAT>`` in position order; ``ids`` has one row per (chunk,
-    block) with the ids in the same order. ``first_pos`` is the block's first
-    position, so element i sits at ``chunk_pos = first_pos + i``.
+    ``df`` has ``group_cols, chunk_id, chunk_pos, id_col, features``; the
+    vectors of a chunk share one length D >= 1. Returns one row per (chunk,
+    block, dim): ``values ARRAY<FLOAT>`` holds that dimension of the block's
+    points in position order, ``first_pos`` is the block's first position (so
+    element i sits at ``chunk_pos = first_pos + i``), and the dimension-0 row
+    also carries the block's ``ids`` in the same order.
+
+    Whole rows are grouped into blocks (one shuffle of N rows, never of N x D
+    cells) and transposed inside the block.
     """
     keyed = df.withColumn("block", F.floor(F.col("chunk_pos") / block).cast("int"))
     keys = [*group_cols, "chunk_id", "block"]
-    cells = keyed.select(*keys, "chunk_pos",
-                         F.posexplode(features).alias("dim", "value"))
-    values = (cells.groupBy(*keys, "dim")
-              .agg(F.sort_array(F.collect_list(F.struct("chunk_pos", "value"))).alias("_cells"))
-              .select(*keys, "dim", F.col("_cells")[0]["chunk_pos"].alias("first_pos"),
-                      F.col("_cells.value").alias("values")))
-    ids = (keyed.groupBy(*keys)
-           .agg(F.sort_array(F.collect_list(F.struct("chunk_pos", id_col))).alias("_ids"))
-           .select(*keys, F.col("_ids")[0]["chunk_pos"].alias("first_pos"),
-                   F.col(f"_ids.{id_col}").alias("ids")))
-    return values, ids
+    blocks = keyed.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(
+        "chunk_pos", F.col(id_col).alias("_id"), F.col(features).alias("_v")))).alias("_rows"))
+    dim = F.size(F.col("_rows")[0]["_v"])
+    columns = F.transform(F.sequence(F.lit(0), F.greatest(dim - 1, F.lit(0))),
+                          lambda d: F.transform("_rows", lambda r: F.get(r["_v"], d)))
+    return (blocks.select(*keys, F.col("_rows")[0]["chunk_pos"].alias("first_pos"),
+                          F.col("_rows._id").alias("_ids"),
+                          F.posexplode(columns).alias("dim", "values"))
+            .withColumn("ids", F.when(F.col("dim") == 0, F.col("_ids")))
+            .drop("_ids"))
 
 
 def exploded_transpose(values: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -124,14 +127,21 @@ def exploded_transpose(values: DataFrame, group_cols: list[str]) -> DataFrame:
         "value")
 
 
-def untranspose_blocks(values: DataFrame, ids: DataFrame, group_cols: list[str], *,
-                       id_col: str = "point_id", features: str = "features") -> DataFrame:
-    """Rows back from column blocks: ``group_cols, chunk_id, chunk_pos, id_col, features``."""
-    cells = exploded_transpose(values, group_cols)
-    rows = (cells.groupBy(*group_cols, "chunk_id", "chunk_pos")
-            .agg(F.sort_array(F.collect_list(F.struct("dim", "value"))).alias("_v"))
-            .select(*group_cols, "chunk_id", "chunk_pos", F.col("_v.value").alias(features)))
-    id_rows = ids.select(*group_cols, "chunk_id", "first_pos",
-                         F.posexplode("ids").alias("i", id_col)).select(
-        *group_cols, "chunk_id", (F.col("first_pos") + F.col("i")).alias("chunk_pos"), id_col)
-    return id_rows.join(rows, [*group_cols, "chunk_id", "chunk_pos"])
+def untranspose_blocks(values: DataFrame, group_cols: list[str], *, id_col: str = "point_id",
+                       features: str = "features") -> DataFrame:
+    """Rows back from column blocks: ``group_cols, chunk_id, chunk_pos, id_col, features``.
+
+    The D dimension rows of a block are gathered again (compact arrays, one
+    shuffle) and every position's vector is read across them in dimension
+    order.
+    """
+    keys = [*group_cols, "chunk_id", "block"]
+    dims = values.groupBy(*keys).agg(F.sort_array(F.collect_list(
+        F.struct("dim", "values", "ids", "first_pos"))).alias("_d"))
+    head = F.col("_d")[0]
+    rows = F.transform(head["ids"], lambda pid, i: F.struct(
+        pid.alias("_id"), (head["first_pos"] + i).alias("_pos"),
+        F.transform(F.col("_d.values"), lambda col: F.get(col, i)).alias("_v")))
+    return (dims.select(*keys, F.explode(rows).alias("_r"))
+            .select(*group_cols, "chunk_id", F.col("_r._pos").alias("chunk_pos"),
+                    F.col("_r._id").alias(id_col), F.col("_r._v").alias(features)))

@@ -82,7 +82,7 @@ def transposed_hot_chunks(spark: SparkSession, base_dir: str,
 
 def transpose_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hot collection's chunks in column layout, one row per transposed cell."""
-    values, _ = transposed_hot_chunks(spark, base_dir)
+    values = transposed_hot_chunks(spark, base_dir)
     return (CH.exploded_transpose(values, ["collection_id"])
             .select("chunk_id", "dim", F.col("chunk_pos").cast("int").alias("chunk_pos"),
                     "value"))
@@ -90,8 +90,8 @@ def transpose_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def untranspose_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row-layout vectors rebuilt from the transposed chunks (a round trip)."""
-    values, ids = transposed_hot_chunks(spark, base_dir)
-    return CH.untranspose_blocks(values, ids, ["collection_id"]).select("point_id", "features")
+    values = transposed_hot_chunks(spark, base_dir)
+    return CH.untranspose_blocks(values, ["collection_id"]).select("point_id", "features")
 
 
 def chunked_labels(t: Tables) -> DataFrame:
@@ -110,8 +110,8 @@ def chunked_labels(t: Tables) -> DataFrame:
     blank = F.array_repeat(F.lit(None).cast("float"), F.coalesce(F.col("dim"), F.lit(0)))
     laid_out = chunked.withColumn(
         "features", F.when(usable_vector("features", "dim"), F.col("features")).otherwise(blank))
-    values, ids = CH.transpose_blocks(laid_out, ["collection_id"], id_col="point_id")
-    rows = CH.untranspose_blocks(values, ids, ["collection_id"])
+    values = CH.transpose_blocks(laid_out, ["collection_id"], id_col="point_id")
+    rows = CH.untranspose_blocks(values, ["collection_id"])
     labelled = A.assign_nearest(rows, active_centroids(t.codebooks, t.collections),
                                 id_cols=["point_id"])
     return labelled.select("point_id", "collection_id", "chunk_id", "chunk_pos", "cluster_id",
