@@ -217,6 +217,68 @@ def arrow_profile_udf(shared_books, top: int, precision: str, return_type: str,
     return profile.asNondeterministic()
 
 
+def _vectors_by_key(keys: pa.Array, feats: pa.Array, books: dict):
+    """``(key, x)`` for every key of the batch that has a codebook: ``x`` holds the
+    vectors of that key's rows whose length is the codebook's dimension."""
+    if isinstance(feats, pa.ChunkedArray):
+        feats = feats.combine_chunks()
+    if isinstance(keys, pa.ChunkedArray):
+        keys = keys.combine_chunks()
+    offsets = feats.offsets.to_numpy()
+    lengths = offsets[1:] - offsets[:-1]
+    present = ~feats.is_null().to_numpy(zero_copy_only=False)
+    values = feats.values.to_numpy(zero_copy_only=False).astype(np.float32, copy=False)
+    encoded = keys.dictionary_encode()
+    codes = encoded.indices.to_numpy(zero_copy_only=False)
+    code_ok = ~encoded.indices.is_null().to_numpy(zero_copy_only=False)
+    for j, key in enumerate(encoded.dictionary.to_pylist()):
+        book = books.get(key)
+        if book is None:
+            continue
+        dim = book[2].shape[1]
+        rows = np.nonzero(code_ok & (codes == j) & present & (lengths == dim))[0]
+        if rows.size:
+            yield key, values[offsets[rows][:, None] + np.arange(dim)[None, :]]
+
+
+def cluster_sums_batches(batches, books: dict, key: str, features: str, precision: str,
+                         bound: float = FLT_MAX):
+    """Per-partition member counts and coordinate sums of every cluster.
+
+    Consumes the Arrow record batches of one partition, labels every usable
+    vector against its key's codebook and yields one record batch of
+    ``(key, cluster_id, n, sums)``: rows with no eligible centroid are left
+    out, sums are in double from the float values.
+    """
+    acc: dict = {}
+    for batch in batches:
+        for k, x in _vectors_by_key(batch.column(key), batch.column(features), books):
+            _, ids, cents = books[k]
+            idx, _, found = nearest_block(x, cents, precision, bound)
+            if not found.any():
+                continue
+            n = np.bincount(idx[found], minlength=len(ids))
+            sums = np.zeros((len(ids), x.shape[1]), dtype=np.float64)
+            np.add.at(sums, idx[found], x[found].astype(np.float64))
+            if k in acc:
+                acc[k][0][:] += n
+                acc[k][1][:] += sums
+            else:
+                acc[k] = (n, sums)
+    out_k, out_c, out_n, out_s = [], [], [], []
+    for k, (n, sums) in acc.items():
+        ids = books[k][1]
+        for i in np.nonzero(n)[0]:
+            out_k.append(k)
+            out_c.append(int(ids[i]))
+            out_n.append(int(n[i]))
+            out_s.append(sums[i].tolist())
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(out_k, pa.string()), pa.array(out_c, pa.int32()),
+         pa.array(out_n, pa.int64()), pa.array(out_s, pa.list_(pa.float64()))],
+        names=["key", "cluster_id", "n", "sums"])
+
+
 def arrow_label_udf(shared_books, precision: str, return_type: str, bound: float = FLT_MAX):
     """Scalar Arrow UDF ``(key, features) -> label struct`` over broadcast codebooks."""
     from pyspark.sql.functions import arrow_udf

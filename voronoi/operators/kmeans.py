@@ -1,9 +1,9 @@
 """Lloyd's k-means, k-means++ seeding and centroid means, as Spark jobs.
 
 The points stay distributed; only the centroid sets (bounded by the number of
-keys x K x D) live on the driver between rounds. One round is one labelling
-pass (the Arrow kernel, with that round's centroids broadcast) plus one
-aggregate of per-cluster sums, reduced map-side before the shuffle. Several
+keys x K x D) live on the driver between rounds. One round is one pass in
+which every task labels its points with NumPy (that round's centroids
+broadcast) and emits only per-cluster counts and sums, which Spark adds up. Several
 independent fits (one per collection, or one per k) run in the same passes,
 told apart by a key column.
 """
@@ -49,6 +49,43 @@ def cluster_means(labelled: DataFrame, key: str, max_dim: int,
     return out
 
 
+def cluster_means_pass(points: DataFrame, books: Books, *, key: str = "collection_id",
+                       features: str = "features", bound: float = FLT_MAX) -> dict:
+    """``{(key, cluster_id): (members, mean)}`` in one pass over ``points``.
+
+    Each task labels its vectors against the broadcast codebooks with NumPy
+    and emits only per-cluster counts and coordinate sums; Spark adds those up
+    per (key, cluster, dimension), so the shuffle is a few rows per cluster
+    and task, not a row per point.
+    """
+    from voronoi.functions.nearest import cluster_sums_batches
+
+    # Keys travel as strings, whatever their type (collection ids, or k values).
+    original = {str(k): k for k in books}
+    shared = points.sparkSession.sparkContext.broadcast({str(k): b for k, b in books.items()})
+
+    def partial(batches):
+        return cluster_sums_batches(batches, shared.value, key, features, "float64", bound)
+
+    parts = points.select(F.col(key).cast("string").alias(key), features).mapInArrow(
+        partial, "key string, cluster_id int, n bigint, sums array<double>")
+    cells = parts.select("key", "cluster_id", "n", F.posexplode("sums").alias("d", "s"))
+    rows = (cells.groupBy("key", "cluster_id", "d")
+            .agg(F.sum(F.when(F.col("d") == 0, F.col("n"))).alias("n"), F.sum("s").alias("s"))
+            .collect())
+    totals: dict = {}
+    for r in rows:
+        n, sums = totals.setdefault((r["key"], r["cluster_id"]), [0, {}])
+        if r["d"] == 0:
+            totals[(r["key"], r["cluster_id"])][0] = int(r["n"])
+        sums[r["d"]] = r["s"]
+    out = {}
+    for (k, cid), (n, sums) in totals.items():
+        vec = np.array([sums[d] for d in range(len(sums))], dtype=np.float64)
+        out[(original[k], cid)] = (n, vec / n)
+    return out
+
+
 def update_books(books: Books, means: dict) -> tuple[Books, dict, dict]:
     """New centroids (members' means; an empty cluster keeps its centroid).
 
@@ -87,9 +124,7 @@ def lloyd(points: DataFrame, books: Books, rounds: int, *, key: str = "collectio
         if not live:
             break
         subset = points.where(F.col(key).isin(list(live)))
-        labelled = assign_with_books(subset, live, key=key, features=features)
-        means = cluster_means(labelled.select(key, "cluster_id", features), key,
-                              max_dim(live), features)
+        means = cluster_means_pass(subset, live, key=key, features=features)
         last_used.update(live)
         live, round_members, shifts = update_books(live, means)
         members.update(round_members)
@@ -158,5 +193,5 @@ def inertia_by_key(points: DataFrame, books: Books, *, key: str, features: str =
     return {r[key]: r["_i"] for r in rows}
 
 
-__all__ = ["FLT_MAX", "max_dim", "cluster_means", "update_books", "lloyd", "kmeans_plus_plus",
+__all__ = ["FLT_MAX", "max_dim", "cluster_means", "cluster_means_pass", "update_books", "lloyd", "kmeans_plus_plus",
            "inertia_by_key", "books_to_rows", "mean_columns", "mean_vector", "uniform01"]

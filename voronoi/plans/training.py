@@ -57,8 +57,7 @@ def kmeans_update_step(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     cents = active_centroids(t.codebooks, t.collections)
     books = collect_codebooks(cents)
-    labelled = assign_with_books(training_points(t), books)
-    means = KM.cluster_means(labelled, "collection_id", KM.max_dim(books))
+    means = KM.cluster_means_pass(training_points(t), books)
     new, members, shifts = KM.update_books(books, means)
     rows = [dict(r, members=members[(r["collection_id"], r["cluster_id"])],
                  shift=shifts[(r["collection_id"], r["cluster_id"])])

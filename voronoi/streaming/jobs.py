@@ -358,8 +358,7 @@ def run_mini_batch_kmeans(spark: SparkSession, store_dir: str, source: str, sink
                        * F.lit(steps_per_batch))
         staged = batch.withColumn("_step", part).persist()
         for s in range(steps_per_batch):
-            labelled = A.assign_with_books(staged.where(F.col("_step") == s), books)
-            means = KM.cluster_means(labelled, "collection_id", KM.max_dim(books))
+            means = KM.cluster_means_pass(staged.where(F.col("_step") == s), books)
             for (k, cid), (n, mean) in means.items():
                 b, ids, c = books[k]
                 i = int(np.nonzero(ids == cid)[0][0])
