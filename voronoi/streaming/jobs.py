@@ -265,6 +265,14 @@ def stream_feed_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_stream_feed_latest_state(spark, table_path(base_dir, "vector_feed"), sink, ckpt)
 
 
+# Hash buckets of item_key that the stored item labels are partitioned by.
+ITEM_BUCKETS = 256
+
+
+def item_bucket(col: str = "item_key"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(ITEM_BUCKETS)).cast("int")
+
+
 def run_stream_label_change_alerts(spark: SparkSession, store_dir: str, source: str, sink: str,
                                    checkpoint: str,
                                    files_per_trigger: int | None = None) -> DataFrame:
@@ -272,8 +280,10 @@ def run_stream_label_change_alerts(spark: SparkSession, store_dir: str, source:
     latest stored version.
 
     The stored versions are labelled once, when the query first starts, and
-    kept beside the sink; each micro-batch appends its alerts to a change log
-    and repeated deliveries of a feed_seq are counted once when it is read.
+    kept beside the sink, partitioned by a hash bucket of ``item_key``. Each
+    micro-batch reads only the buckets its items fall in and joins on (bucket,
+    item_key); its alerts are appended to a change log and repeated
+    deliveries of a feed_seq are counted once when read.
     """
     t = Tables(spark, store_dir)
     cents = active_centroids(t.codebooks, t.collections)
@@ -282,23 +292,29 @@ def run_stream_label_change_alerts(spark: SparkSession, store_dir: str, source:
         current = latest_item_rows(t.point_vectors)
         (A.assign_nearest(current, cents, strategy="arrow")
          .select("item_key", F.col("collection_id").alias("old_collection"),
-                 F.col("cluster_id").alias("old_cluster"))
-         .write.mode("overwrite").parquet(stored_path))
-    stored = spark.read.parquet(stored_path)
+                 F.col("cluster_id").alias("old_cluster"), item_bucket().alias("bucket"))
+         .repartition("bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(stored_path))
     feed = read_stream(spark, source, "vector_feed", files_per_trigger)
     upserts = feed.where(normalised_op() == "upsert")
     fresh = (A.assign_nearest(upserts, cents, strategy="arrow")
              .select("feed_seq", "item_key", "collection_id",
-                     F.col("cluster_id").alias("new_cluster")))
-    alerts = (fresh.join(stored, "item_key")
-              .where((F.col("old_cluster") != F.col("new_cluster"))
-                     | (F.col("old_collection") != F.col("collection_id")))
-              .select("feed_seq", "item_key", "old_cluster", "new_cluster"))
+                     F.col("cluster_id").alias("new_cluster"), item_bucket().alias("bucket")))
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        state.write_batch(batch, f"{sink}/alerts", batch_id)
+        batch.persist()
+        # At most ITEM_BUCKETS small integers: the partitions this batch needs.
+        buckets = [r[0] for r in batch.select("bucket").distinct().collect()]
+        stored = (batch.sparkSession.read.parquet(stored_path)
+                  .where(F.col("bucket").isin(buckets)))
+        alerts = (batch.join(stored, ["bucket", "item_key"])
+                  .where((F.col("old_cluster") != F.col("new_cluster"))
+                         | (F.col("old_collection") != F.col("collection_id")))
+                  .select("feed_seq", "item_key", "old_cluster", "new_cluster"))
+        state.write_batch(alerts, f"{sink}/alerts", batch_id)
+        batch.unpersist()
 
-    _finish(alerts.writeStream.foreachBatch(save), checkpoint)
+    _finish(fresh.writeStream.foreachBatch(save), checkpoint)
     log = state.read_batches(spark, f"{sink}/alerts")
     return None if log is None else log.drop("batch").dropDuplicates(["feed_seq"])
 
