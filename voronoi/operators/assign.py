@@ -68,15 +68,17 @@ def codebook_size(centroids: DataFrame) -> tuple[int, int]:
 
 
 def collect_codebooks(centroids: DataFrame, key: str = "collection_id",
-                      limit: int = MAX_BROADCAST_VALUES) -> dict:
+                      limit: int = MAX_BROADCAST_VALUES, values: int | None = None) -> dict:
     """Codebooks as NumPy arrays, keyed by ``key``; refuses oversized inputs.
 
     Returns ``{key: (codebook_id, cluster_ids, centroids)}`` with cluster ids
-    ascending. The centroid table is checked for size before it is read.
+    ascending. The centroid table is checked for size before it is read
+    (``values``, when the caller has just counted them, skips the count).
     Centroids are kept in double: float centroids widen exactly, and fitted
     (double) centroids keep their precision.
     """
-    _, values = codebook_size(centroids)
+    if values is None:
+        _, values = codebook_size(centroids)
     if values > limit:
         raise ValueError(f"codebooks hold {values} values, over the broadcast limit {limit}")
     rows = (centroids.select(key, "codebook_id", "cluster_id", "centroid")
@@ -271,12 +273,13 @@ def assign_nearest(points: DataFrame, centroids: DataFrame, *, key: str = "colle
         return _assign_join(points, centroids, key, features, precision, id_cols)
     if strategy == "array":
         return _assign_array(points, centroids, key, features, precision)
+    values = None
     if strategy == "auto":
         _, values = codebook_size(centroids)
         if values > MAX_BROADCAST_VALUES and id_cols:
             return _assign_join(points, centroids, key, features, precision, id_cols)
         strategy = "unrolled" if values <= MAX_UNROLLED_VALUES else "arrow"
-    books = collect_codebooks(centroids, key)
+    books = collect_codebooks(centroids, key, values=values)
     if strategy == "unrolled":
         return _assign_unrolled(points, books, key, features, precision)
     return _assign_arrow(points, books, key, features, precision)
