@@ -25,3 +25,13 @@ def test_narrow_report_prunes_vectors(spark, small_dir):
 def test_collection_filter_is_pushed_down(spark, small_dir):
     plan = _plan(labelling.assign_nearest_large_codebook(spark, small_dir))
     assert "PushedFilters: [IsNotNull(collection_id), EqualTo(collection_id,catalog-main)]" in plan
+
+
+def test_chunked_labels_shuffle_rows_into_blocks_once(spark, small_dir):
+    from voronoi.plans import layout
+    from voronoi.sources.tables import Tables
+    plan = _plan(layout.chunked_labels(Tables(spark, small_dir)))
+    block_exchanges = [line for line in plan.splitlines()
+                       if "Exchange hashpartitioning(collection_id" in line and "block" in line]
+    assert len(block_exchanges) == 1
+    assert "posexplode(values" not in plan
