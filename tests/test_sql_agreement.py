@@ -27,6 +27,7 @@ CASES = [
     ("label_store_staleness", labelling.label_store_staleness, sql.LABEL_STORE_STALENESS),
     ("cluster_sizes", cluster_stats.cluster_sizes, sql.CLUSTER_SIZES),
     ("cluster_inertia", cluster_stats.cluster_inertia, sql.CLUSTER_INERTIA),
+    ("encoder_cluster_mix", cluster_stats.encoder_cluster_mix, sql.ENCODER_CLUSTER_MIX),
     ("codebook_coverage", cluster_stats.codebook_coverage, sql.CODEBOOK_COVERAGE),
     ("collection_cluster_daily", cluster_stats.collection_cluster_daily, sql.COLLECTION_CLUSTER_DAILY),
     ("cluster_representatives", cluster_stats.cluster_representatives, sql.CLUSTER_REPRESENTATIVES),

@@ -44,6 +44,20 @@ def cluster_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.coalesce(F.col("points"), F.lit(0)).alias("points")))
 
 
+def encoder_cluster_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster mix per collection and encoder model, to spot an encoder that shifts it.
+
+    Every row counts (repeated rows too); a null encoder is its own group.
+    ``share`` is the cluster's part of the (collection, encoder) rows, so the
+    shares of two encoders of one collection can be set side by side.
+    """
+    counts = (labelled_points(spark, base_dir)
+              .groupBy("collection_id", "encoder", "cluster_id")
+              .agg(F.count(F.lit(1)).alias("points")))
+    group = Window.partitionBy("collection_id", "encoder")
+    return counts.withColumn("share", F.col("points") / F.sum("points").over(group))
+
+
 def cluster_inertia(spark: SparkSession, base_dir: str) -> DataFrame:
     """k-means objective per cluster: points, sum of sq_dist and its mean."""
     return (distinct_labels(spark, base_dir).where(F.col("cluster_id") >= 0)

@@ -525,3 +525,8 @@ SELECT d.collection_id, count(*) AS stored_rows,
                   OR d.cluster_id <> s.cluster_id THEN 1 ELSE 0 END) / count(*) AS stale_share
 FROM dlabels d JOIN label_store s USING (point_id)
 GROUP BY d.collection_id"""
+
+ENCODER_CLUSTER_MIX = BASE + """
+SELECT collection_id, encoder, cluster_id, count(*) AS points,
+       count(*) / sum(count(*)) OVER (PARTITION BY collection_id, encoder) AS share
+FROM labels GROUP BY collection_id, encoder, cluster_id"""
