@@ -84,5 +84,5 @@ def test_coarse_labels_close_to_exact(spark, mid_dir):
     labelled = both[both.cluster_id_exact >= 0]
     # Never closer than the exact nearest centroid, and right for most points.
     assert (labelled.sq_dist >= labelled.sq_dist_exact - 1e-9).all()
-    assert (labelled.cluster_id == labelled.cluster_id_exact).mean() >= 0.8
+    assert (labelled.cluster_id == labelled.cluster_id_exact).mean() >= 0.9
     assert ((both.cluster_id_exact == -1) == (both.cluster_id == -1)).all()

@@ -4,8 +4,9 @@ The centroids of a large codebook are grouped by k-means on the centroids
 themselves (about sqrt(K) groups). A point is first labelled with its nearest
 group centre and then with the nearest centroid inside that group only, so
 each point meets a few times sqrt(K) centroids instead of K. Centroids near a
-group border belong to several groups, which keeps most labels exact; the
-result is still approximate, never closer than the exact nearest centroid.
+group border belong to several groups and each point probes its two nearest
+groups, which keeps most labels exact; the result is still approximate, never
+closer than the exact nearest centroid.
 """
 
 from __future__ import annotations
@@ -70,18 +71,42 @@ def coarse_books(books: dict, groups: int | None = None, rounds: int = 10, spill
 
 
 def assign_coarse(points: DataFrame, books: dict, *, key: str = "collection_id",
-                  features: str = "features") -> DataFrame:
+                  features: str = "features", probes: int = 2) -> DataFrame:
     """Approximate nearest-centroid labels through coarse centroid groups.
 
-    Adds ``coarse_group``, ``cluster_id`` and ``sq_dist``.
+    Each point is labelled within each of its ``probes`` nearest groups and
+    keeps the best result (smallest distance, then lower cluster id). Adds
+    ``codebook_id``, ``coarse_group`` (the group that gave the label),
+    ``cluster_id`` and ``sq_dist``.
     """
+    from voronoi.functions.nearest import arrow_profile_udf
+    from voronoi.operators.assign import PROFILE_TYPE
+
+    spark = points.sparkSession
     centres, fine = coarse_books(books)
-    grouped = (assign_with_books(points, centres, key=key, features=features)
-               .withColumnRenamed("cluster_id", "coarse_group").drop("codebook_id", "sq_dist"))
-    fine_key = F.concat_ws("#", F.col(key), F.col("coarse_group").cast("string"))
-    return (assign_with_books(grouped.withColumn("_gkey", fine_key), fine, key="_gkey",
-                              features=features)
-            .drop("_gkey"))
+    nearest_groups = arrow_profile_udf(spark.sparkContext.broadcast(centres), probes, "float64",
+                                       PROFILE_TYPE)
+    tmp = points.withColumn("_groups", nearest_groups(F.col(key), F.col(features))["nearest"])
+    far = F.lit(float("inf"))
+    for r in range(probes):
+        group = F.get(F.col("_groups"), r)["k"]
+        probe_key = F.when(group.isNotNull(), F.concat_ws("#", F.col(key), group.cast("string")))
+        tmp = (assign_with_books(tmp.withColumn("_gkey", probe_key), fine, key="_gkey",
+                                 features=features)
+               .withColumn(f"_p{r}", F.struct(F.coalesce(F.col("sq_dist"), far).alias("d"),
+                                              F.col("cluster_id").alias("k"),
+                                              group.alias("g")))
+               .drop("_gkey", "codebook_id", "cluster_id", "sq_dist"))
+    best = F.least(*[F.col(f"_p{r}") for r in range(probes)]) if probes > 1 else F.col("_p0")
+    ids = spark.createDataFrame([(k, int(b[0])) for k, b in books.items()],
+                                f"{key} string, codebook_id bigint")
+    found = F.col("_best.k") >= 0
+    return (tmp.withColumn("_best", best)
+            .join(F.broadcast(ids), key, "left")
+            .withColumn("coarse_group", F.when(found, F.col("_best.g")))
+            .withColumn("cluster_id", F.col("_best.k"))
+            .withColumn("sq_dist", F.when(found, F.col("_best.d")))
+            .drop("_groups", "_best", *[f"_p{r}" for r in range(probes)]))
 
 
 def approx_nearest_centroid_coarse(spark: SparkSession, base_dir: str,
