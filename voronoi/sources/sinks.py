@@ -5,7 +5,8 @@ the rows of each value are spread over all tasks, that is tasks x values small
 files. The helpers here first route the rows so that each partition value
 goes to a number of tasks proportional to its size: a hot value still spreads
 over many tasks, a small one lands in one, and every file holds about
-``rows_per_file`` rows.
+``rows_per_file`` rows. Adaptive execution may still merge small routed
+partitions into one task, which only makes files larger.
 """
 
 from __future__ import annotations
