@@ -131,3 +131,14 @@ def test_column_layout_equals_row_layout(spark):
     cols = {r["point_id"]: r["cluster_id"] for r in
             A.assign_nearest_columns(wide, ["f0", "f1"], cents).collect()}
     assert rows == cols
+
+
+def test_precision_pair_labels_both_ways(spark):
+    from voronoi.functions.nearest import arrow_precision_pair_udf
+    points, cents = _frames(spark)
+    books = A.collect_codebooks(cents)
+    pair = arrow_precision_pair_udf(spark.sparkContext.broadcast(books))
+    got = {r["collection_id"]: (r["p"]["cluster_float"], r["p"]["cluster_double"]) for r in
+           points.select("collection_id", pair("collection_id", "features").alias("p")).collect()}
+    assert got == {name: (w32, w64) for name, _, _, w32, w64 in CASES}
+    assert got["rounding_makes_tie"] == (0, 1) and got["underflow_makes_tie"] == (0, 1)

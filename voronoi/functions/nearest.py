@@ -279,6 +279,52 @@ def cluster_sums_batches(batches, books: dict, key: str, features: str, precisio
         names=["key", "cluster_id", "n", "sums"])
 
 
+def precision_pair_batch(keys: pa.Array, feats: pa.Array, books: dict) -> pa.Array:
+    """``struct<cluster_double, cluster_float>`` for one Arrow batch: the label in
+    double arithmetic and in float arithmetic, from one read of the vectors."""
+    n = len(keys)
+    double = np.full(n, -1, dtype=np.int32)
+    single = np.full(n, -1, dtype=np.int32)
+    if isinstance(feats, pa.ChunkedArray):
+        feats = feats.combine_chunks()
+    if isinstance(keys, pa.ChunkedArray):
+        keys = keys.combine_chunks()
+    offsets = feats.offsets.to_numpy()
+    lengths = offsets[1:] - offsets[:-1]
+    present = ~feats.is_null().to_numpy(zero_copy_only=False)
+    values = feats.values.to_numpy(zero_copy_only=False).astype(np.float32, copy=False)
+    encoded = keys.dictionary_encode()
+    codes = encoded.indices.to_numpy(zero_copy_only=False)
+    code_ok = ~encoded.indices.is_null().to_numpy(zero_copy_only=False)
+    for j, key in enumerate(encoded.dictionary.to_pylist()):
+        book = books.get(key)
+        if book is None:
+            continue
+        _, ids, cents = book
+        dim = cents.shape[1]
+        rows = np.nonzero(code_ok & (codes == j) & present & (lengths == dim))[0]
+        if rows.size == 0:
+            continue
+        x = values[offsets[rows][:, None] + np.arange(dim)[None, :]]
+        for out, precision in ((double, "float64"), (single, "float32")):
+            idx, _, ok = nearest_block(x, cents, precision)
+            out[rows] = np.where(ok, ids[np.maximum(idx, 0)], -1)
+    return pa.StructArray.from_arrays([pa.array(double), pa.array(single)],
+                                      names=["cluster_double", "cluster_float"])
+
+
+def arrow_precision_pair_udf(shared_books):
+    """Scalar Arrow UDF ``(key, features) -> struct<cluster_double, cluster_float>``."""
+    from pyspark.sql.functions import arrow_udf
+
+    @arrow_udf("struct<cluster_double:int,cluster_float:int>")
+    def pair(keys: pa.Array, feats: pa.Array) -> pa.Array:
+        return precision_pair_batch(keys, feats, shared_books.value)
+
+    # Evaluated once per row; see arrow_label_udf.
+    return pair.asNondeterministic()
+
+
 def arrow_label_udf(shared_books, precision: str, return_type: str, bound: float = FLT_MAX):
     """Scalar Arrow UDF ``(key, features) -> label struct`` over broadcast codebooks."""
     from pyspark.sql.functions import arrow_udf

@@ -143,18 +143,20 @@ def nearest_from_distances(spark: SparkSession, base_dir: str) -> DataFrame:
 def precision_disagreements(spark: SparkSession, base_dir: str) -> DataFrame:
     """Points whose float-arithmetic label differs from the double-arithmetic one.
 
-    Both labels are computed in one pass over the vectors (two projections, no
-    join); only the narrow label columns are shuffled to drop repeated rows.
+    One Arrow pass labels every vector in both precisions (the vectors cross
+    to Python once); only the disagreeing rows' narrow columns are shuffled to
+    drop repeated deliveries.
     """
+    from voronoi.functions.nearest import arrow_precision_pair_udf
     t = Tables(spark, base_dir)
-    cents = active_centroids(t.codebooks, t.collections)
-    double = (A.assign_nearest(t.point_vectors, cents, id_cols=["point_id"])
-              .withColumnRenamed("cluster_id", "cluster_double").drop("codebook_id", "sq_dist"))
-    both = A.assign_nearest(double, cents, precision="float32", id_cols=["point_id"])
-    return (both.where(F.col("cluster_id") != F.col("cluster_double"))
-            .select("point_id", "collection_id", F.col("cluster_id").alias("cluster_float"),
-                    "cluster_double")
-            .dropDuplicates(["point_id"]))
+    books = A.collect_codebooks(active_centroids(t.codebooks, t.collections))
+    pair = arrow_precision_pair_udf(spark.sparkContext.broadcast(books))
+    both = t.point_vectors.select(
+        "point_id", "collection_id", pair(F.col("collection_id"), F.col("features")).alias("_p"))
+    return (both.where(F.col("_p.cluster_float") != F.col("_p.cluster_double"))
+            .select("point_id", "collection_id", F.col("_p.cluster_float").alias("cluster_float"),
+                    F.col("_p.cluster_double").alias("cluster_double"))
+            .distinct())
 
 
 # -- incremental labelling ----------------------------------------------------
