@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voronoi.functions.vectors import as_vector, vector_columns
+from voronoi.functions.vectors import vector_columns
 from voronoi.operators import assign as A
 from voronoi.operators.codebooks import active_centroids
 from voronoi.plans.layout import COLUMN_NAMES, WIDE_DIM, chunked_labels
@@ -42,9 +42,7 @@ def layout_equivalence_check(spark: SparkSession, base_dir: str) -> DataFrame:
     stream = _one(run_assign_stream(spark, base_dir, table_path(base_dir, "point_vectors"),
                                     f"{root}/out", f"{root}/checkpoint"), "stream_label")
     wide = eight.select("point_id", "collection_id", *vector_columns("features", WIDE_DIM))
-    column = _one(A.assign_nearest(wide.select("point_id", "collection_id",
-                                               as_vector(*COLUMN_NAMES).alias("features")),
-                                   cents, strategy="unrolled"), "column_label")
+    column = _one(A.assign_nearest_columns(wide, COLUMN_NAMES, cents), "column_label")
 
     names = ["row_label", "join_label", "chunk_label", "stream_label", "column_label"]
     allv = ids
