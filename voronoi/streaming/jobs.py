@@ -100,22 +100,37 @@ def label_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- counts ------------------------------------------------------------------
 
+SIZE_KEYS = ["collection_id", "cluster_id"]
+
+
 def run_stream_cluster_sizes(spark: SparkSession, store_dir: str, source: str, sink: str,
                              checkpoint: str,
                              files_per_trigger: int | None = None) -> DataFrame:
-    """Running label counts per (collection, cluster), kept in the state store and
-    written in complete mode to a versioned table."""
+    """Running label counts per (collection, cluster), kept in the state store.
+
+    Each micro-batch appends the counts it changed (update mode) to a change
+    log, which readers fold to the latest count per key.
+    """
     t = Tables(spark, store_dir)
     points = read_stream(spark, source, "point_vectors", files_per_trigger)
     counts = (A.assign_nearest(points, active_centroids(t.codebooks, t.collections),
                                strategy="arrow")
-              .groupBy("collection_id", "cluster_id").agg(F.count(F.lit(1)).alias("points")))
+              .groupBy(*SIZE_KEYS).agg(F.count(F.lit(1)).alias("points")))
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        state.write_version(batch, sink, batch_id)
+        state.write_batch(batch, sink, batch_id)
 
-    _finish(counts.writeStream.outputMode("complete").foreachBatch(save), checkpoint)
-    return state.read_version(spark, sink)
+    _finish(counts.writeStream.outputMode("update").foreachBatch(save), checkpoint)
+    return latest_counts(spark, sink, SIZE_KEYS)
+
+
+def latest_counts(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame | None:
+    """Fold a change log of running counts: each key's count from its latest batch."""
+    log = state.read_batches(spark, sink)
+    if log is None:
+        return None
+    best = log.groupBy(*keys).agg(F.max(F.struct("batch", "points")).alias("_b"))
+    return best.select(*keys, F.col("_b.points").alias("points"))
 
 
 def stream_cluster_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -158,11 +173,7 @@ def run_stream_cluster_counts_hourly(spark: SparkSession, store_dir: str, source
 
 def latest_hourly_counts(spark: SparkSession, sink: str) -> DataFrame | None:
     """Fold the hourly-count change log: each key's count from its latest batch."""
-    log = state.read_batches(spark, sink)
-    if log is None:
-        return None
-    best = log.groupBy(*HOURLY_KEYS).agg(F.max(F.struct("batch", "points")).alias("_b"))
-    return best.select(*HOURLY_KEYS, F.col("_b.points").alias("points"))
+    return latest_counts(spark, sink, HOURLY_KEYS)
 
 
 def stream_cluster_counts_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
