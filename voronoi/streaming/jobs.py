@@ -3,9 +3,9 @@
 Sources are file streams with the declared table schema; every query keeps a
 checkpoint, so a stopped query restarts where it left off. Codebooks are read
 and validated once, when the query starts. Labelling is a stateless
-projection; counts use the streaming state store; result tables that are
-upserted per micro-batch are versioned by batch id (``state.py``), which makes
-a replayed batch harmless.
+projection; counts and item states live in the streaming state store, and
+each micro-batch appends what it changed to a change log keyed by batch id
+(``state.py``), which makes a replayed batch harmless.
 
 Each ``run_*`` function takes its source, sink and checkpoint paths, runs the
 query until the available input is consumed (``availableNow``) and returns the
