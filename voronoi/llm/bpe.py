@@ -16,6 +16,7 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -195,16 +196,10 @@ class WordTokenizer:
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(edges), labels), " ")
 
 
-_TOKENIZERS: dict[int, WordTokenizer] = {}
-
-
-def _worker_tokenizer(definition: Broadcast) -> WordTokenizer:
-    """The automaton of this Python worker, compiled when first used."""
-    key = definition._jid if hasattr(definition, "_jid") else id(definition)
-    if key not in _TOKENIZERS:
-        _TOKENIZERS.clear()
-        _TOKENIZERS[key] = WordTokenizer(json.loads(definition.value))
-    return _TOKENIZERS[key]
+@lru_cache(maxsize=1)
+def worker_tokenizer(definition: str) -> WordTokenizer:
+    """The automaton of this Python worker; it is compiled once and keeps its words from task to task."""
+    return WordTokenizer(json.loads(definition))
 
 
 def _definition(context: SparkContext, path: str) -> Broadcast:
@@ -225,7 +220,7 @@ def encode_texts(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     schema = kept.drop("text").withColumn("tokens", F.array().cast("array<int>")).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _worker_tokenizer(definition)
+        tokenizer = worker_tokenizer(definition.value)
         for batch in batches:
             for part in slices(batch, "text"):
                 ids = [tokenizer.encode(t or "") for t in part.column("text").to_pylist()]
@@ -247,7 +242,7 @@ def decode_tokens(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     kept = encoded.drop("decoded")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _worker_tokenizer(definition)
+        tokenizer = worker_tokenizer(definition.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)

@@ -14,6 +14,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +75,12 @@ class TextTokenizer:
         return np.concatenate([self.leading.of([first]), self.following.of(rest)])
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(definition: str) -> TextTokenizer:
+    """The tokenizer of this Python worker; its pieces stay known from task to task."""
+    return TextTokenizer(definition)
+
+
 class TokenFileWriter:
     """Appends ids to one file and writes a batch whenever enough sequences are full."""
 
@@ -177,7 +184,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int = 0
         for batch in batches:
             for part in slices(batch, "text"):
                 if writer is None:
-                    tokenizer = TextTokenizer(definition.value)
+                    tokenizer = worker_tokenizer(definition.value)
                     small = max(tokenizer.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16
                     writer = TokenFileWriter(path, length, np.dtype("u2" if small else "u4"))
                 places, counts = [], []
