@@ -1,7 +1,7 @@
-"""A hash filter of fixed size, built by many tasks and sent to all of them.
+"""A hash filter of bounded size, built by many tasks and sent to all of them.
 
 The filter answers "was this 64-bit hash added?" and errs only by saying yes. Its
-size never depends on the data, so it can always be broadcast. The fuller it is,
+size has a fixed limit, so it can always be broadcast. The fuller it is,
 the more hashes pass that were not added; users check what passes.
 """
 
@@ -45,10 +45,14 @@ def _places(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return part | (hashes & mask), part | (hashes >> np.uint64(29) & mask)
 
 
-def hash_filter(hashes: DataFrame, column: str, bits: int = 29) -> HashFilter:
-    """Filter of all 64-bit hashes in a column; the driver receives ``2 ** bits`` bits at most."""
-    if not 16 <= bits <= 32:
-        raise ValueError("bits must be from 16 to 32")
+def hash_filter(hashes: DataFrame, column: str, most_bits: int = 30) -> HashFilter:
+    """Filter of all 64-bit hashes in a column, with 16 bits for each or ``2 ** most_bits`` in all.
+
+    ``hashes`` is read twice, so it should be a stored table.
+    """
+    if not 16 <= most_bits <= 32:
+        raise ValueError("most_bits must be from 16 to 32")
+    bits = min(most_bits, max(16, (16 * hashes.count()).bit_length()))
     size = 1 << bits - 6
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,9 +2,10 @@
 
 Equal texts are one class from the start. The classes' signatures are cut into
 bands, and classes that agree in a band are candidates. In each such bucket all
-classes are first compared with the smallest one, which joins the bulk of a group
-of copies without comparing all pairs. What is then still apart within a bucket
-is compared pair by pair, so no link between different texts is lost.
+classes are first compared with one of them, which joins the bulk of a group of
+copies without comparing all pairs. Classes that still share a bucket with others they are not
+joined to are then compared wherever they share a rare shingle as all similar
+texts do, so no link between different texts is lost.
 """
 
 from __future__ import annotations
@@ -57,18 +58,10 @@ def text_sketches(documents: DataFrame, shingle: int, bands: int, rows: int) ->
 def similar_pairs(pairs: DataFrame, documents: DataFrame, shingle: int,
                   least: float) -> DataFrame:
     """The pairs ``a, b`` of document ids whose shingle multisets overlap enough."""
-    wanted = hash_filter(pairs.select(F.xxhash64("a").alias("id")).unionByName(
-        pairs.select(F.xxhash64("b").alias("id"))).distinct(), "id", 24)
-    known = documents.sparkSession.sparkContext.broadcast(wanted)
-
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("id").to_numpy(zero_copy_only=False).view(np.uint64)
-            batch = batch.filter(pa.array(known.value.passes(ids)))
-            for part in slices(batch, "text", 4 << 20):
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), packed_shingles(split_words(part.column("text")), shingle)],
-                    ["doc_id", "shingles"])
+    def shingles(part: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [part.column("doc_id"), packed_shingles(split_words(part.column("text")), shingle)],
+            ["doc_id", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,14 +69,122 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, shingle: int,
                      for a, b in zip(batch.column("one"), batch.column("other"), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
-    texts = stored(documents.select("doc_id", "text", F.xxhash64("doc_id").alias("id")).mapInArrow(
-        shingles, "doc_id long, shingles binary"), "shingles")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    texts = stored(_picked(documents, ids, shingles, "doc_id long, shingles binary"), "shingles")
     one = texts.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one"))
     other = texts.select(F.col("doc_id").alias("b"), F.col("shingles").alias("other"))
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other") \
         .mapInArrow(compare, "a long, b long")
 
 
+# Times that a bucket's classes are compared with one of them before the rest is joined.
+_TURNS = 2
+# Size of the table that counts shingles, as a power of two.
+_SLOT_BITS = 18
+
+
+def _still_apart(shared: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Bucket members with their component, from the buckets that hold several components."""
+    if groups is None:
+        return shared.withColumn("component", F.col("class"))
+    placed = shared.join(groups, F.col("class") == F.col("node"), "left").select(
+        "band", "value", "class", F.coalesce("component", "class").alias("component"))
+    split = placed.groupBy("band", "value").agg(
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return placed.join(split.select("band", "value"), ["band", "value"])
+
+
+def _pairs_with_heads(apart: DataFrame, turn: int) -> DataFrame:
+    """Each bucket's head with the members of other components: ``a, b``.
+
+    First the smallest class is the head, so buckets with the same members give the same pairs.
+    Later heads are drawn anew in every bucket.
+    """
+    order = F.col("class") if turn == 0 else F.xxhash64("class", F.lit(turn), "band")
+    heads = apart.groupBy("band", "value").agg(
+        F.min_by(F.struct("class", "component"), order).alias("head"))
+    return apart.join(heads, ["band", "value"]).where("component <> head.component").select(
+        F.least("head.class", "class").alias("a"),
+        F.greatest("head.class", "class").alias("b")).distinct()
+
+
+def _picked(documents: DataFrame, ids: DataFrame, prepare, schema: str) -> DataFrame:
+    """``prepare(part)`` for the documents with the given ``id`` and few others.
+
+    A filter of fixed size picks the rows where they are read, so other texts are not shuffled.
+    """
+    known = documents.sparkSession.sparkContext.broadcast(
+        hash_filter(stored(ids.select(F.xxhash64("id").alias("id")).distinct(), "ids"), "id"))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = batch.column("mark").to_numpy(zero_copy_only=False).view(np.uint64)
+            for part in slices(batch.filter(pa.array(known.value.passes(marks))), "text", 4 << 20):
+                yield prepare(part)
+
+    return documents.select("doc_id", "text", F.xxhash64("doc_id").alias("mark")) \
+        .mapInArrow(pick, schema)
+
+
+def _tokens(part: pa.RecordBatch, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """(document, hash) of every shingle; the repeats of a shingle in a text differ."""
+    document, value, count = shingle_counts(split_words(part.column("text")), shingle)
+    first = np.repeat(np.cumsum(count) - count, count)
+    repeat = (np.arange(len(first)) - first).astype(np.uint64)
+    return np.repeat(document, count), mix(np.repeat(value, count) + (repeat << np.uint64(48)))
+
+
+def _pairs_with_rare_shingles(apart: DataFrame, documents: DataFrame, shingle: int,
+                              least: float) -> DataFrame:
+    """Pairs of classes in different components that can be similar: ``a, b``.
+
+    With all shingles in one fixed order, rare ones first, two similar texts share one
+    among their first few. How many that is follows from the texts' sizes and the
+    threshold. Texts that only have a frequent passage in common do not meet. The order may be
+    rough, so shingles are counted in a table of fixed size.
+    """
+    classes = stored(apart.select(F.col("class").alias("id"), "component").distinct(), "classes-apart")
+
+    def count(part: pa.RecordBatch) -> pa.RecordBatch:
+        slot, n = np.unique(_tokens(part, shingle)[1] >> np.uint64(64 - _SLOT_BITS),
+                            return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(n)],
+                                          ["slot", "n"])
+
+    rows = _picked(documents, classes, count, "slot int, n long") \
+        .groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(1 << _SLOT_BITS, np.int64)
+    table[rows.column("slot").to_numpy()] = rows.column("n").to_numpy()
+    frequency = documents.sparkSession.sparkContext.broadcast(table)
+
+    def first_ones(part: pa.RecordBatch) -> pa.RecordBatch:
+        document, token = _tokens(part, shingle)
+        order = np.lexsort((token, frequency.value[token >> np.uint64(64 - _SLOT_BITS)], document))
+        document, token = document[order], token[order]
+        size = np.bincount(document, minlength=part.num_rows)
+        place = np.arange(len(token)) - (np.cumsum(size) - size)[document]
+        size = size[document]
+        # Overlap needed with a text of any suitable size, and with one at least as large.
+        with_any = place <= size - np.ceil(least * size - 1e-9)
+        with_larger = place <= size - np.ceil(2 * least / (1 + least) * size - 1e-9)
+        return pa.RecordBatch.from_arrays(
+            [part.column("doc_id").take(pa.array(document[with_any])),
+             pa.array(token[with_any].view(np.int64)), pa.array(size[with_any]),
+             pa.array(with_larger[with_any])], ["id", "token", "size", "early"])
+
+    firsts = stored(_picked(documents, classes, first_ones,
+                            "id long, token long, size long, early boolean")
+                    .join(classes, "id"), "rare-shingles")
+    small = firsts.where("early").select("token", F.col("id").alias("x"), F.col("size").alias("sx"),
+                                         F.col("component").alias("cx"))
+    large = firsts.select("token", F.col("id").alias("y"), F.col("size").alias("sy"),
+                          F.col("component").alias("cy"))
+    return small.join(large, (small.token == large.token) & (F.col("cx") != F.col("cy"))
+                      & (F.struct("sx", "x") < F.struct("sy", "y"))
+                      & (F.col("sx") >= F.col("sy") * least - 1e-9)) \
+        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
 def near_duplicate_groups(documents: DataFrame, shingle: int = 5, least: float = 0.8,
                           bands: int = 20, rows: int = 5) -> DataFrame:
     """``doc_id, group_id`` of every document; a group is named by its smallest ``doc_id``.
@@ -105,27 +206,16 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, least: float =
     members = stored(classes.select("class", F.posexplode("bands").alias("band", "value")), "bands")
 
     # Buckets with one class hold no candidates.
-    buckets = members.groupBy("band", "value").agg(
-        F.min("class").alias("head"), F.count("*").alias("size")).where("size > 1")
+    buckets = members.groupBy("band", "value").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(members.join(buckets.drop("size"), ["band", "value"]), "buckets")
-    stars = stored(shared.where("class > head").select(
-        F.col("head").alias("a"), F.col("class").alias("b")).distinct(), "star-pairs")
-    close = stored(similar_pairs(stars, texts, shingle, least), "star-links")
-    joined = connected_components(close)
-
-    # Pairs of a bucket that are in different components by now.
-    placed = shared.join(joined, F.col("class") == F.col("node"), "left").select(
-        "band", "value", "class", "head", F.coalesce("component", "class").alias("component"))
-    split = placed.groupBy("band", "value").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = stored(placed.join(split.select("band", "value"), ["band", "value"]), "apart")
-    one = apart.select("band", "value", F.col("class").alias("a"), F.col("component").alias("ca"),
-                       "head")
-    other = apart.select("band", "value", F.col("class").alias("b"), F.col("component").alias("cb"))
-    rest = stored(one.join(other, ["band", "value"]).where(
-        "a < b and ca <> cb and a <> head").select("a", "b").distinct(), "other-pairs")
-    late = similar_pairs(rest, texts, shingle, least)
-    groups = connected_components(close.unionByName(late))
+    links, groups = None, None
+    for turn in range(_TURNS + 1):
+        apart = stored(_still_apart(shared, groups), "apart")
+        pairs = stored(_pairs_with_heads(apart, turn) if turn < _TURNS else
+                       _pairs_with_rare_shingles(apart, texts, shingle, least), "pairs")
+        found = similar_pairs(pairs, texts, shingle, least)
+        links = stored(found if links is None else links.unionByName(found), "similar")
+        groups = connected_components(links)
 
     named = sketches.select("doc_id", "content").join(
         classes.select("content", "class"), "content") \
