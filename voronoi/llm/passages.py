@@ -88,7 +88,7 @@ def _windows(documents: DataFrame, window: int, block: int, shared: HashFilter)
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = 50,
-                             filter_bits: int = 29) -> DataFrame:
+                             filter_bits: int = 30) -> DataFrame:
     """``doc_id, n_words, n_removed, kept_text`` of every document.
 
     A word goes if a run of ``window`` consecutive words covers it whose word sequence
@@ -98,7 +98,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50,
 
     Rows with the same id count as one document, so they remove nothing from each
     other. A row without an id has no place in the order: it is kept whole and removes nothing.
-    Null and empty texts have no words. ``filter_bits`` sets the size of the filters sent to every task;
+    Null and empty texts have no words. ``filter_bits`` limits the size of the filters sent to every task;
     it changes how much is shuffled, never the result.
     """
     if window < 2:
@@ -106,10 +106,10 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50,
     block = (window + 1) // 2
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     named = texts.where(F.col("doc_id").isNotNull())
-    blocks = hash_filter(_blocks(named, block), "hash", filter_bits)
-    shared = _probes(named, block, blocks).groupBy("hash").agg(
+    blocks = hash_filter(stored(_blocks(named, block), "blocks"), "hash", filter_bits)
+    shared = stored(_probes(named, block, blocks).groupBy("hash").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-        F.max("indexed").alias("indexed")).where("indexed and first < last")
+        F.max("indexed").alias("indexed")).where("indexed and first < last").select("hash"), "shared-blocks")
     anchors = hash_filter(shared, "hash", filter_bits)
 
     windows = stored(_windows(named, window, block, anchors), "repeat-windows")
