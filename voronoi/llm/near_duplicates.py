@@ -170,16 +170,19 @@ def _pairs_with_rare_shingles(apart: DataFrame, documents: DataFrame, shingle: i
         return pa.RecordBatch.from_arrays(
             [part.column("doc_id").take(pa.array(document[with_any])),
              pa.array(token[with_any].view(np.int64)), pa.array(size[with_any]),
-             pa.array(with_larger[with_any])], ["id", "token", "size", "early"])
+             pa.array((size - place)[with_any]), pa.array(with_larger[with_any])],
+            ["id", "token", "size", "rest", "early"])
 
     firsts = stored(_picked(documents, classes, first_ones,
-                            "id long, token long, size long, early boolean")
+                            "id long, token long, size long, rest long, early boolean")
                     .join(classes, "id"), "rare-shingles")
     small = firsts.where("early").select("token", F.col("id").alias("x"), F.col("size").alias("sx"),
-                                         F.col("component").alias("cx"))
+                                         F.col("rest").alias("rx"), F.col("component").alias("cx"))
     large = firsts.select("token", F.col("id").alias("y"), F.col("size").alias("sy"),
-                          F.col("component").alias("cy"))
-    return small.join(large, (small.token == large.token) & (F.col("cx") != F.col("cy"))
+                          F.col("rest").alias("ry"), F.col("component").alias("cy"))
+    # From the first shingle they share on, the texts have no more in common than what is left.
+    enough = F.least("rx", "ry") >= (F.col("sx") + F.col("sy")) * (least / (1 + least)) - 1e-6
+    return small.join(large, (small.token == large.token) & (F.col("cx") != F.col("cy")) & enough
                       & (F.struct("sx", "x") < F.struct("sy", "y"))
                       & (F.col("sx") >= F.col("sy") * least - 1e-9)) \
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
