@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,10 @@ from voronoi.llm.storage import stored
 from voronoi.llm.words import Words, mix, run_hashes, runs_inside, slices, split_words
 
 
+_HASHES = pa.list_(pa.int64())
+_KEPT = "doc_id long, n_words long, n_removed long, kept_text string"
+
+
 def _blocks(documents: DataFrame, block: int) -> DataFrame:
     """Hashes of the non-overlapping blocks of every text: ``hash``."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,16 +120,36 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50,
     windows = stored(_windows(named, window, block, anchors), "repeat-windows")
     owners = windows.groupBy("hash").agg(F.min("doc_id").alias("first"),
                                          F.max("doc_id").alias("last")).where("first < last")
-    repeats = windows.join(owners, "hash").where("doc_id > first") \
-        .groupBy("doc_id").agg(F.collect_list("hash").alias("repeats"))
+    repeats = stored(windows.join(owners, "hash").where("doc_id > first")
+                     .groupBy("doc_id").agg(F.collect_list("hash").alias("repeats")), "repeats")
+    marks = stored(repeats.select(F.xxhash64("doc_id").alias("mark")), "documents-with-repeats")
+    known = documents.sparkSession.sparkContext.broadcast(hash_filter(marks, "mark", filter_bits))
+    marked = texts.withColumn("mark", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")))
+
+    def parts(batches: Iterator[pa.RecordBatch], hit: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            mark = pc.fill_null(batch.column("mark"), 0).to_numpy().view(np.uint64)
+            found = known.value.passes(mark) & batch.column("mark").is_valid().to_numpy(
+                zero_copy_only=False)
+            yield from slices(batch.filter(pa.array(found == hit)), "text")
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts(batches, False):
+            yield _kept(part.append_column("repeats", pa.nulls(part.num_rows, _HASHES)), window)
+
+    def to_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts(batches, True):
+            yield part.select(["doc_id", "text"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 yield _kept(part, window)
 
-    return texts.join(repeats, "doc_id", "left").mapInArrow(
-        cut, "doc_id long, n_words long, n_removed long, kept_text string")
+    # Only texts with repeats are shuffled to meet them.
+    shorter = marked.mapInArrow(to_cut, "doc_id long, text string") \
+        .join(repeats, "doc_id", "left").mapInArrow(cut, _KEPT)
+    return marked.mapInArrow(whole, _KEPT).unionByName(shorter)
 
 
 def _kept(part: pa.RecordBatch, window: int) -> pa.RecordBatch:
