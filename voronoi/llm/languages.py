@@ -46,7 +46,7 @@ class ContextTrees:
         """(bits of each text under each language, bytes of each text)."""
         padded, spots, document = _padded(column, self.order)
         code = self.symbol[padded].astype(np.int32)
-        width, kinds = self.child.shape[1], len(self.languages)
+        width, kinds = self.cost.shape[1:]
         child, cost = self.child.ravel(), self.cost.reshape(-1, kinds)
         total = np.zeros((len(column), kinds))
         for at in range(0, len(spots), _STEP):
