@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from voronoi.operators.chunks import dense_positions
 from voronoi.operators import chunks as CH
 
 
@@ -84,3 +85,13 @@ def test_positions_for_many_groups_and_one_hot_group(spark):
             want[(item, i)] = (pos, len(vs))
     got = {(r["item"], r["id"]): (r["pos"], r["group_rows"]) for r in out}
     assert got == want
+
+
+def test_position_plan_does_not_grow_with_ranges(spark):
+    df = spark.range(5000).selectExpr("id", "id % 3 AS g")
+    plans = []
+    for ranges in (8, 2000):
+        got = dense_positions(df, ["g"], "id", ranges=ranges)
+        plans.append(len(got._jdf.queryExecution().optimizedPlan().toString()))
+        assert got.where("pos <> id div 3").count() == 0
+    assert plans[1] < 1.2 * plans[0]

@@ -79,6 +79,8 @@ def test_coarse_labels_close_to_exact(spark, mid_dir):
     exact = labelling.assign_nearest_large_codebook(spark, mid_dir).toPandas()
     exact = exact.drop_duplicates("point_id").set_index("point_id")
     got = got.drop_duplicates("point_id").set_index("point_id")
+    assert got.collection_id.nunique() > 1  # small codebooks are labelled too
+    got = got[got.collection_id == "catalog-main"]
     assert set(got.index) == set(exact.index)
     both = got.join(exact, rsuffix="_exact")
     labelled = both[both.cluster_id_exact >= 0]

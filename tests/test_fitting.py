@@ -142,6 +142,24 @@ def test_elbow_sweep(spark, small_dir, fixture_data):
         assert np.isclose(got[k], dist.sum(), rtol=1e-9), k
 
 
+def test_elbow_sweep_keeps_large_coordinates_and_every_k(spark, tmp_path):
+    """Made-up points: fewer than the largest k, one far beyond the range of squared floats."""
+    from voronoi.sources.tables import SCHEMAS
+    vectors = [[float(i)] * 8 for i in range(5)] + [[2e19] + [0.0] * 7]
+    rows = [(i, "catalog-main", f"itm-{i}", v, None, None, None) for i, v in enumerate(vectors)]
+    spark.createDataFrame(rows, SCHEMAS["point_vectors"]).write.parquet(
+        f"{tmp_path}/point_vectors.parquet")
+    got = {r["k"]: r["inertia"] for r in training.kmeans_elbow_sweep(spark, str(tmp_path)).collect()}
+    assert sorted(got) == list(range(2, 13))
+    x = np.array(vectors, dtype=np.float32).astype(np.float64)
+    c = x[:2].copy()
+    for _ in range(20):
+        near = ((x[:, None] - c) ** 2).sum(2).argmin(1)
+        c = np.array([x[near == i].mean(0) if (near == i).any() else c[i] for i in range(2)])
+    assert np.isclose(got[2], ((x[:, None] - c) ** 2).sum(2).min(1).sum(), rtol=1e-9)
+    assert all(got[k] == 0 for k in range(6, 13))
+
+
 def test_plus_plus_init_is_seeded_and_picks_points(spark, small_dir, fixture_data):
     books, pts = fixture_data
     first = training.kmeans_plus_plus_init(spark, small_dir).collect()

@@ -82,9 +82,3 @@ def vector_columns(v: Column | str, dim: int, prefix: str = "f") -> list[Column]
     """One FLOAT column per dimension; null past the end of a short vector."""
     v = _col(v)
     return [F.get(v, d).cast("float").alias(f"{prefix}{d}") for d in range(dim)]
-
-
-def mean_vector(v: Column | str, dim: int) -> list[Column]:
-    """Aggregates giving the element-wise mean, in double, of ``dim``-long vectors."""
-    v = _col(v)
-    return [F.avg(F.get(v, d).cast("double")).alias(f"_m{d}") for d in range(dim)]

@@ -28,7 +28,7 @@ Strategies, all with the same result:
     use it when they are too large to broadcast.
 
 ``auto`` measures the codebooks first (a small aggregate over the centroid
-table) and picks ``unrolled`` or ``arrow`` while they fit the broadcast
+table) and picks ``arrow`` while they fit the broadcast
 budget, ``join`` beyond it.
 """
 
@@ -45,10 +45,6 @@ from voronoi.functions.vectors import FLT_MAX, PRECISIONS, squared_distance
 
 # Centroid values above this count are not copied into plans or broadcasts.
 MAX_BROADCAST_VALUES = 8_000_000
-# Up to this many centroid values (over all codebooks) the unrolled arithmetic
-# is as fast as the Arrow kernel and needs no Python; above it Arrow wins, by
-# 3x at 1,000 values and 10x at 2,000 (8 cores, float64).
-MAX_UNROLLED_VALUES = 128
 # Salt buckets used by the join strategy when the centroids are not broadcast.
 JOIN_SALTS = 64
 
@@ -130,19 +126,6 @@ def _least_sql(ids, cents, precision: str, coords: list[str]) -> str:
     return f"least({', '.join(structs)})"
 
 
-# HotSpot does not JIT-compile methods above 8,000 bytes of bytecode, and the
-# unrolled arithmetic easily produces such a method; Spark's documented remedy
-# is to let whole-stage codegen fall back, for that plan only, at this size.
-HUGE_METHOD_LIMIT = "8000"
-_CODEGEN_LIMIT = "spark.sql.codegen.hugeMethodLimit"
-
-
-def tune_codegen(spark) -> None:
-    """Lower the codegen method limit to HotSpot's, unless the user has set it."""
-    if spark.conf.get(_CODEGEN_LIMIT, "65535") == "65535":
-        spark.conf.set(_CODEGEN_LIMIT, HUGE_METHOD_LIMIT)
-
-
 def _assign_unrolled(points: DataFrame, books: dict, key: str, features: str,
                      precision: str) -> DataFrame:
     """Three projections of plain arithmetic, all inside whole-stage codegen.
@@ -155,7 +138,6 @@ def _assign_unrolled(points: DataFrame, books: dict, key: str, features: str,
     row is the total centroid values of all codebooks, which ``auto`` keeps
     small.
     """
-    tune_codegen(points.sparkSession)
     t = "DOUBLE" if precision == "float64" else "FLOAT"
     keys = sorted(books)
     dim = max((books[k][2].shape[1] for k in keys), default=0)
@@ -278,7 +260,7 @@ def assign_nearest(points: DataFrame, centroids: DataFrame, *, key: str = "colle
         _, values = codebook_size(centroids)
         if values > MAX_BROADCAST_VALUES and id_cols:
             return _assign_join(points, centroids, key, features, precision, id_cols)
-        strategy = "unrolled" if values <= MAX_UNROLLED_VALUES else "arrow"
+        strategy = "arrow"
     books = collect_codebooks(centroids, key, values=values)
     if strategy == "unrolled":
         return _assign_unrolled(points, books, key, features, precision)

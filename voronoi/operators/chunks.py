@@ -17,20 +17,25 @@ position order; the block's point ids ride on its dimension-0 row.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK = 4096
+# Rows that one task orders; the number of ranges follows the table, not the cluster.
+ROWS_PER_RANGE = 250_000
 
 
-def _bucket_sql(col: str, cuts: list[int]) -> str:
-    """Binary-search CASE giving the number of cut points <= ``col``."""
-    def node(lo: int, hi: int) -> str:
-        if lo == hi:
-            return str(lo)
-        mid = (lo + hi) // 2
-        return f"CASE WHEN {col} < {cuts[mid]}L THEN {node(lo, mid)} ELSE {node(mid + 1, hi)} END"
-    return node(0, len(cuts)) if cuts else "0"
+def _range_of(cuts: list[int]):
+    """UDF giving the number of cut points <= a value; its plan is as small for any number."""
+    points = np.array(cuts, dtype=np.int64)
+
+    @F.pandas_udf("int")
+    def number(values: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(points, values, side="right").astype(np.int32))
+
+    return number
 
 
 def dense_positions(df: DataFrame, group_cols: list[str], order_col: str, *,
@@ -46,12 +51,11 @@ def dense_positions(df: DataFrame, group_cols: list[str], order_col: str, *,
     are as many as the ranges the groups touch, so pass
     ``broadcast_offsets=False`` to join them back by key instead.
     """
-    spark = df.sparkSession
     if ranges is None:
-        ranges = max(8, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+        ranges = max(8, -(-df.count() // ROWS_PER_RANGE))
     probs = [i / ranges for i in range(1, ranges)]
     cuts = sorted({int(c) for c in df.approxQuantile(order_col, probs, 1.0 / (4 * ranges))})
-    keyed = df.withColumn("_range", F.expr(_bucket_sql(order_col, cuts)))
+    keyed = df.withColumn("_range", _range_of(cuts)(F.col(order_col).cast("bigint")))
     counts = keyed.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(
         Window.unboundedPreceding, -1)

@@ -35,20 +35,6 @@ def max_dim(books: Books) -> int:
     return max((c.shape[1] for _, _, c in books.values()), default=0)
 
 
-def cluster_means(labelled: DataFrame, key: str, max_dim: int,
-                  features: str = "features") -> dict:
-    """``{(key, cluster_id): (members, mean)}`` over rows with ``cluster_id >= 0``."""
-    rows = (labelled.where(F.col("cluster_id") >= 0)
-            .groupBy(key, "cluster_id")
-            .agg(F.count(F.lit(1)).alias("_n"), *mean_columns(features, max_dim))
-            .collect())
-    out = {}
-    for r in rows:
-        out[(r[key], r["cluster_id"])] = (r["_n"], np.array(
-            [r[f"_m{d}"] for d in range(max_dim) if r[f"_m{d}"] is not None], dtype=np.float64))
-    return out
-
-
 def cluster_means_pass(points: DataFrame, books: Books, *, key: str = "collection_id",
                        features: str = "features", bound: float = FLT_MAX) -> dict:
     """``{(key, cluster_id): (members, mean)}`` in one pass over ``points``.
@@ -107,7 +93,7 @@ def update_books(books: Books, means: dict) -> tuple[Books, dict, dict]:
 
 
 def lloyd(points: DataFrame, books: Books, rounds: int, *, key: str = "collection_id",
-          features: str = "features", tol: float | None = None):
+          features: str = "features", tol: float | None = None, bound: float = FLT_MAX):
     """Run up to ``rounds`` Lloyd iterations for every key in ``books``.
 
     With ``tol``, a key stops after the first round in which every centroid
@@ -124,7 +110,7 @@ def lloyd(points: DataFrame, books: Books, rounds: int, *, key: str = "collectio
         if not live:
             break
         subset = points.where(F.col(key).isin(list(live)))
-        means = cluster_means_pass(subset, live, key=key, features=features)
+        means = cluster_means_pass(subset, live, key=key, features=features, bound=bound)
         last_used.update(live)
         live, round_members, shifts = update_books(live, means)
         members.update(round_members)
@@ -193,5 +179,5 @@ def inertia_by_key(points: DataFrame, books: Books, *, key: str, features: str =
     return {r[key]: r["_i"] for r in rows}
 
 
-__all__ = ["FLT_MAX", "max_dim", "cluster_means", "cluster_means_pass", "update_books", "lloyd", "kmeans_plus_plus",
+__all__ = ["FLT_MAX", "max_dim", "cluster_means_pass", "update_books", "lloyd", "kmeans_plus_plus",
            "inertia_by_key", "books_to_rows", "mean_columns", "mean_vector", "uniform01"]

@@ -21,7 +21,7 @@ from voronoi.operators.codebooks import (
     version_one_codebooks,
 )
 from voronoi.operators.topk import top_n_per_group
-from voronoi.plans.labelling import distinct_labels, labelled_points
+from voronoi.plans.labelling import distinct_labels, label_points, labelled_points
 from voronoi.sources.tables import Tables
 
 def cluster_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -145,7 +145,11 @@ def sampled_inertia_estimate(spark: SparkSession, base_dir: str, fraction: float
     """
     scale = 1 << 30
     u = F.pmod(F.xxhash64(F.col("point_id"), F.lit(seed)), F.lit(scale)) / F.lit(scale)
-    sample = distinct_labels(spark, base_dir).where((F.col("cluster_id") >= 0) & (u < fraction))
+    t = Tables(spark, base_dir)
+    # Draw first: only the sample is labelled.
+    drawn = (t.point_vectors.select("point_id", "collection_id", "features")
+             .where(u < fraction).dropDuplicates(["point_id"]))
+    sample = label_points(drawn, t.codebooks, t.collections).where(F.col("cluster_id") >= 0)
     return (sample.groupBy("collection_id")
             .agg(F.count(F.lit(1)).alias("sampled"),
                  (F.sum("sq_dist") / F.lit(fraction)).alias("inertia_estimate")))

@@ -22,7 +22,7 @@ from voronoi.operators.assign import assign_with_books, collect_codebooks
 from voronoi.operators.codebooks import codebook_centroids, validate_codebooks
 from voronoi.sources.tables import Tables
 
-# Codebooks at least this large are labelled through coarse groups.
+# Smaller codebooks are one group, so their labels are exact.
 LARGE_K = 256
 
 
@@ -41,7 +41,7 @@ def coarse_books(books: dict, groups: int | None = None, rounds: int = 10, spill
     rows = []
     starts = {}
     for key, (book_id, ids, cents) in books.items():
-        g = groups or max(1, int(math.isqrt(len(ids))))
+        g = groups or (math.isqrt(len(ids)) if len(ids) >= LARGE_K else 1)
         order = np.argsort(ids)
         starts[key] = (book_id, np.arange(g, dtype=np.int32),
                        cents[order[np.linspace(0, len(ids) - 1, g).astype(int)]])
@@ -109,14 +109,10 @@ def assign_coarse(points: DataFrame, books: dict, *, key: str = "collection_id",
             .drop("_groups", "_best", *[f"_p{r}" for r in range(probes)]))
 
 
-def approx_nearest_centroid_coarse(spark: SparkSession, base_dir: str,
-                                   min_k: int = LARGE_K) -> DataFrame:
-    """Points of collections with a usable codebook of ``min_k`` or more centroids,
-    labelled against it through coarse groups."""
+def approx_nearest_centroid_coarse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points labelled through coarse groups against their collection's largest usable codebook."""
     t = Tables(spark, base_dir)
-    big = validate_codebooks(t.codebooks, t.collections).where(
-        F.col("usable") & (F.col("k") >= min_k))
-    # The largest usable codebook of each collection.
+    big = validate_codebooks(t.codebooks, t.collections).where("usable")
     from pyspark.sql import Window
     w = Window.partitionBy("collection_id").orderBy(F.desc("k"), F.desc("codebook_id"))
     chosen = big.withColumn("_r", F.row_number().over(w)).where("_r = 1")

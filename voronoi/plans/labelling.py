@@ -194,12 +194,12 @@ def label_new_points(spark: SparkSession, store_dir: str, state_dir: str,
     last_run, mark = _marks(spark, state_dir)
     run = last_run + 1
     points = Tables(spark, store_dir).point_vectors
-    # Marks and cutoffs are compared as UTC epoch microseconds, so neither the
-    # session time zone nor a change of it between runs moves them.
+    # Marks and cutoffs are UTC epoch microseconds, so neither the session time zone nor
+    # a change of it between runs moves them. As timestamp literals they reach the scan.
     if mark is not None:
-        points = points.where(F.unix_micros("ingested_at") > F.lit(mark))
+        points = points.where(F.col("ingested_at") > F.timestamp_micros(F.lit(mark)))
     if upto is not None:
-        points = points.where(F.unix_micros("ingested_at") < F.lit(utc_micros(upto)))
+        points = points.where(F.col("ingested_at") < F.timestamp_micros(F.lit(utc_micros(upto))))
     labels = labelled_points_of(spark, store_dir, points).select(
         "point_id", "collection_id", "codebook_id", "cluster_id", "sq_dist", "ingested_at")
     labels.write.mode("overwrite").parquet(f"{state_dir}/labels/run={run}")

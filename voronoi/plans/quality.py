@@ -89,9 +89,9 @@ def late_arrivals(spark: SparkSession, base_dir: str, late_after_seconds: int =
     micros = F.unix_micros("ingested_at") - F.unix_micros("event_time")
     lateness = (micros / F.lit(1_000_000)).cast("bigint")  # truncates toward zero
     return (t.point_vectors.select("point_id", "collection_id", lateness.alias("lateness_seconds"))
-            .dropDuplicates(["point_id"])
             .where((F.col("lateness_seconds") > late_after_seconds)
                    | (F.col("lateness_seconds") < 0))
+            .dropDuplicates(["point_id"])  # repeated deliveries are identical copies
             .withColumn("kind", F.when(F.col("lateness_seconds") > 0, "late").otherwise("early")))
 
 

@@ -109,8 +109,9 @@ def kmeans_elbow_sweep(spark: SparkSession, base_dir: str, k_min: int = 2, k_max
                        dim: int = 8) -> DataFrame:
     """Inertia of k-means on one collection for every k in ``k_min..k_max``.
 
-    Each k starts from the vectors of the k lowest point ids. All k run in the
-    same passes over the points, keyed by k.
+    Each k starts from the vectors of the k lowest point ids; with fewer points than
+    k, every point is a cluster. Points count however large their coordinates are. All k
+    run in the same passes over the points, keyed by k.
     """
     t = Tables(spark, base_dir)
     pts = (t.point_vectors.where(F.col("collection_id") == collection_id)
@@ -119,11 +120,14 @@ def kmeans_elbow_sweep(spark: SparkSession, base_dir: str, k_min: int = 2, k_max
     pts = _checkpointed(pts)
     seeds = [np.array(r["features"], dtype=np.float64)
              for r in pts.orderBy("point_id").limit(k_max).collect()]
-    ks = [k for k in range(k_min, k_max + 1) if k <= len(seeds)]
-    books = {k: (k, np.arange(k, dtype=np.int32), np.vstack(seeds[:k])) for k in ks}
+    ks = range(k_min, k_max + 1)
+    if not seeds:
+        return spark.createDataFrame([(k, 0.0) for k in ks], "k int, inertia double")
+    books = {k: (k, np.arange(min(k, len(seeds)), dtype=np.int32), np.vstack(seeds[:k]))
+             for k in ks}
     swept = pts.withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
-    final, _, _, _ = KM.lloyd(swept, books, rounds, key="k")
-    inertia = KM.inertia_by_key(swept, final, key="k")
+    final, _, _, _ = KM.lloyd(swept, books, rounds, key="k", bound=float("inf"))
+    inertia = KM.inertia_by_key(swept, final, key="k", bound=float("inf"))
     return spark.createDataFrame([(k, float(inertia.get(k) or 0.0)) for k in ks],
                                  "k int, inertia double")
 
