@@ -167,8 +167,8 @@ class WordTokenizer:
         self.plain_word = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
         self.words = PieceIds(lambda words: [pack(self.automaton.encode(
             "".join([self.letters[b] for b in word.encode()]))) for word in words])
-        self.pieces = PieceIds(lambda pieces: [
-            self.words.of(self.plain_word.findall(piece)).tobytes() for piece in pieces])
+        self.pieces = PieceIds(lambda pieces: self.words.joined(
+            [self.plain_word.findall(piece) for piece in pieces]))
 
     def _plain(self, text: str) -> np.ndarray:
         text = unicodedata.normalize("NFC", text)

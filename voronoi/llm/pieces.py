@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Callable, Iterable
+from itertools import chain, islice
 
 import numpy as np
 
@@ -26,8 +27,8 @@ class PieceIds:
         self.most = most
         self.known: dict[str, bytes] = {}
 
-    def of(self, pieces: list[str]) -> np.ndarray:
-        """Ids of all pieces, one after the other."""
+    def each(self, pieces: list[str]) -> list[bytes]:
+        """Packed ids of every piece."""
         packed = list(map(self.known.get, pieces))
         if None in packed:
             new = list(dict.fromkeys(p for p, ids in zip(pieces, packed, strict=True)
@@ -37,7 +38,16 @@ class PieceIds:
                       for p, ids in zip(pieces, packed, strict=True)]
             if len(self.known) + len(fresh) <= self.most:
                 self.known.update(fresh)
-        return np.frombuffer(b"".join(packed), np.int32)
+        return packed
+
+    def of(self, pieces: list[str]) -> np.ndarray:
+        """Ids of all pieces, one after the other."""
+        return np.frombuffer(b"".join(self.each(pieces)), np.int32)
+
+    def joined(self, groups: list[list[str]]) -> list[bytes]:
+        """Packed ids of every group of pieces."""
+        packed = iter(self.each(list(chain.from_iterable(groups))))
+        return [b"".join(islice(packed, len(group))) for group in groups]
 
 
 def pack(ids: Iterable[int]) -> bytes:

@@ -10,6 +10,7 @@ where each document lies.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
@@ -23,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voronoi.llm.bpe import byte_letters
 from voronoi.llm.pieces import OTHER_CHARACTERS, PieceIds, pack
 from voronoi.llm.storage import stored
 from voronoi.llm.words import slices
@@ -30,14 +32,17 @@ from voronoi.sources.storage import fresh_dir
 
 _ROWS = 64
 _SPACES_JOINED = re.compile(r"\s ")
+# Where byte-level tokenizers cut texts before merging, for texts without unusual characters.
+_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 
 
 class TextTokenizer:
-    """Whole texts to ids with a byte-level tokenizer file, one per Python worker.
+    """Whole texts to ids with a tokenizer file of the tokenizers library, one per Python worker.
 
-    The tokenizer never joins a letter or sign with a space behind it, so texts are
-    encoded from one space to the next and frequent pieces are encoded once. Texts
-    where such cuts are not safe go through the tokenizer as a whole.
+    Byte-level tokenizers never join a letter or sign with a space behind it, so texts
+    are encoded from one space to the next. Frequent pieces are encoded once, and the others
+    word by word with the library's merge model. Texts where such cuts are not safe, and all
+    texts with other kinds of tokenizer, go through the tokenizer as a whole.
     """
 
     def __init__(self, definition: str):
@@ -47,30 +52,28 @@ class TextTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        parts = json.loads(definition)
+        cut = parts.get("pre_tokenizer") or {}
+        self.by_word = (cut.get("type") == "ByteLevel" and cut.get("use_regex", True)
+                        and not cut.get("add_prefix_space") and not parts.get("normalizer")
+                        and parts["model"].get("type") == "BPE")
+        self.model = self.tokenizer.model
+        self.letters = dict(enumerate(byte_letters()))
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.leading = PieceIds(lambda pieces: [pack(self._encode(p)) for p in pieces], 20_000)
-        self.following = PieceIds(self._after_space)
-        self.line_end = self._encode("\n")
-
-    def _encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _after_space(self, pieces: list[str]) -> list[bytes]:
-        """Ids of pieces that follow a space; one call encodes them as lines of one text."""
-        lines = [p for p in pieces if "\n" not in p]
-        if len(self.line_end) != 1 or len(lines) < 2:
-            return [pack(self._encode(" " + p)) for p in pieces]
-        ids = np.array(self._encode("\n".join([" " + p for p in lines])), np.int32)
-        edges = np.flatnonzero(ids == self.line_end[0])
-        starts, stops = [0, *(edges + 1).tolist()], [*edges.tolist(), len(ids)]
-        packed = dict(zip(lines, (ids[a:b].tobytes() for a, b in zip(starts, stops, strict=True)),
-                          strict=True))
-        return [packed[p] if p in packed else pack(self._encode(" " + p)) for p in pieces]
+        self.words = PieceIds(lambda words: [self._merged(w) for w in words])
+        self.leading = PieceIds(lambda pieces: self.words.joined(
+            [_WORDS.findall(p) for p in pieces]), 20_000)
+        self.following = PieceIds(lambda pieces: self.words.joined(
+            [_WORDS.findall(" " + p) for p in pieces]))
+
+    def _merged(self, word: str) -> bytes:
+        spelled = word.encode().decode("latin-1").translate(self.letters)
+        return pack([t.id for t in self.model.tokenize(spelled)])
 
     def encode(self, text: str) -> np.ndarray:
-        if (OTHER_CHARACTERS.search(text) or _SPACES_JOINED.search(text)
+        if (not self.by_word or OTHER_CHARACTERS.search(text) or _SPACES_JOINED.search(text)
                 or any(a in text for a in self.added)):
-            return np.array(self._encode(text), np.int32)
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
         first, *rest = text.split(" ")
         return np.concatenate([self.leading.of([first]), self.following.of(rest)])
 
