@@ -31,6 +31,8 @@ from voronoi.llm.pieces import OTHER_CHARACTERS, PieceIds, pack
 from voronoi.llm.words import slices
 
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Distinct words, and pieces, whose ids a worker keeps; it holds them through later jobs too.
+_KEPT = 300_000
 
 
 class TokenAutomaton:
@@ -166,9 +168,9 @@ class WordTokenizer:
         # The same words for texts without unusual characters, by the faster module.
         self.plain_word = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
         self.words = PieceIds(lambda words: [pack(self.automaton.encode(
-            "".join([self.letters[b] for b in word.encode()]))) for word in words])
+            "".join([self.letters[b] for b in word.encode()]))) for word in words], _KEPT)
         self.pieces = PieceIds(lambda pieces: self.words.joined(
-            [self.plain_word.findall(piece) for piece in pieces]))
+            [self.plain_word.findall(piece) for piece in pieces]), _KEPT)
 
     def _plain(self, text: str) -> np.ndarray:
         text = unicodedata.normalize("NFC", text)

@@ -77,7 +77,7 @@ def context_counts(samples: DataFrame, order: int) -> DataFrame:
     """``lang, gram, n``: how often each run of up to ``order`` + 1 bytes occurs, packed big-endian."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
+            for part in slices(batch, "text", 1 << 20):
                 names = part.column("lang").dictionary_encode()
                 for k, name in enumerate(names.dictionary.to_pylist()):
                     texts = part.column("text").filter(pa.array(
@@ -195,7 +195,7 @@ def identify_languages(documents: DataFrame, trees: ContextTrees) -> DataFrame:
         trees = model.value
         names = np.array([*trees.languages, UNKNOWN], object)
         for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
+            for part in slices(batch, "text", 1 << 20):
                 letters = part.column("_letters").to_numpy(zero_copy_only=False)
                 bits, size = trees.code_lengths(part.column("text"))
                 rate = bits / np.maximum(size, 1)[:, None]

@@ -34,7 +34,7 @@ def text_sketches(documents: DataFrame, shingle: int, bands: int, rows: int) ->
     """``doc_id, content, bands`` of every text with words; equal word sequences share ``content``."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
+            for part in slices(batch, "text", 1 << 20):
                 words = split_words(part.column("text"))
                 found = signatures(*shingle_counts(words, shingle), part.num_rows, bands * rows)
                 full = np.flatnonzero(np.diff(words.first))
@@ -119,7 +119,7 @@ def _picked(documents: DataFrame, ids: DataFrame, prepare, schema: str) -> DataF
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks = batch.column("mark").to_numpy(zero_copy_only=False).view(np.uint64)
-            for part in slices(batch.filter(pa.array(known.value.passes(marks))), "text", 4 << 20):
+            for part in slices(batch.filter(pa.array(known.value.passes(marks))), "text", 1 << 20):
                 yield prepare(part)
 
     return documents.select("doc_id", "text", F.xxhash64("doc_id").alias("mark")) \
