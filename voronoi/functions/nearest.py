@@ -57,20 +57,12 @@ def nearest_block(x: np.ndarray, c: np.ndarray, precision: str = "float64",
     return index, dist, found
 
 
-def label_arrow_batch(keys: pa.Array, feats: pa.Array, books: dict, precision: str,
-                      bound: float = FLT_MAX) -> pa.Array:
-    """Label one Arrow batch of ``(key, features)`` against per-key codebooks.
+def _vectors_by_key(keys: pa.Array, feats: pa.Array, books: dict):
+    """``(key, members, rows, x)`` for every key of the batch that has a codebook.
 
-    ``books`` maps a key to ``(codebook_id, cluster_ids, centroids)`` with the
-    cluster ids ascending. Returns ``struct<codebook_id, cluster_id, sq_dist>``.
+    ``members`` are all rows of the key, ``rows`` those whose vector has the
+    codebook's length, and ``x`` holds their vectors, with NaN for null elements.
     """
-    n = len(keys)
-    codebook = np.zeros(n, dtype=np.int64)
-    has_book = np.zeros(n, dtype=bool)
-    label = np.full(n, -1, dtype=np.int32)
-    dist = np.zeros(n, dtype=np.float64)
-    found = np.zeros(n, dtype=bool)
-
     if isinstance(feats, pa.ChunkedArray):
         feats = feats.combine_chunks()
     if isinstance(keys, pa.ChunkedArray):
@@ -79,23 +71,37 @@ def label_arrow_batch(keys: pa.Array, feats: pa.Array, books: dict, precision: s
     lengths = offsets[1:] - offsets[:-1]
     present = ~feats.is_null().to_numpy(zero_copy_only=False)
     values = feats.values.to_numpy(zero_copy_only=False).astype(np.float32, copy=False)
-
     encoded = keys.dictionary_encode()
     codes = encoded.indices.to_numpy(zero_copy_only=False)
     code_ok = ~encoded.indices.is_null().to_numpy(zero_copy_only=False)
     for j, key in enumerate(encoded.dictionary.to_pylist()):
-        book = books.get(key)
-        if book is None:
+        if key not in books:
             continue
-        book_id, ids, cents = book
-        in_key = code_ok & (codes == j)
-        codebook[in_key] = book_id
-        has_book[in_key] = True
-        dim = cents.shape[1]
-        rows = np.nonzero(in_key & present & (lengths == dim))[0]
-        if rows.size == 0:
-            continue
-        x = values[offsets[rows][:, None] + np.arange(dim)[None, :]]
+        dim = books[key][2].shape[1]
+        members = code_ok & (codes == j)
+        rows = np.nonzero(members & present & (lengths == dim))[0]
+        yield key, np.nonzero(members)[0], rows, \
+            values[offsets[rows][:, None] + np.arange(dim)[None, :]]
+
+
+def label_arrow_batch(keys: pa.Array, feats: pa.Array, books: dict, precision: str,
+                      bound: float = FLT_MAX) -> pa.Array:
+    """Label one Arrow batch of ``(key, features)`` against per-key codebooks.
+
+    ``books`` maps a key to ``(codebook_id, cluster_ids, centroids)`` with the
+    cluster ids ascending. Returns ``struct<codebook_id, cluster_id, sq_dist>``.
+    """
+    n = len(keys)
+    codebook = np.zeros(n, dtype=np.int64)
+    has_book = np.zeros(n, dtype=bool)
+    label = np.full(n, -1, dtype=np.int32)
+    dist = np.zeros(n, dtype=np.float64)
+    found = np.zeros(n, dtype=bool)
+
+    for key, members, rows, x in _vectors_by_key(keys, feats, books):
+        book_id, ids, cents = books[key]
+        codebook[members] = book_id
+        has_book[members] = True
         idx, d, ok = nearest_block(x, cents, precision, bound)
         label[rows] = np.where(ok, ids[np.maximum(idx, 0)], -1)
         dist[rows] = d
@@ -156,36 +162,16 @@ def profile_arrow_batch(keys: pa.Array, feats: pa.Array, books: dict, top: int,
     unusable vectors get an empty list and ``tied`` 0.
     """
     n = len(keys)
-    if isinstance(feats, pa.ChunkedArray):
-        feats = feats.combine_chunks()
-    if isinstance(keys, pa.ChunkedArray):
-        keys = keys.combine_chunks()
     codebook = np.zeros(n, dtype=np.int64)
     has_book = np.zeros(n, dtype=bool)
     tied = np.zeros(n, dtype=np.int32)
     counts = np.zeros(n, dtype=np.int64)
     near_d = np.zeros((n, top), dtype=np.float64)
     near_k = np.zeros((n, top), dtype=np.int32)
-    offsets = feats.offsets.to_numpy()
-    lengths = offsets[1:] - offsets[:-1]
-    present = ~feats.is_null().to_numpy(zero_copy_only=False)
-    values = feats.values.to_numpy(zero_copy_only=False).astype(np.float32, copy=False)
-    encoded = keys.dictionary_encode()
-    codes = encoded.indices.to_numpy(zero_copy_only=False)
-    code_ok = ~encoded.indices.is_null().to_numpy(zero_copy_only=False)
-    for j, key in enumerate(encoded.dictionary.to_pylist()):
-        book = books.get(key)
-        if book is None:
-            continue
-        book_id, ids, cents = book
-        in_key = code_ok & (codes == j)
-        codebook[in_key] = book_id
-        has_book[in_key] = True
-        dim = cents.shape[1]
-        rows = np.nonzero(in_key & present & (lengths == dim))[0]
-        if rows.size == 0:
-            continue
-        x = values[offsets[rows][:, None] + np.arange(dim)[None, :]]
+    for key, members, rows, x in _vectors_by_key(keys, feats, books):
+        book_id, ids, cents = books[key]
+        codebook[members] = book_id
+        has_book[members] = True
         order, dist, eligible, t = nearest_few_block(x, cents, top, precision, bound)
         tied[rows] = t
         width = order.shape[1]
@@ -217,30 +203,6 @@ def arrow_profile_udf(shared_books, top: int, precision: str, return_type: str,
     return profile.asNondeterministic()
 
 
-def _vectors_by_key(keys: pa.Array, feats: pa.Array, books: dict):
-    """``(key, x)`` for every key of the batch that has a codebook: ``x`` holds the
-    vectors of that key's rows whose length is the codebook's dimension."""
-    if isinstance(feats, pa.ChunkedArray):
-        feats = feats.combine_chunks()
-    if isinstance(keys, pa.ChunkedArray):
-        keys = keys.combine_chunks()
-    offsets = feats.offsets.to_numpy()
-    lengths = offsets[1:] - offsets[:-1]
-    present = ~feats.is_null().to_numpy(zero_copy_only=False)
-    values = feats.values.to_numpy(zero_copy_only=False).astype(np.float32, copy=False)
-    encoded = keys.dictionary_encode()
-    codes = encoded.indices.to_numpy(zero_copy_only=False)
-    code_ok = ~encoded.indices.is_null().to_numpy(zero_copy_only=False)
-    for j, key in enumerate(encoded.dictionary.to_pylist()):
-        book = books.get(key)
-        if book is None:
-            continue
-        dim = book[2].shape[1]
-        rows = np.nonzero(code_ok & (codes == j) & present & (lengths == dim))[0]
-        if rows.size:
-            yield key, values[offsets[rows][:, None] + np.arange(dim)[None, :]]
-
-
 def cluster_sums_batches(batches, books: dict, key: str, features: str, precision: str,
                          bound: float = FLT_MAX):
     """Per-partition member counts and coordinate sums of every cluster.
@@ -252,7 +214,7 @@ def cluster_sums_batches(batches, books: dict, key: str, features: str, precisio
     """
     acc: dict = {}
     for batch in batches:
-        for k, x in _vectors_by_key(batch.column(key), batch.column(features), books):
+        for k, _, _, x in _vectors_by_key(batch.column(key), batch.column(features), books):
             _, ids, cents = books[k]
             idx, _, found = nearest_block(x, cents, precision, bound)
             if not found.any():
@@ -285,27 +247,8 @@ def precision_pair_batch(keys: pa.Array, feats: pa.Array, books: dict) -> pa.Arr
     n = len(keys)
     double = np.full(n, -1, dtype=np.int32)
     single = np.full(n, -1, dtype=np.int32)
-    if isinstance(feats, pa.ChunkedArray):
-        feats = feats.combine_chunks()
-    if isinstance(keys, pa.ChunkedArray):
-        keys = keys.combine_chunks()
-    offsets = feats.offsets.to_numpy()
-    lengths = offsets[1:] - offsets[:-1]
-    present = ~feats.is_null().to_numpy(zero_copy_only=False)
-    values = feats.values.to_numpy(zero_copy_only=False).astype(np.float32, copy=False)
-    encoded = keys.dictionary_encode()
-    codes = encoded.indices.to_numpy(zero_copy_only=False)
-    code_ok = ~encoded.indices.is_null().to_numpy(zero_copy_only=False)
-    for j, key in enumerate(encoded.dictionary.to_pylist()):
-        book = books.get(key)
-        if book is None:
-            continue
-        _, ids, cents = book
-        dim = cents.shape[1]
-        rows = np.nonzero(code_ok & (codes == j) & present & (lengths == dim))[0]
-        if rows.size == 0:
-            continue
-        x = values[offsets[rows][:, None] + np.arange(dim)[None, :]]
+    for key, _, rows, x in _vectors_by_key(keys, feats, books):
+        _, ids, cents = books[key]
         for out, precision in ((double, "float64"), (single, "float32")):
             idx, _, ok = nearest_block(x, cents, precision)
             out[rows] = np.where(ok, ids[np.maximum(idx, 0)], -1)
@@ -325,6 +268,103 @@ def arrow_precision_pair_udf(shared_books):
     return pair.asNondeterministic()
 
 
+def distance_list_batches(batches, books: dict, key: str, features: str, keep: list[str],
+                          precision: str = "float64"):
+    """Every row's distances to all centroids of its key's codebook.
+
+    Yields the ``keep`` columns with ``codebook_id`` and ``distances``, a list of
+    ``(sq_dist, cluster_id)`` by cluster id. A vector that is null, holds a null
+    element or has another length than the centroids has null distances; a key
+    without a codebook has a null list. Large codebooks give smaller batches.
+    """
+    kind = np.float64 if precision == "float64" else np.float32
+    element = pa.struct([("sq_dist", pa.float64()), ("cluster_id", pa.int32())])
+
+    def result(batch, rows, codebook, lists):
+        part = batch.select(keep).take(pa.array(rows))
+        return pa.RecordBatch.from_arrays([*part.columns, codebook, lists],
+                                          [*keep, "codebook_id", "distances"])
+
+    for batch in batches:
+        feats = batch.column(features)
+        holes = np.nonzero(feats.values.is_null().to_numpy(zero_copy_only=False))[0]
+        whole = np.ones(batch.num_rows, dtype=bool)
+        whole[np.searchsorted(feats.offsets.to_numpy(), holes, side="right") - 1] = False
+        left = np.ones(batch.num_rows, dtype=bool)
+        for k, members, rows, x in _vectors_by_key(batch.column(key), feats, books):
+            book_id, ids, cents = books[k]
+            left[members] = False
+            place = np.full(batch.num_rows, -1)
+            place[rows] = np.arange(len(rows))
+            place[~whole] = -1
+            step = max(1, _BLOCK_CELLS // max(1, len(ids)))
+            for lo in range(0, len(members), step):
+                part = members[lo:lo + step]
+                known = place[part] >= 0
+                dist = np.zeros((len(part), len(ids)))
+                a, c = x[place[part][known]].astype(kind), cents.astype(kind)
+                total = np.zeros((len(a), len(ids)), dtype=kind)
+                with np.errstate(over="ignore", invalid="ignore"):
+                    for d in range(cents.shape[1]):
+                        diff = a[:, d:d + 1] - c[None, :, d]
+                        total += diff * diff
+                dist[known] = total
+                pairs = pa.StructArray.from_arrays(
+                    [pa.array(dist.ravel(), mask=np.repeat(~known, len(ids))),
+                     pa.array(np.tile(ids, len(part)), pa.int32())], fields=list(element))
+                edges = np.arange(len(part) + 1, dtype=np.int32) * len(ids)
+                yield result(batch, part, pa.array(np.full(len(part), book_id, dtype=np.int64)),
+                             pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pairs))
+        rest = np.nonzero(left)[0]
+        yield result(batch, rest, pa.nulls(len(rest), pa.int64()),
+                     pa.nulls(len(rest), pa.list_(element)))
+
+
+def label_column_blocks(keys: pa.Array, columns: pa.Array, books: dict) -> pa.Array:
+    """Labels of blocks in column layout, read dimension by dimension.
+
+    Each element of ``columns`` is a block: one value list per dimension, all of
+    one length. Returns a list of ``(cluster_id, sq_dist)`` per block, one for each position.
+    """
+    outer, inner = columns.offsets.to_numpy(), columns.values.offsets.to_numpy()
+    values = columns.values.values.to_numpy(zero_copy_only=False)
+    labels, dists, found, sizes = [], [], [], [0]
+    for i, key in enumerate(keys.to_pylist()):
+        dim = outer[i + 1] - outer[i]
+        block = values[inner[outer[i]]:inner[outer[i + 1]]].reshape(dim, -1)
+        size = block.shape[1]
+        sizes.append(size)
+        if key in books and books[key][2].shape[1] == dim:
+            _, ids, cents = books[key]
+            index, dist, ok = nearest_block(block.T, cents)
+            label = np.where(ok, ids[np.maximum(index, 0)], -1)
+        else:
+            label, dist, ok = np.full(size, -1), np.zeros(size), np.zeros(size, dtype=bool)
+        labels.append(label.astype(np.int32))
+        dists.append(dist)
+        found.append(ok)
+    if not labels:
+        return pa.array([], pa.list_(pa.struct([("cluster_id", pa.int32()),
+                                                ("sq_dist", pa.float64())])))
+    flat = pa.StructArray.from_arrays(
+        [pa.array(np.concatenate(labels)),
+         pa.array(np.concatenate(dists), mask=~np.concatenate(found))],
+        names=["cluster_id", "sq_dist"])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), flat)
+
+
+def arrow_block_label_udf(shared_books):
+    """Scalar Arrow UDF ``(key, columns) -> labels`` for blocks in column layout."""
+    from pyspark.sql.functions import arrow_udf
+
+    @arrow_udf("array<struct<cluster_id:int,sq_dist:double>>")
+    def label(keys: pa.Array, columns: pa.Array) -> pa.Array:
+        return label_column_blocks(keys, columns, shared_books.value)
+
+    # Evaluated once per block; see arrow_label_udf.
+    return label.asNondeterministic()
+
+
 def arrow_label_udf(shared_books, precision: str, return_type: str, bound: float = FLT_MAX):
     """Scalar Arrow UDF ``(key, features) -> label struct`` over broadcast codebooks."""
     from pyspark.sql.functions import arrow_udf

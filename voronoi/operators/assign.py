@@ -22,6 +22,9 @@ Strategies, all with the same result:
 ``array``
     Higher-order functions over the key's codebook: the plain statement of
     the rule, interpreted rather than compiled; for small inputs.
+``pairs``
+    Each point's full list of distances from one Arrow pass, then its smallest
+    eligible entry. For jobs that need the distances themselves too.
 ``join``
     Explicit pairs (``pairwise_distances``) and an arg-min aggregate
     (``nearest_from_distances``). Needs no copy of the codebooks on the driver;
@@ -39,8 +42,14 @@ import math
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from voronoi.functions.nearest import arrow_label_udf, arrow_profile_udf
+from pyspark.sql.types import StructType
+
+from voronoi.functions.nearest import (
+    arrow_block_label_udf,
+    arrow_label_udf,
+    arrow_profile_udf,
+    distance_list_batches,
+)
 from voronoi.functions.vectors import FLT_MAX, PRECISIONS, squared_distance
 
 # Centroid values above this count are not copied into plans or broadcasts.
@@ -48,6 +57,7 @@ MAX_BROADCAST_VALUES = 8_000_000
 # Salt buckets used by the join strategy when the centroids are not broadcast.
 JOIN_SALTS = 64
 
+DISTANCES_TYPE = "array<struct<sq_dist:double,cluster_id:int>>"
 LABEL_TYPE = "struct<codebook_id:bigint,cluster_id:int,sq_dist:double>"
 
 
@@ -176,30 +186,74 @@ def _assign_arrow(points: DataFrame, books: dict, key: str, features: str,
             .drop("_lab"))
 
 
+def distance_lists(points: DataFrame, centroids: DataFrame, *, key: str = "collection_id",
+                   features: str = "features", precision: str = "float64",
+                   keep: list[str] | None = None) -> DataFrame:
+    """The ``keep`` columns (default: all) with ``codebook_id`` and ``distances``.
+
+    ``distances`` lists ``(sq_dist, cluster_id)`` for every centroid of the row's
+    codebook. One Arrow pass over the points; the codebooks are size checked and broadcast.
+    """
+    _check_precision(precision)
+    keep = keep or points.columns
+    shared = points.sparkSession.sparkContext.broadcast(collect_codebooks(centroids, key))
+    added = StructType.fromDDL(f"codebook_id bigint, distances {DISTANCES_TYPE}")
+    schema = StructType([points.schema[c] for c in keep] + added.fields)
+
+    def lists(batches):
+        return distance_list_batches(batches, shared.value, key, features, keep, precision)
+
+    return points.mapInArrow(lists, schema)
+
+
+def _assign_pairs(points: DataFrame, centroids: DataFrame, key: str, features: str,
+                  precision: str) -> DataFrame:
+    eligible = F.filter("distances", lambda p: p["sq_dist"] < F.lit(FLT_MAX))
+    return (distance_lists(points, centroids, key=key, features=features, precision=precision)
+            .withColumn("_best", F.array_min(eligible))
+            .select(*points.columns, "codebook_id",
+                    F.coalesce("_best.cluster_id", F.lit(-1)).alias("cluster_id"),
+                    F.col("_best.sq_dist").alias("sq_dist")))
+
+
+def assign_blocks(blocks: DataFrame, centroids: DataFrame, *,
+                  key: str = "collection_id") -> DataFrame:
+    """Add ``labels``, a list of ``(cluster_id, sq_dist)`` by position, to column blocks.
+
+    ``blocks`` has ``key`` and ``columns``: one value list per dimension.
+    """
+    shared = blocks.sparkSession.sparkContext.broadcast(collect_codebooks(centroids, key))
+    return blocks.withColumn("labels", arrow_block_label_udf(shared)(F.col(key), F.col("columns")))
+
+
 def pairwise_distances(points: DataFrame, centroids: DataFrame, *, key: str = "collection_id",
                        features: str = "features", precision: str = "float64",
                        broadcast_centroids: bool | None = None) -> DataFrame:
     """Every point paired with every centroid of its key's codebook.
 
-    Adds ``codebook_id, cluster_id, sq_dist`` (one row per pair). ``sq_dist``
+    Returns the points' columns without ``features``, with ``codebook_id,
+    cluster_id, sq_dist`` (one row per pair). ``sq_dist``
     is null when the vector is null, holds a null element or differs in length
     from the centroid; NaN and infinities propagate. Keys without centroids
     give no rows. The centroids are broadcast while they fit the budget;
     beyond it the join salts the key so one hot key spreads over many tasks.
     """
     _check_precision(precision)
-    cents = centroids.select(F.col(key), "codebook_id", "cluster_id",
-                             F.col("centroid").alias("_centroid"))
+    others = [c for c in points.columns if c != features]
     if broadcast_centroids is None:
         broadcast_centroids = codebook_size(centroids)[1] <= MAX_BROADCAST_VALUES
     if broadcast_centroids:
-        pairs = points.join(F.broadcast(cents), key)
-    else:
-        salts = F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))).alias("_salt")
-        salted = points.withColumn("_salt", F.pmod(F.xxhash64(*points.columns), F.lit(JOIN_SALTS)))
-        pairs = salted.join(cents.select("*", salts), [key, "_salt"]).drop("_salt")
-    return (pairs.withColumn("sq_dist", squared_distance(features, "_centroid", precision))
-            .drop("_centroid"))
+        lists = distance_lists(points, centroids, key=key, features=features,
+                               precision=precision, keep=others)
+        return lists.select(*others, "codebook_id", F.inline("distances")).select(
+            *others, "codebook_id", "cluster_id", "sq_dist")
+    cents = centroids.select(F.col(key), "codebook_id", "cluster_id",
+                             F.col("centroid").alias("_centroid"))
+    salts = F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))).alias("_salt")
+    salted = points.withColumn("_salt", F.pmod(F.xxhash64(*points.columns), F.lit(JOIN_SALTS)))
+    return (salted.join(cents.select("*", salts), [key, "_salt"])
+            .withColumn("sq_dist", squared_distance(features, "_centroid", precision))
+            .select(*others, "codebook_id", "cluster_id", "sq_dist"))
 
 
 def nearest_from_distances(pairs: DataFrame, points: DataFrame, id_cols: list[str]) -> DataFrame:
@@ -249,18 +303,19 @@ def assign_nearest(points: DataFrame, centroids: DataFrame, *, key: str = "colle
     ``sq_dist``. ``id_cols`` is needed only by the ``join`` strategy.
     """
     _check_precision(precision)
-    if strategy not in ("auto", "unrolled", "arrow", "join", "array"):
+    if strategy not in ("auto", "unrolled", "arrow", "pairs", "join", "array"):
         raise ValueError(f"unknown strategy {strategy!r}")
     if strategy == "join":
         return _assign_join(points, centroids, key, features, precision, id_cols)
     if strategy == "array":
         return _assign_array(points, centroids, key, features, precision)
     values = None
-    if strategy == "auto":
+    if strategy in ("auto", "pairs"):
         _, values = codebook_size(centroids)
         if values > MAX_BROADCAST_VALUES and id_cols:
             return _assign_join(points, centroids, key, features, precision, id_cols)
-        strategy = "arrow"
+    if strategy == "pairs":
+        return _assign_pairs(points, centroids, key, features, precision)
     books = collect_codebooks(centroids, key, values=values)
     if strategy == "unrolled":
         return _assign_unrolled(points, books, key, features, precision)

@@ -131,6 +131,16 @@ def exploded_transpose(values: DataFrame, group_cols: list[str]) -> DataFrame:
         "value")
 
 
+def gathered_blocks(values: DataFrame, group_cols: list[str]) -> DataFrame:
+    """One row per block: ``columns`` (one value list per dimension), ``ids`` and ``first_pos``."""
+    keys = [*group_cols, "chunk_id", "block"]
+    dims = values.groupBy(*keys).agg(F.sort_array(F.collect_list(
+        F.struct("dim", "values", "ids", "first_pos"))).alias("_d"))
+    head = F.col("_d")[0]
+    return dims.select(*keys, head["first_pos"].alias("first_pos"), head["ids"].alias("ids"),
+                       F.col("_d.values").alias("columns"))
+
+
 def untranspose_blocks(values: DataFrame, group_cols: list[str], *, id_col: str = "point_id",
                        features: str = "features") -> DataFrame:
     """Rows back from column blocks: ``group_cols, chunk_id, chunk_pos, id_col, features``.
@@ -139,13 +149,10 @@ def untranspose_blocks(values: DataFrame, group_cols: list[str], *, id_col: str
     shuffle) and every position's vector is read across them in dimension
     order.
     """
-    keys = [*group_cols, "chunk_id", "block"]
-    dims = values.groupBy(*keys).agg(F.sort_array(F.collect_list(
-        F.struct("dim", "values", "ids", "first_pos"))).alias("_d"))
-    head = F.col("_d")[0]
-    rows = F.transform(head["ids"], lambda pid, i: F.struct(
-        pid.alias("_id"), (head["first_pos"] + i).alias("_pos"),
-        F.transform(F.col("_d.values"), lambda col: F.get(col, i)).alias("_v")))
-    return (dims.select(*keys, F.explode(rows).alias("_r"))
+    rows = F.transform("ids", lambda pid, i: F.struct(
+        pid.alias("_id"), (F.col("first_pos") + i).alias("_pos"),
+        F.transform("columns", lambda col: F.get(col, i)).alias("_v")))
+    return (gathered_blocks(values, group_cols)
+            .select(*group_cols, "chunk_id", F.explode(rows).alias("_r"))
             .select(*group_cols, "chunk_id", F.col("_r._pos").alias("chunk_pos"),
                     F.col("_r._id").alias(id_col), F.col("_r._v").alias(features)))

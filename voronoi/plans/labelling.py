@@ -131,12 +131,12 @@ def pairwise_distances(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def nearest_from_distances(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Nearest centroid of every distinct point, picked from its explicit distance pairs."""
+    """Nearest centroid of every distinct point, picked from its distances to all of them."""
     t = Tables(spark, base_dir)
     points = t.point_vectors.select("point_id", "collection_id", "features").dropDuplicates(
         ["point_id"])
     labelled = A.assign_nearest(points, active_centroids(t.codebooks, t.collections),
-                                strategy="join", id_cols=["point_id"])
+                                strategy="pairs", id_cols=["point_id"])
     return labelled.select("point_id", "cluster_id", "sq_dist")
 
 

@@ -95,7 +95,7 @@ def untranspose_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def chunked_labels(t: Tables) -> DataFrame:
-    """Labels computed through contiguous chunks stored in column layout.
+    """Labels computed from contiguous chunks stored in column layout.
 
     Every row travels through the transpose, so block positions stay
     contiguous. A vector that cannot be laid out in D columns (null, ragged or
@@ -111,11 +111,14 @@ def chunked_labels(t: Tables) -> DataFrame:
     laid_out = chunked.withColumn(
         "features", F.when(usable_vector("features", "dim"), F.col("features")).otherwise(blank))
     values = CH.transpose_blocks(laid_out, ["collection_id"], id_col="point_id")
-    rows = CH.untranspose_blocks(values, ["collection_id"])
-    labelled = A.assign_nearest(rows, active_centroids(t.codebooks, t.collections),
-                                id_cols=["point_id"])
-    return labelled.select("point_id", "collection_id", "chunk_id", "chunk_pos", "cluster_id",
-                           "sq_dist")
+    blocks = A.assign_blocks(CH.gathered_blocks(values, ["collection_id"]),
+                             active_centroids(t.codebooks, t.collections))
+    return (blocks.select("collection_id", "chunk_id", "first_pos",
+                          F.posexplode(F.arrays_zip("ids", "labels")).alias("i", "row"))
+            .select(F.col("row.ids").alias("point_id"), "collection_id", "chunk_id",
+                    (F.col("first_pos") + F.col("i")).alias("chunk_pos"),
+                    F.col("row.labels.cluster_id").alias("cluster_id"),
+                    F.col("row.labels.sq_dist").alias("sq_dist")))
 
 
 def label_points_chunked(spark: SparkSession, base_dir: str) -> DataFrame:

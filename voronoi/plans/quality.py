@@ -122,19 +122,21 @@ def squared_distance_to_previous(spark: SparkSession, base_dir: str) -> DataFram
 
     Versions are numbered within their item in (ingested_at, point_id) order
     by ``dense_positions``, which splits every item by ingestion-time ranges,
-    so an item with a huge number of versions is spread over many tasks. Each
-    version then meets its predecessor by an equi-join on (item, number).
+    so an item with a huge number of versions is spread over many tasks. Only
+    ids and times are numbered and paired; the vectors join the pairs at the end.
     """
-    t = Tables(spark, base_dir)
-    versions = (t.point_vectors.select("item_key", "point_id", "ingested_at", "features")
-                .dropDuplicates(["point_id"])
-                .withColumn("_t", F.unix_micros("ingested_at")))
+    points = Tables(spark, base_dir).point_vectors
+    versions = points.select("item_key", "point_id", F.unix_micros("ingested_at").alias("_t")) \
+        .dropDuplicates(["point_id"])
     numbered = CH.dense_positions(versions, ["item_key"], "_t", tiebreak=["point_id"],
                                   pos_col="version", broadcast_offsets=False)
     prev = numbered.select("item_key", (F.col("version") + 1).alias("version"),
-                           F.col("point_id").alias("prev_point_id"),
-                           F.col("features").alias("_prev"))
-    return (numbered.join(prev, ["item_key", "version"])
+                           F.col("point_id").alias("prev_point_id"))
+    pairs = numbered.join(prev, ["item_key", "version"]).select("point_id", "prev_point_id")
+    vectors = points.select("point_id", "features").dropDuplicates(["point_id"])
+    before = vectors.select(F.col("point_id").alias("prev_point_id"),
+                            F.col("features").alias("_prev"))
+    return (pairs.join(vectors, "point_id").join(before, "prev_point_id")
             .select("point_id", "prev_point_id",
                     squared_distance("features", "_prev").alias("sq_dist")))
 
