@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from voronoi.operators import assign as A
+from voronoi.plans.equivalence import disagreements
 
 NAN = float("nan")
 INF = float("inf")
@@ -55,7 +56,7 @@ def _frames(spark):
     return points, cents
 
 
-@pytest.mark.parametrize("strategy", ["unrolled", "arrow", "join", "array"])
+@pytest.mark.parametrize("strategy", ["unrolled", "arrow", "pairs", "join", "array"])
 @pytest.mark.parametrize("precision", ["float32", "float64"])
 def test_rules(spark, strategy, precision):
     points, cents = _frames(spark)
@@ -73,7 +74,7 @@ def test_rules(spark, strategy, precision):
             assert dist is not None and not math.isnan(dist), name
 
 
-@pytest.mark.parametrize("strategy", ["unrolled", "arrow", "join", "array"])
+@pytest.mark.parametrize("strategy", ["unrolled", "arrow", "pairs", "join", "array"])
 def test_every_row_kept(spark, strategy):
     points, cents = _frames(spark)
     doubled = points.unionByName(points)
@@ -142,3 +143,32 @@ def test_precision_pair_labels_both_ways(spark):
            points.select("collection_id", pair("collection_id", "features").alias("p")).collect()}
     assert got == {name: (w32, w64) for name, _, _, w32, w64 in CASES}
     assert got["rounding_makes_tie"] == (0, 1) and got["underflow_makes_tie"] == (0, 1)
+
+
+def test_codebooks_over_the_broadcast_limit_give_the_same_labels(spark, monkeypatch):
+    points, cents = _frames(spark)
+    want = A.assign_nearest(points, cents, strategy="arrow").collect()
+    monkeypatch.setattr(A, "MAX_BROADCAST_VALUES", 1)
+    got = A.assign_nearest(points, cents, id_cols=["point_id"]).collect()
+    columns = ["point_id", "codebook_id", "cluster_id", "sq_dist"]
+    assert sorted((tuple(r[c] for c in columns) for r in got), key=repr) == \
+        sorted((tuple(r[c] for c in columns) for r in want), key=repr)
+
+
+def test_pairs_keep_unusable_vectors_with_null_distances(spark):
+    points, cents = _frames(spark)
+    pairs = {}
+    for r in A.pairwise_distances(points, cents).collect():
+        pairs.setdefault(r["collection_id"], {})[r["cluster_id"]] = r["sq_dist"]
+    assert pairs["ordinary"] == {0: 10.0, 1: 18.0, 2: 2.0}
+    for name in ("null_vector", "null_element", "too_short", "too_long"):
+        assert pairs[name] == {0: None, 1: None, 2: None}, name
+    assert math.isnan(pairs["nan_point"][0]) and pairs["infinite_point"][0] == INF
+    assert "no_centroids" not in pairs
+
+
+def test_disagreeing_labels_are_reported(spark):
+    ids = spark.createDataFrame([(1,), (2,), (3,), (4,)], "point_id bigint")
+    one = spark.createDataFrame([(1, 0), (2, 5), (3, -1), (4, 2)], "point_id bigint, a int")
+    two = spark.createDataFrame([(1, 0), (2, 6), (3, -1)], "point_id bigint, b int")
+    assert sorted(map(tuple, disagreements(ids, [one, two]).collect())) == [(2, 5, 6), (4, 2, None)]

@@ -35,3 +35,19 @@ def test_chunked_labels_shuffle_rows_into_blocks_once(spark, small_dir):
                        if "Exchange hashpartitioning(collection_id" in line and "block" in line]
     assert len(block_exchanges) == 1
     assert "posexplode(values" not in plan
+
+
+def test_nearest_of_pairs_sorts_no_pairs(spark, small_dir):
+    plan = _plan(labelling.nearest_from_distances(spark, small_dir))
+    # What lies above the pass over the vectors is a plain projection.
+    above = plan[:plan.index("MapInArrow")]
+    assert "Sort" not in above and "Exchange" not in above and "Aggregate" not in above
+
+
+def test_item_versions_are_numbered_without_vectors(spark, small_dir):
+    plan = _plan(quality.squared_distance_to_previous(spark, small_dir))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert windows and all("features" not in line for line in windows)
+    # The vectors are read for the two ends of a pair only.
+    assert sum("features" in line for line in scans) == 2

@@ -84,6 +84,43 @@ def test_hourly_counts_restart(spark, small_dir, late_hours):
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, whole.collect()))
 
 
+def _in_two_runs(spark, base, table, order_col, run):
+    """The result of a stream that stops after half its files and resumes."""
+    root, src, files = _split(spark, base, table, order_col, 4)
+    for part in (files[:2], files[2:]):
+        _arrive(part, src)
+        result = run(src, os.path.join(root, "out"), os.path.join(root, "ckpt"))
+    return Counter(map(str, result.collect()))
+
+
+def test_feed_labels_restart(spark, small_dir):
+    got = _in_two_runs(spark, small_dir, "vector_feed", "arrived_at",
+                       lambda *paths: streams.run_label_feed_stream(spark, small_dir, *paths))
+    assert got == Counter(map(str, streams.label_feed_stream(spark, small_dir).collect()))
+
+
+def test_dedupe_restart(spark, small_dir):
+    got = _in_two_runs(spark, small_dir, "point_vectors", "ingested_at",
+                       lambda *paths: streams.run_stream_dedupe_points(spark, *paths))
+    points = read_table(spark, small_dir, "point_vectors")
+    assert got == Counter(map(str, points.dropDuplicates(["point_id"]).collect()))
+
+
+def test_quarantine_restart(spark, small_dir):
+    got = _in_two_runs(
+        spark, small_dir, "point_vectors", "ingested_at",
+        lambda *paths: streams.run_stream_quarantine_invalid(spark, small_dir, *paths)
+        .select("point_id", "collection_id", "reason"))
+    assert got == Counter(map(str, streams.stream_quarantine_invalid(spark, small_dir).collect()))
+
+
+def test_label_change_alerts_restart(spark, small_dir):
+    got = _in_two_runs(
+        spark, small_dir, "vector_feed", "arrived_at",
+        lambda *paths: streams.run_stream_label_change_alerts(spark, small_dir, *paths))
+    assert got == Counter(map(str, streams.stream_label_change_alerts(spark, small_dir).collect()))
+
+
 def test_incremental_runs_cover_every_row_once(spark, small_dir):
     state_dir = tempfile.mkdtemp(prefix="incremental-")
     labelling.label_new_points(spark, small_dir, state_dir, upto="2026-03-01 00:00:00")

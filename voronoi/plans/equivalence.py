@@ -26,6 +26,21 @@ def _one(df: DataFrame, name: str) -> DataFrame:
     return df.select("point_id", F.col("cluster_id").alias(name)).dropDuplicates(["point_id"])
 
 
+def disagreements(ids: DataFrame, labels: list[DataFrame]) -> DataFrame:
+    """The points that any two of the label tables (``point_id`` and one label column) differ on.
+
+    A point that a table lacks has a null label there, which differs from any other.
+    """
+    every = ids
+    for part in labels:
+        every = every.join(part, "point_id", "left")
+    first, *others = every.columns[1:]
+    differ = F.lit(False)
+    for other in others:
+        differ = differ | ~F.col(first).eqNullSafe(F.col(other))
+    return every.where(differ)
+
+
 def layout_equivalence_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Points whose label differs between the five labelling paths."""
     t = Tables(spark, base_dir)
@@ -44,11 +59,4 @@ def layout_equivalence_check(spark: SparkSession, base_dir: str) -> DataFrame:
     wide = eight.select("point_id", "collection_id", *vector_columns("features", WIDE_DIM))
     column = _one(A.assign_nearest_columns(wide, COLUMN_NAMES, cents), "column_label")
 
-    names = ["row_label", "join_label", "chunk_label", "stream_label", "column_label"]
-    allv = ids
-    for part in (row, join, chunk, stream, column):
-        allv = allv.join(part, "point_id", "left")
-    differ = F.lit(False)
-    for other in names[1:]:
-        differ = differ | ~F.col("row_label").eqNullSafe(F.col(other))
-    return allv.where(differ).select("point_id", *names)
+    return disagreements(ids, [row, join, chunk, stream, column])
