@@ -47,8 +47,16 @@ ASSIGNED = Rule(
 ACCESS_KEY = Rule("access", r"AKIA[A-Z0-9]+", least=20)
 HEX_STRING = Rule("hex", r"[0-9a-f]{24,}", least=24)
 BASE_RULES = (ASSIGNED, ACCESS_KEY, HEX_STRING)
+# A key goes up to its END line. Without one it goes on for as long as there are key headers,
+# long base64 words, padded ones, or lines that are one base64 word; quotes, comment signs and
+# escaped line breaks may stand between them. The possessive repeats keep Java from recursing.
+_KEY_TO_END = r"[^-]*+(?:-{1,4}+[^-]++)*+-{5,}END [A-Z ]*PRIVATE KEY-----"
+_KEY_LINES = (
+    r"""(?:[\s\\"'>#*|,;]*+(?:(?:Proc-Type|DEK-Info|Comment):[^\r\n\\]*+|[A-Za-z0-9+/]{20,}+={0,2}+"""
+    r"""|[A-Za-z0-9+/]++(?:={1,2}+|(?=[\x20\t"',;]*+(?:[\r\n\\]|$)))))*+""")
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key",
+         rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?>{_KEY_TO_END}|{_KEY_LINES})"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]+", least=40),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]+", least=20),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
