@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voronoi.llm.words import slices, text_buffer
@@ -73,6 +73,11 @@ def _padded(column: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return padded, spots, document
 
 
+def has_letter(text: str) -> Column:
+    """Whether the column holds a letter of any script; false for null."""
+    return F.coalesce(F.regexp_like(text, F.lit(r"\p{L}")), F.lit(False))
+
+
 def context_counts(samples: DataFrame, order: int) -> DataFrame:
     """``lang, gram, n``: how often each run of up to ``order`` + 1 bytes occurs, packed big-endian."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,16 +104,22 @@ def learn_languages(labelled: DataFrame, order: int = 3, texts_per_language: int
                     least_seen: int = 8, seed: int = 5) -> ContextTrees:
     """Fit the trees on ``text`` and ``lang`` of at most ``texts_per_language`` texts per language.
 
-    The sample is the rows with the smallest hashes of their text. Rows with a null
-    text or language are left out. Contexts seen fewer than ``least_seen`` times in all are dropped,
-    which bounds the tables that go to every task.
+    The sample is the distinct texts with the smallest hashes, so copies of a text do not
+    displace others. Texts that are null or have no letter are left out, and so are rows
+    whose language is null or ``und``. Contexts seen fewer than ``least_seen`` times in all
+    are dropped, which bounds the tables that go to every task.
     """
     if not 1 <= order <= 6:
         raise ValueError("order must be from 1 to 6 bytes")
-    drawn = Window.partitionBy("lang").orderBy("draw", "text")
-    sample = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()) \
-        .select("lang", "text", F.xxhash64(F.lit(seed), "text").alias("draw")) \
-        .withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= texts_per_language)
+    usable = labelled.where((F.col("lang") != UNKNOWN) & has_letter("text")) \
+        .select("lang", "text", F.xxhash64(F.lit(seed), "text").alias("draw"))
+    # Only hashes are shuffled to find the sample; its texts are read in a second pass.
+    drawn = Window.partitionBy("lang").orderBy("draw")
+    chosen = usable.select("lang", "draw").distinct() \
+        .withColumn("place", F.row_number().over(drawn)) \
+        .where(F.col("place") <= texts_per_language).select("lang", "draw")
+    sample = usable.join(F.broadcast(chosen), ["lang", "draw"], "left_semi") \
+        .select("lang", "text").distinct()
     # Bounded by the sample: at most one count per distinct byte run of the sampled texts.
     counts = context_counts(sample, order).toArrow()
     languages = sorted(set(counts.column("lang").to_pylist()))
@@ -214,6 +225,5 @@ def identify_languages(documents: DataFrame, trees: ContextTrees) -> DataFrame:
                      pa.array(np.where(known, share, 0.0)), pa.array(np.where(known, lead, 0.0))],
                     [*(f for f in part.schema.names if f != "_letters"), *results])
 
-    lettered = kept.withColumn("_letters", F.coalesce(
-        F.regexp_like("text", F.lit(r"\p{L}")), F.lit(False)))
+    lettered = kept.withColumn("_letters", has_letter("text"))
     return lettered.mapInArrow(label, schema)
