@@ -4,7 +4,8 @@ Each stage takes ``(spark, docs, folder)`` with ``docs`` as the stage before lef
 them, and returns a DataFrame that is written and read again for the next stage.
 All stages but the last return the columns of ``documents``.
 
-1. Documents without a recognisable language go; ``lang`` becomes the language found.
+1. Documents without a recognisable language go; ``lang`` becomes the language found,
+   or stays as it is if no document tells what its language looks like.
 2. Of each group of near-duplicates the document with the smallest id stays.
 3. Secrets are cut out of the texts; no document goes.
 4. Sources are brought to their target weights: documents are left out or repeated.
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voronoi.llm.bpe import encode_texts
-from voronoi.llm.languages import UNKNOWN, identify_languages, learn_languages
+from voronoi.llm.languages import UNKNOWN, has_letter, identify_languages, learn_languages
 from voronoi.llm.mixing import mix_sources
 from voronoi.llm.near_duplicates import near_duplicate_groups
 from voronoi.llm.queries import tokenizer_file
@@ -28,9 +29,12 @@ from voronoi.llm.storage import corpus_table, stored
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts that are null or have no letter, and correct ``lang`` of the others.
 
-    If no document has both a text and a language, nothing can be learned and all go.
+    If no language can be learned from the documents, the others keep their ``lang``.
     """
-    found = identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    trees = learn_languages(docs)
+    if not trees.languages:
+        return docs.where(has_letter("text"))
+    found = identify_languages(docs, trees).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
