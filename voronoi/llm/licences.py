@@ -1,15 +1,15 @@
-"""Licence scans: runs of lines compared with licence templates.
+"""Licence scans: runs of words compared with licence templates.
 
-Text is normalised to lower-case words without punctuation. A run of lines matches
+Text is normalised to lower-case words without punctuation. A run of words matches
 a template if the Dice coefficient of their word-bigram multisets reaches the
-threshold. The coefficient bounds the size of a match from both sides, so a run is
-only compared with templates of about its size, and only lines with enough bigrams
-of any template can begin or end a match.
+threshold. The coefficient bounds the size of a match from both sides, and with it
+the share of the template that a text must hold, so most texts are compared with no
+template. A match begins and ends at bigrams of its template, anywhere in a line.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,79 +33,118 @@ class LicenceMatcher:
         if not 0 < least <= 1:
             raise ValueError("the threshold lies above 0 and at most at 1")
         self.least = least
-        self.templates = []
+        counts = []
+        self.names = []
         for name, text in templates:
             words = split_words(pa.array([text]), _SEPARATORS, _FOLD).hash
-            bigrams = Counter(run_hashes(words, 2).tolist())
-            if bigrams:
-                self.templates.append((name, bigrams, bigrams.total()))
-        self.bigrams = np.array(sorted({b for _, t, _ in self.templates for b in t}), np.uint64)
-        self.longest = max((n for _, _, n in self.templates), default=0) * (2 - least) / least
+            if len(words) > 1:
+                self.names.append(name)
+                counts.append(np.unique(run_hashes(words, 2), return_counts=True))
+        self.bigrams = np.unique(np.concatenate([np.zeros(0, np.uint64), *(b for b, _ in counts)]))
+        # How often each template (column) has each bigram (row).
+        self.held = np.zeros((len(self.bigrams), len(counts)), np.int32)
+        for k, (bigram, n) in enumerate(counts):
+            self.held[np.searchsorted(self.bigrams, bigram), k] = n
+        self.size = self.held.sum(0)
+        # A match shares at least so many bigrams with its template.
+        self.needed = np.ceil(self.size * least / (2 - least) - 1e-9).astype(int)
         # Most bigrams fail this small table, which is faster than a search.
-        self.likely = np.zeros(1 << 16, bool)
-        self.likely[self.bigrams & np.uint64(0xFFFF)] = True
-
-    def best(self, bigrams: list[int]) -> tuple[float, str]:
-        """(score, licence) of the most similar template of a suitable size; (0, "") if none."""
-        size, found = len(bigrams), (0.0, "")
-        counts = None
-        for name, template, other in self.templates:
-            if self.least * (size + other) <= 2 * min(size, other):
-                counts = counts or Counter(bigrams)
-                common = sum(min(n, template[b]) for b, n in counts.items() if b in template)
-                found = max(found, (2 * common / (size + other), name))
-        return found if found[0] >= self.least else (0.0, "")
+        self.likely = np.zeros(1 << 20, bool)
+        self.likely[self.bigrams & np.uint64(0xFFFFF)] = True
+
+    def candidates(self, at: np.ndarray, kind: np.ndarray) -> list[tuple]:
+        """(rank, first word, end word, template, score) of the best match from each place.
+
+        ``at`` has the places of known bigrams and ``kind`` their rows in ``held``. The
+        rank puts matches first that share many bigrams and differ in few, so that a
+        licence goes before a shorter one that it contains.
+        """
+        kinds, n = np.unique(kind, return_counts=True)
+        shared = np.minimum(self.held[kinds], n[:, None]).sum(0)
+        found = []
+        for k in np.flatnonzero(shared >= self.needed).tolist():
+            mine = self.held[kind, k] > 0
+            place, limit = at[mine], self.held[kind[mine], k]
+            size, needed = int(self.size[k]), int(self.needed[k])
+            longest = int(size * (2 - self.least) / self.least)
+            # A bigram counts as shared unless the run already has as many as the template.
+            order = np.argsort(kind[mine], kind="stable")
+            value = kind[mine][order]
+            earlier = np.arange(len(order)) - limit[order]
+            again = (earlier >= 0) & (value[earlier] == value)
+            before = np.full(len(order), -1)
+            before[order[again]] = order[earlier[again]]
+            after = np.full(len(order), len(order))
+            after[order[earlier[again]]] = order[again]
+            # A run gets better by taking in the shared bigram before it, so it begins where
+            # there is none, or where that bigram may already be there often enough.
+            stop = np.searchsorted(place, place + longest)
+            begins = np.ones(len(place), bool)
+            begins[1:] = (np.diff(place) > 1) | (after[:-1] < stop[:-1])
+            for i in np.flatnonzero(begins & (stop - np.arange(len(place)) >= needed)).tolist():
+                common = np.cumsum(before[i:stop[i]] < i)
+                length = place[i:stop[i]] - place[i] + 1
+                score = 2 * common / (length + size)
+                best = int(score.argmax())
+                if score[best] >= self.least:
+                    apart = int(length[best]) + size - 2 * int(common[best])
+                    found.append((apart - int(common[best]), int(place[i]),
+                                  int(place[i + best]) + 2, k, float(score[best])))
+        return found
+
+    def matches(self, at: np.ndarray, kind: np.ndarray) -> list[tuple]:
+        """Candidates that do not overlap: best ranks first, then the best of the gaps left."""
+        taken: list[tuple] = []
+        parts = [(0, len(at))]
+        while parts:
+            low, high = parts.pop()
+            if low >= high:
+                continue
+            fresh: list[tuple] = []
+            for match in sorted(self.candidates(at[low:high], kind[low:high])):
+                spot = bisect(fresh, match[1], key=lambda m: m[1])
+                if (not spot or fresh[spot - 1][2] <= match[1]) and (
+                        spot == len(fresh) or match[2] <= fresh[spot][1]):
+                    fresh.insert(spot, match)
+            for match in fresh:
+                parts.append((low, int(np.searchsorted(at, match[1] - 1))))
+                low = int(np.searchsorted(at, match[2]))
+            if fresh:
+                parts.append((low, high))
+            taken += fresh
+        return sorted(taken, key=lambda m: m[1])
 
     def search(self, column: pa.Array) -> list[list[dict]]:
-        """Matches of each text by place, not overlapping; the best match is taken first."""
+        """Matches of each text by place, not overlapping."""
         words = split_words(column, _SEPARATORS, _FOLD)
         result: list[list[dict]] = [[] for _ in range(len(column))]
         if len(words.hash) < 2 or not len(self.bigrams):
             return result
         bigrams = run_hashes(words.hash, 2)
-        breaks = np.flatnonzero(words.data == 10)
-        line = np.searchsorted(breaks, words.start)
-        document = np.repeat(np.arange(len(column)), np.diff(words.first))
-        new = np.flatnonzero((np.diff(line, prepend=-1) != 0) | (np.diff(document, prepend=-1) != 0))
-        known = self.likely[bigrams & np.uint64(0xFFFF)]
-        at = np.flatnonzero(known)
-        known[at] = np.isin(bigrams[at], self.bigrams)
-        total = np.concatenate([[0], np.cumsum(known)])
-        stop = np.append(new[1:], len(words.hash))
-        inside = stop - new - 1
-        hits = total[stop - 1] - total[new]
-        # Leaving out a first or last line with fewer hits than this raises the coefficient.
-        edge = (hits > 0) & (hits + 1 >= self.least / 2 * (inside + 1))
-        found = []
-        for first in np.flatnonzero(edge).tolist():
-            last = first
-            while last < len(new) and document[new[last]] == document[new[first]] \
-                    and stop[last] - new[first] - 1 <= self.longest:
-                if edge[last]:
-                    score, name = self.best(bigrams[new[first]:stop[last] - 1].tolist())
-                    if name:
-                        found.append((-score, int(new[first]), int(stop[last]), name))
-                last += 1
-        taken: list[tuple[int, int]] = []
-        for score, begin, end, name in sorted(found):
-            if all(end <= a or begin >= b for a, b in taken):
-                taken.append((begin, end))
-                owner = int(document[begin])
-                origin = words.offset[owner]
+        at = np.flatnonzero(self.likely[bigrams & np.uint64(0xFFFFF)])
+        kind = np.minimum(np.searchsorted(self.bigrams, bigrams[at]), len(self.bigrams) - 1)
+        known = self.bigrams[kind] == bigrams[at]
+        at, kind = at[known], kind[known]
+        low = np.searchsorted(at, words.first[:-1])
+        high = np.searchsorted(at, words.first[1:] - 1)
+        for owner in np.flatnonzero(high - low >= self.needed.min()).tolist():
+            origin = words.offset[owner]
+            part = slice(low[owner], high[owner])
+            for _, begin, end, k, score in self.matches(at[part], kind[part]):
                 text = words.data[origin:words.end[end - 1]].tobytes()
                 before = words.start[begin] - origin
                 result[owner].append({
-                    "licence": name, "score": -score, "start": len(text[:before].decode()),
+                    "licence": self.names[k], "score": score, "start": len(text[:before].decode()),
                     "end": len(text.decode())})
-        return [sorted(matches, key=lambda m: m["start"]) for matches in result]
+        return result
 
 
 def find_licences(documents: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
                   least: float = 0.8) -> DataFrame:
     """``doc_id`` and ``licences``: matches with licence, score, and place in code points (end exclusive).
 
-    Every row gives one row. A null, empty or unmatched text has an empty array. Equal
-    scores go to the earlier place. Repeated rows give repeated results.
+    Every row gives one row. A null, empty or unmatched text has an empty array. Equally
+    good matches go to the earlier place. Repeated rows give repeated results.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = LicenceMatcher(templates, least)
