@@ -7,6 +7,7 @@ estimate must stay within the error its job promises.
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -74,6 +75,22 @@ def test_sampled_inertia(spark):
             assert abs(mean[key] - r.inertia) <= 0.15 * r.inertia, key
 
 
+def test_coarse_groups_need_little_driver_memory(spark):
+    ids = np.arange(20_000, dtype=np.int32)
+    books = {"a": (1, ids, np.random.default_rng(1).random((len(ids), 8)))}
+    tracemalloc.start()
+    try:
+        centres, fine = coarse.coarse_books(books, rounds=1)
+        assert tracemalloc.get_traced_memory()[1] < 60e6
+    finally:
+        tracemalloc.stop()
+    counts = np.bincount(np.concatenate([b[1] for b in fine.values()]), minlength=len(ids))
+    assert len(fine) == len(centres["a"][1]) == 141 and counts.min() == 4
+    c = books["a"][2]
+    nearest = ((c[:50, None] - centres["a"][2][None]) ** 2).sum(2).argmin(1)
+    assert all(i in fine[f"a#{g}"][1] for i, g in enumerate(nearest))
+
+
 def test_coarse_labels_close_to_exact(spark, mid_dir):
     got = coarse.approx_nearest_centroid_coarse(spark, mid_dir).toPandas()
     exact = labelling.assign_nearest_large_codebook(spark, mid_dir).toPandas()

@@ -14,11 +14,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voronoi.functions.nearest import arrow_profile_udf
 from voronoi.operators import kmeans as KM
-from voronoi.operators.assign import assign_with_books, collect_codebooks
+from voronoi.operators.assign import PROFILE_TYPE, assign_with_books, collect_codebooks
 from voronoi.operators.codebooks import codebook_centroids, validate_codebooks
 from voronoi.sources.tables import Tables
 
@@ -26,47 +28,57 @@ from voronoi.sources.tables import Tables
 LARGE_K = 256
 
 
+def _vector_table(key: str, ids: np.ndarray, vectors: np.ndarray) -> pa.Table:
+    """``key, cid, features`` with one row per vector."""
+    ends = np.arange(len(ids) + 1, dtype=np.int32) * vectors.shape[1]
+    return pa.table({"key": pa.array([key] * len(ids), pa.string()),
+                     "cid": pa.array(ids.astype(np.int32)),
+                     "features": pa.ListArray.from_arrays(
+                         pa.array(ends), pa.array(vectors.astype(np.float32).ravel()))})
+
+
 def coarse_books(books: dict, groups: int | None = None, rounds: int = 10, spill: int = 4):
     """Group centres per key, and the member centroids of every (key, group).
 
     The grouping runs k-means over the centroids on Spark. A centroid joins
     the ``spill`` groups whose centres are nearest to it, not just the
     nearest one, so a point near a group border still meets its nearest
-    centroid; every group also holds the centroid nearest to its centre. The
-    centroid sets are bounded by the codebook size checked when they were
-    collected, so the membership is worked out on the driver.
+    centroid; every group also holds the centroid nearest to its centre. Spark
+    works out the membership too: it takes K times sqrt(K) distances, and only
+    the members' ids come back to the driver.
     """
     from pyspark.sql import SparkSession as _S
     spark = _S.getActiveSession()
-    rows = []
+    tables = []
     starts = {}
     for key, (book_id, ids, cents) in books.items():
         g = groups or (math.isqrt(len(ids)) if len(ids) >= LARGE_K else 1)
         order = np.argsort(ids)
         starts[key] = (book_id, np.arange(g, dtype=np.int32),
                        cents[order[np.linspace(0, len(ids) - 1, g).astype(int)]])
-        for cid, c in zip(ids.tolist(), cents.tolist()):
-            rows.append((key, int(cid), [float(v) for v in c]))
-    cdf = spark.createDataFrame(rows, "key string, cid int, features array<double>")
-    centres, _, _, _ = KM.lloyd(cdf.withColumn("features", F.col("features").cast(
-        "array<float>")), starts, rounds, key="key")
+        tables.append(_vector_table(key, ids, cents))
+    if not tables:
+        return {}, {}
+    cdf = spark.createDataFrame(pa.concat_tables(tables))
+    centres, _, _, _ = KM.lloyd(cdf, starts, rounds, key="key")
+    gdf = spark.createDataFrame(pa.concat_tables(
+        [_vector_table(key, centres[key][1], centres[key][2]) for key in books]))
+
+    def nearest(vectors: DataFrame, among: dict, top: int) -> DataFrame:
+        profile = arrow_profile_udf(spark.sparkContext.broadcast(among), top, "float64",
+                                    PROFILE_TYPE, float("inf"))
+        return vectors.select("key", "cid", F.explode(
+            profile("key", "features")["nearest"]["k"]).alias("near"))
+
+    members = nearest(cdf, centres, spill).select("key", F.col("near").alias("grp"), "cid") \
+        .union(nearest(gdf, books, 1).select("key", F.col("cid").alias("grp"), "near")) \
+        .groupBy("key", "grp").agg(F.sort_array(F.collect_set("cid")).alias("cids")).toArrow()
     fine = {}
-    for key, (book_id, ids, cents) in books.items():
-        centre = centres[key][2]
-        c32 = cents.astype(np.float32).astype(np.float64)
-        with np.errstate(invalid="ignore", over="ignore"):
-            d = ((c32[:, None, :] - centre[None, :, :]) ** 2).sum(axis=2)
-        d = np.where(np.isnan(d), np.inf, d)
-        near = np.argsort(d, axis=1, kind="stable")[:, :spill]
-        members: dict = {}
-        for i in range(len(ids)):
-            for grp in near[i].tolist():
-                members.setdefault(grp, set()).add(i)
-        for grp in range(centre.shape[0]):
-            members.setdefault(grp, set()).add(int(np.argmin(d[:, grp])))
-        for grp, idx in members.items():
-            idx = sorted(idx, key=lambda i: ids[i])
-            fine[f"{key}#{grp}"] = (book_id, ids[idx].astype(np.int32), cents[idx])
+    for key, grp, cids in zip(members.column("key").to_pylist(), members.column("grp").to_pylist(),
+                              members.column("cids"), strict=True):
+        book_id, ids, cents = books[key]
+        idx = np.searchsorted(ids, cids.values.to_numpy())
+        fine[f"{key}#{grp}"] = (book_id, ids[idx].astype(np.int32), cents[idx])
     return centres, fine
 
 
@@ -79,9 +91,6 @@ def assign_coarse(points: DataFrame, books: dict, *, key: str = "collection_id",
     ``codebook_id``, ``coarse_group`` (the group that gave the label),
     ``cluster_id`` and ``sq_dist``.
     """
-    from voronoi.functions.nearest import arrow_profile_udf
-    from voronoi.operators.assign import PROFILE_TYPE
-
     spark = points.sparkSession
     centres, fine = coarse_books(books)
     nearest_groups = arrow_profile_udf(spark.sparkContext.broadcast(centres), probes, "float64",
