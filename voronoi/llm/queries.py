@@ -21,6 +21,8 @@ from voronoi.llm.near_duplicates import near_duplicate_groups
 from voronoi.llm.passages import remove_repeated_passages
 from voronoi.llm.storage import corpus_table
 from voronoi.llm.token_files import read_token_files, write_token_files
+from voronoi.llm.vector_blocks import finite
+from voronoi.llm.whitening import fit_whitening, whiten_vectors
 
 
 def tokenizer_file(name: str) -> str:
@@ -112,3 +114,27 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicates that every document belongs to."""
     return near_duplicate_groups(corpus_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 16 whitened components of every embedding, which counts in steps of 1/64.
+
+    Without two different vectors nothing has any spread, and the result is empty.
+    """
+    # The limit keeps absurdly large entries within 64 bits.
+    steps = F.transform("embedding", lambda x: F.floor(F.greatest(F.least(
+        x.cast("double") * 64, F.lit(2.0 ** 62)), F.lit(-2.0 ** 62))) + 1_000_000)
+    vectors = corpus_table(spark, folder, "embeddings").where(finite(F.col("embedding"))) \
+        .select("vec_id", steps.alias("vector"))
+    fit = fit_whitening(vectors)
+    columns = ("vec_id long, component int, n long, deviation long, whitened double, "
+               "explained double, identity_error double")
+    if fit is None:
+        return spark.createDataFrame([], columns)
+    explained = F.array(*map(F.lit, fit.explained.tolist())).cast("array<double>")
+    return whiten_vectors(vectors, fit).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "white")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.count).cast("long").alias("n"),
+        F.expr("try_cast(deviation as bigint)").alias("deviation"), F.col("white").alias("whitened"),
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(fit.identity_error).alias("identity_error"))
