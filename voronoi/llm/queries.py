@@ -18,6 +18,7 @@ from voronoi.llm.exact_search import highest_scores
 from voronoi.llm.licences import find_licences
 from voronoi.llm.mixing import mix_sources
 from voronoi.llm.near_duplicates import near_duplicate_groups
+from voronoi.llm.packing import pack_documents
 from voronoi.llm.passages import remove_repeated_passages
 from voronoi.llm.storage import corpus_table
 from voronoi.llm.token_files import read_token_files, write_token_files
@@ -138,3 +139,11 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         F.expr("try_cast(deviation as bigint)").alias("deviation"), F.col("white").alias("whitened"),
         F.get(explained, F.col("place")).alias("explained"),
         F.lit(fit.identity_error).alias("identity_error"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place and checksum of every document's pieces in sequences of 4,096 ids."""
+    pieces = pack_documents(corpus_table(spark, folder, "documents"),
+                            tokenizer_file("word_bpe_49k.json"), end=2)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
