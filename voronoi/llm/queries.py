@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voronoi.llm import bpe, languages, secrets
+from voronoi.llm.alignment import align_tokens, count_links
 from voronoi.llm.collision_search import nearest_vectors
 from voronoi.llm.exact_search import highest_scores
 from voronoi.llm.licences import find_licences
@@ -147,3 +148,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
                             tokenizer_file("word_bpe_49k.json"), end=2)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers group and overlap in every document."""
+    aligned = align_tokens(corpus_table(spark, folder, "documents"),
+                           tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    checksum = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return count_links(aligned.withColumn("groups", checksum)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+        F.col("groups").alias("groups_sha256"))
