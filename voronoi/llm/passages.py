@@ -63,13 +63,17 @@ def _probes(documents: DataFrame, block: int, blocks: HashFilter) -> DataFrame:
 
 def _near_hits(words: Words, window: int, block: int, shared: HashFilter) -> tuple[
         np.ndarray, np.ndarray]:
-    """(start word, document) of the windows that hold a block shared with another document."""
-    start, _ = runs_inside(words.first, block)
-    hits = np.zeros(len(words.hash) + 1, np.int32)
-    hits[start + 1] = shared.passes(run_hashes(words.hash, block)[start])
-    hits = np.cumsum(hits)
+    """(start word, document) of the windows that can repeat one of another document.
+
+    Such a window holds one of its document's own blocks, and that is shared, too.
+    """
     start, document = runs_inside(words.first, window)
-    near = hits[start + window - block + 1] > hits[start]
+    # The first of the document's own blocks in the window.
+    own = start + (words.first[document] - start) % block
+    hit = np.zeros(len(words.hash) + 1, bool)
+    blocks = np.unique(own)
+    hit[blocks] = shared.passes(run_hashes(words.hash, block)[blocks])
+    near = hit[own]
     return start[near], document[near]
 
 
@@ -92,6 +96,18 @@ def _windows(documents: DataFrame, window: int, block: int, shared: HashFilter)
     return documents.mapInArrow(extend, "hash long, doc_id long")
 
 
+def _passing(windows: DataFrame, repeated: HashFilter) -> DataFrame:
+    """Windows whose hash may be one of the repeated ones."""
+    known = windows.sparkSession.sparkContext.broadcast(repeated)
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = batch.column("hash").to_numpy().view(np.uint64)
+            yield batch.filter(pa.array(known.value.passes(hashes)))
+
+    return windows.mapInArrow(sift, windows.schema)
+
+
 def remove_repeated_passages(documents: DataFrame, window: int = 50,
                              filter_bits: int = 30) -> DataFrame:
     """``doc_id, n_words, n_removed, kept_text`` of every document.
@@ -118,8 +134,10 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50,
     anchors = hash_filter(shared, "hash", filter_bits)
 
     windows = stored(_windows(named, window, block, anchors), "repeat-windows")
-    owners = windows.groupBy("hash").agg(F.min("doc_id").alias("first"),
-                                         F.max("doc_id").alias("last")).where("first < last")
+    owners = stored(windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias(
+        "last")).where("first < last").select("hash", "first"), "repeated-windows")
+    # Most windows around the hits repeat nothing; they go before the others are shuffled.
+    windows = _passing(windows, hash_filter(owners, "hash", filter_bits))
     repeats = stored(windows.join(owners, "hash").where("doc_id > first")
                      .groupBy("doc_id").agg(F.collect_list("hash").alias("repeats")), "repeats")
     marks = stored(repeats.select(F.xxhash64("doc_id").alias("mark")), "documents-with-repeats")
