@@ -79,6 +79,8 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, shingle: int,
 
 # Times that a bucket's classes are compared with one of them before the rest is joined.
 _TURNS = 2
+# Columns that number rows while duplicates are removed.
+_ROW, _MARK = "__row", "__mark"
 # Size of the table that counts shingles, as a power of two.
 _SLOT_BITS = 18
 
@@ -211,14 +213,17 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, least: float =
     # Buckets with one class hold no candidates.
     buckets = members.groupBy("band", "value").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(members.join(buckets.drop("size"), ["band", "value"]), "buckets")
-    links, groups = None, None
+    groups = None
     for turn in range(_TURNS + 1):
         apart = stored(_still_apart(shared, groups), "apart")
         pairs = stored(_pairs_with_heads(apart, turn) if turn < _TURNS else
                        _pairs_with_rare_shingles(apart, texts, shingle, least), "pairs")
-        found = similar_pairs(pairs, texts, shingle, least)
-        links = stored(found if links is None else links.unionByName(found), "similar")
-        groups = connected_components(links)
+        found = stored(similar_pairs(pairs, texts, shingle, least), "similar")
+        if groups is None:
+            groups = connected_components(found)
+        elif not found.isEmpty():
+            groups = connected_components(found.unionByName(
+                groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
     named = sketches.select("doc_id", "content").join(
         classes.select("content", "class"), "content") \
@@ -226,3 +231,26 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, least: float =
         .groupBy("doc_id").agg(F.min(F.coalesce("component", "class")).alias("group_id"))
     return texts.select("doc_id").distinct().join(named, "doc_id", "left").select(
         "doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
+
+
+def remove_near_duplicates(documents: DataFrame) -> DataFrame:
+    """``documents`` with the first row of each near-duplicate group, in the table's order.
+
+    Rows are told apart by their place, not by ``doc_id``: a repeated id costs no text, and
+    rows without one take part. Rows without words all stay. Only texts that may go are shuffled.
+    """
+    rows = stored(documents.withColumn(_ROW, F.monotonically_increasing_id()), "numbered-documents")
+    gone = stored(near_duplicate_groups(rows.select(F.col(_ROW).alias("doc_id"), "text"))
+                  .where("doc_id <> group_id").select(F.col("doc_id").alias(_ROW)), "later-copies")
+    known = rows.sparkSession.sparkContext.broadcast(
+        hash_filter(gone.select(F.xxhash64(_ROW).alias("mark")), "mark"))
+    marked = rows.withColumn(_MARK, F.xxhash64(_ROW))
+
+    def sift(suspected: bool) -> DataFrame:
+        def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                marks = batch.column(_MARK).to_numpy().view(np.uint64)
+                yield batch.filter(pa.array(known.value.passes(marks) == suspected))
+        return marked.mapInArrow(part, marked.schema)
+
+    return sift(False).unionByName(sift(True).join(gone, _ROW, "left_anti")).select(*documents.columns)
