@@ -6,7 +6,7 @@ All stages but the last return the columns of ``documents``.
 
 1. Documents without a recognisable language go; ``lang`` becomes the language found,
    or stays as it is if no document tells what its language looks like.
-2. Of each group of near-duplicates the document with the smallest id stays.
+2. Of each group of near-duplicates the first document stays.
 3. Secrets are cut out of the texts; no document goes.
 4. Sources are brought to their target weights: documents are left out or repeated.
 5. Texts become token ids.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from voronoi.llm.bpe import encode_texts
 from voronoi.llm.languages import UNKNOWN, has_letter, identify_languages, learn_languages
 from voronoi.llm.mixing import mix_sources
-from voronoi.llm.near_duplicates import near_duplicate_groups
+from voronoi.llm.near_duplicates import remove_near_duplicates
 from voronoi.llm.queries import tokenizer_file
 from voronoi.llm.secrets import redact_secrets
 from voronoi.llm.storage import corpus_table, stored
@@ -39,14 +39,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group, and all without an id.
-
-    Rows that are equal in all columns count as one document.
-    """
-    first = stored(near_duplicate_groups(docs).where("doc_id = group_id").select("doc_id"),
-                   "first-documents")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates() \
-        .unionByName(docs.where(F.col("doc_id").isNull()))
+    """Keep the first document of each near-duplicate group."""
+    return remove_near_duplicates(docs)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
