@@ -26,7 +26,7 @@ from voronoi.llm.bagminhash import (
 )
 from voronoi.llm.components import connected_components
 from voronoi.llm.filters import hash_filter
-from voronoi.llm.storage import stored
+from voronoi.llm.storage import small_batches, stored
 from voronoi.llm.words import mix, run_hashes, slices, split_words
 
 
@@ -153,8 +153,9 @@ def _pairs_with_rare_shingles(apart: DataFrame, documents: DataFrame, shingle: i
         return pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(n)],
                                           ["slot", "n"])
 
-    rows = _picked(documents, classes, count, "slot int, n long") \
-        .groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    with small_batches(documents.sparkSession):
+        rows = _picked(documents, classes, count, "slot int, n long") \
+            .groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(1 << _SLOT_BITS, np.int64)
     table[rows.column("slot").to_numpy()] = rows.column("n").to_numpy()
     frequency = documents.sparkSession.sparkContext.broadcast(table)

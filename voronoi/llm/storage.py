@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from voronoi.sources.storage import fresh_dir
@@ -13,6 +16,24 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession, size: int = 4 << 20) -> Iterator[None]:
+    """Hand data to Python in Arrow batches of about ``size`` bytes for a while.
+
+    By default a batch has 10,000 rows. With texts in them such batches take much
+    memory in the executor and in its Python workers, and neither gives it back.
+    """
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write a table that several later steps read, and read it back.
 
@@ -21,5 +42,6 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = fresh_dir(spark, name)
-    frame.write.parquet(path)
+    with small_batches(spark):
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
