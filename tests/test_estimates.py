@@ -16,6 +16,7 @@ from conftest import data_dir
 
 from voronoi.plans import cluster_stats, coarse, labelling
 from voronoi.plans import sql_statements as sql
+from voronoi.sources.tables import Tables
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +63,12 @@ def test_sampled_inertia(spark):
     per = exact.groupby("collection_id").agg(points=("point_id", "size"),
                                              inertia=("sq_dist", "sum"))
     got = cluster_stats.sampled_inertia_estimate(spark, base).toPandas().set_index("collection_id")
+    assert len(got) == Tables(spark, base).collections.count()
+    for key, rows in exact.groupby("collection_id"):
+        if len(rows) >= 1000:
+            assert abs(got.inertia_estimate[key] - rows.sq_dist.sum()) <= \
+                5 * math.sqrt(99 * (rows.sq_dist ** 2).sum())
+            assert abs(got.sampled[key] - 0.01 * len(rows)) <= 5 * math.sqrt(0.0099 * len(rows))
     expected = 0.01 * per.points.sum()
     assert abs(got.sampled.sum() - expected) < 5 * math.sqrt(expected)
     again = cluster_stats.sampled_inertia_estimate(spark, base).toPandas() \
@@ -105,3 +112,9 @@ def test_coarse_labels_close_to_exact(spark, mid_dir):
     assert (labelled.sq_dist >= labelled.sq_dist_exact - 1e-9).all()
     assert (labelled.cluster_id == labelled.cluster_id_exact).mean() >= 0.9
     assert ((both.cluster_id_exact == -1) == (both.cluster_id == -1)).all()
+
+
+def test_collections_without_a_sample_get_zeros(spark, small_dir):
+    got = cluster_stats.sampled_inertia_estimate(spark, small_dir).toPandas()
+    assert len(got) == 24 and not got.isna().any().any()
+    assert ((got.sampled == 0) == (got.inertia_estimate == 0)).all() and (got.sampled == 0).any()

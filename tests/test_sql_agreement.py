@@ -11,7 +11,8 @@ from __future__ import annotations
 import pytest
 from compare import duck, mismatch, rows_of_duck
 
-from voronoi.plans import cluster_stats, feed, labelling, layout, quality, training
+from voronoi.plans import cluster_stats, codebook_scores, feed, history, labelling, layout, quality
+from voronoi.plans import training
 from voronoi.plans import sql_statements as sql
 from voronoi.streaming import jobs as streams
 
@@ -66,6 +67,8 @@ CASES = [
     ("clean_class_labels", training.clean_class_labels, sql.CLEAN_CLASS_LABELS),
     ("label_conflicts", training.label_conflicts, sql.LABEL_CONFLICTS),
     ("cluster_purity", training.cluster_purity, sql.CLUSTER_PURITY),
+    ("item_cluster_history", history.item_cluster_history, sql.ITEM_CLUSTER_HISTORY),
+    ("compare_codebooks", codebook_scores.compare_codebooks, sql.CODEBOOK_SCORES),
     ("assign_stream", streams.assign_stream, sql.STREAM_LABELS),
     ("label_feed_stream", streams.label_feed_stream, sql.FEED_UPSERT_LABELS),
     ("stream_cluster_sizes", streams.stream_cluster_sizes, sql.STREAM_CLUSTER_SIZES),

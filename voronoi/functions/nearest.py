@@ -241,6 +241,34 @@ def cluster_sums_batches(batches, books: dict, key: str, features: str, precisio
         names=["key", "cluster_id", "n", "sums"])
 
 
+def codebook_score_batches(batches, books: dict, key: str, features: str):
+    """Per-partition results of labelling every vector with each codebook of its key.
+
+    ``books`` maps a key to a list of ``(codebook_id, cluster_ids, centroids)``. Yields one record batch of
+    ``(codebook_id, cluster_id, n, total)``: members and their summed squared
+    distances, with ``cluster_id`` -1 for the vectors that the codebook cannot label.
+    """
+    scores: dict = {}
+    # All codebooks of a key have the same vector length, so the first one tells it.
+    lengths = {k: found[0] for k, found in books.items()}
+    for batch in batches:
+        for k, members, _, x in _vectors_by_key(batch.column(key), batch.column(features), lengths):
+            for book_id, ids, cents in books[k]:
+                index, dist, found = nearest_block(x, cents)
+                place = np.where(found, index, len(ids))
+                n = np.bincount(place, minlength=len(ids) + 1)
+                n[-1] = len(members) - found.sum()
+                total = np.bincount(place, np.where(found, dist, 0), minlength=len(ids) + 1)
+                old = scores.get(book_id, (0, 0, None))
+                scores[book_id] = old[0] + n, old[1] + total, np.append(ids, -1)
+    rows = [(book_id, n, total, ids) for book_id, (n, total, ids) in scores.items()]
+    columns = [np.concatenate([part(r) for r in rows]) if rows else [] for part in (
+        lambda r: np.full(len(r[3]), r[0]), lambda r: r[3], lambda r: r[1], lambda r: r[2])]
+    kinds = (pa.int64(), pa.int32(), pa.int64(), pa.float64())
+    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
+                                     names=["codebook_id", "cluster_id", "n", "total"])
+
+
 def precision_pair_batch(keys: pa.Array, feats: pa.Array, books: dict) -> pa.Array:
     """``struct<cluster_double, cluster_float>`` for one Arrow batch: the label in
     double arithmetic and in float arithmetic, from one read of the vectors."""

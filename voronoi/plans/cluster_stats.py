@@ -141,7 +141,7 @@ def sampled_inertia_estimate(spark: SparkSession, base_dir: str, fraction: float
 
     Each point is drawn independently with probability ``fraction`` from a hash
     of its id and the seed, so the sample does not depend on partitioning or
-    on re-execution after a lost task.
+    on re-execution after a lost task. A collection without drawn points gets zeros.
     """
     scale = 1 << 30
     u = F.pmod(F.xxhash64(F.col("point_id"), F.lit(seed)), F.lit(scale)) / F.lit(scale)
@@ -150,9 +150,11 @@ def sampled_inertia_estimate(spark: SparkSession, base_dir: str, fraction: float
     drawn = (t.point_vectors.select("point_id", "collection_id", "features")
              .where(u < fraction).dropDuplicates(["point_id"]))
     sample = label_points(drawn, t.codebooks, t.collections).where(F.col("cluster_id") >= 0)
-    return (sample.groupBy("collection_id")
-            .agg(F.count(F.lit(1)).alias("sampled"),
-                 (F.sum("sq_dist") / F.lit(fraction)).alias("inertia_estimate")))
+    totals = sample.groupBy("collection_id").agg(
+        F.count(F.lit(1)).alias("_n"), (F.sum("sq_dist") / F.lit(fraction)).alias("_sum"))
+    return (t.collections.select("collection_id").join(totals, "collection_id", "left")
+            .select("collection_id", F.coalesce("_n", F.lit(0)).cast("bigint").alias("sampled"),
+                    F.coalesce("_sum", F.lit(0.0)).alias("inertia_estimate")))
 
 
 def _profiles(spark: SparkSession, base_dir: str, top: int = 3) -> DataFrame:

@@ -530,3 +530,68 @@ ENCODER_CLUSTER_MIX = BASE + """
 SELECT collection_id, encoder, cluster_id, count(*) AS points,
        count(*) / sum(count(*)) OVER (PARTITION BY collection_id, encoder) AS share
 FROM labels GROUP BY collection_id, encoder, cluster_id"""
+
+
+ITEM_CLUSTER_HISTORY = "WITH " + ACTIVE_CODEBOOK_SQL + """,
+changes AS (
+  SELECT item_key, event_time, 0 AS feed, point_id AS seq, collection_id, features, false AS gone
+  FROM point_vectors
+  UNION ALL
+  SELECT item_key, event_time, 1, feed_seq, collection_id, features, lower(trim(op)) = 'delete'
+  FROM vector_feed WHERE lower(trim(op)) IN ('upsert', 'delete')
+),
+""" + labels_cte(points="changes") + """,
+counted AS (
+  SELECT item_key, event_time, gone, CASE WHEN NOT gone THEN collection_id END AS collection_id,
+         CASE WHEN NOT gone THEN cluster_id END AS cluster_id
+  FROM labels
+  QUALIFY row_number() OVER (PARTITION BY item_key, event_time ORDER BY feed DESC, seq DESC) = 1
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY item_key ORDER BY event_time)
+            - row_number() OVER (PARTITION BY item_key, gone, collection_id, cluster_id
+                                 ORDER BY event_time) AS stretch
+  FROM counted
+),
+stretches AS (
+  SELECT item_key, gone, collection_id, cluster_id, min(event_time) AS valid_from, count(*) AS changes
+  FROM numbered GROUP BY item_key, gone, collection_id, cluster_id, stretch
+),
+ended AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY item_key ORDER BY valid_from) AS valid_to
+  FROM stretches
+)
+SELECT item_key, valid_from, valid_to, collection_id, cluster_id, changes FROM ended WHERE NOT gone"""
+
+CODEBOOK_SCORES = "WITH " + ACTIVE_CODEBOOK_SQL + f""",
+usable AS (
+  SELECT * FROM cb WHERE NOT (null_centroid OR null_element OR wrong_length
+                              OR duplicate_cluster_id OR negative_cluster_id)
+),
+pts AS MATERIALIZED (
+  SELECT p.point_id, p.collection_id, p.features, c.dim
+  FROM point_vectors p LEFT JOIN collections c USING (collection_id)
+  QUALIFY row_number() OVER (PARTITION BY point_id) = 1
+),
+pairs AS (
+  SELECT p.point_id, u.codebook_id, b.cluster_id, {dist_sql("p.features", "b.centroid")} AS d
+  FROM pts p JOIN usable u USING (collection_id) JOIN codebooks b ON b.codebook_id = u.codebook_id
+  WHERE p.features IS NOT NULL AND len(p.features) = p.dim AND {NULL_FREE.format(v='p.features')}
+),
+best AS (
+  SELECT * FROM pairs WHERE d < {FLT_MAX_SQL}
+  QUALIFY row_number() OVER (PARTITION BY point_id, codebook_id ORDER BY d, cluster_id) = 1
+),
+scores AS (
+  SELECT codebook_id, count(*) AS labelled, count(DISTINCT cluster_id) AS used, avg(d) AS mean_sq_dist
+  FROM best GROUP BY codebook_id
+),
+totals AS (SELECT collection_id, count(*) AS points FROM pts GROUP BY collection_id)
+SELECT u.codebook_id, u.collection_id, u.version, u.k::INTEGER AS k,
+       coalesce(s.labelled, 0) AS labelled,
+       coalesce(n.points, 0) - coalesce(s.labelled, 0) AS unlabelled,
+       (u.k - coalesce(s.used, 0))::INTEGER AS empty_clusters, s.mean_sq_dist,
+       s.mean_sq_dist / nullif(r.mean_sq_dist, 0) AS ratio_to_active
+FROM usable u LEFT JOIN scores s USING (codebook_id) LEFT JOIN totals n USING (collection_id)
+LEFT JOIN active a ON a.collection_id = u.collection_id AND a.usable
+LEFT JOIN scores r ON r.codebook_id = a.codebook_id"""
