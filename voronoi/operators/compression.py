@@ -50,7 +50,7 @@ def _spread_out(group: pa.Table, seed: int) -> pa.Table:
                      "entry": pa.array(x[chosen].tolist(), pa.list_(pa.float64()))})
 
 
-def learn_entries(points: DataFrame, *, key: str = "collection_id", rounds: int = 8,
+def learn_entries(points: DataFrame, *, key: str = "collection_id", rounds: int = 5,
                   seed: int = 42) -> DataFrame:
     """``key, block, code, entry``: the codebooks of all block positions.
 

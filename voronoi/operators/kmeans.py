@@ -58,18 +58,14 @@ def cluster_means_pass(points: DataFrame, books: Books, *, key: str = "collectio
     cells = parts.select("key", "cluster_id", "n", F.posexplode("sums").alias("d", "s"))
     rows = (cells.groupBy("key", "cluster_id", "d")
             .agg(F.sum(F.when(F.col("d") == 0, F.col("n"))).alias("n"), F.sum("s").alias("s"))
-            .collect())
-    totals: dict = {}
-    for r in rows:
-        n, sums = totals.setdefault((r["key"], r["cluster_id"]), [0, {}])
-        if r["d"] == 0:
-            totals[(r["key"], r["cluster_id"])][0] = int(r["n"])
-        sums[r["d"]] = r["s"]
-    out = {}
-    for (k, cid), (n, sums) in totals.items():
-        vec = np.array([sums[d] for d in range(len(sums))], dtype=np.float64)
-        out[(original[k], cid)] = (n, vec / n)
-    return out
+            .toArrow().sort_by([(c, "ascending") for c in ("key", "cluster_id", "d")]))
+    # Every cluster's sums stand together, beginning with dimension 0.
+    first = np.flatnonzero(rows.column("d").to_numpy() == 0)
+    heads = rows.take(first)
+    sums = np.split(rows.column("s").to_numpy(), first[1:])
+    return {(original[k], cid): (n, total / n) for k, cid, n, total in zip(
+        heads.column("key").to_pylist(), heads.column("cluster_id").to_pylist(),
+        heads.column("n").to_pylist(), sums, strict=False)}
 
 
 def update_books(books: Books, means: dict) -> tuple[Books, dict, dict]:
