@@ -1,7 +1,7 @@
 """From raw documents to token ids, in five stages.
 
 Each stage takes ``(spark, docs, folder)`` with ``docs`` as the stage before left
-them, and returns a DataFrame that is written and read again for the next stage.
+them. It writes its result to the shared folder and returns the written table.
 All stages but the last return the columns of ``documents``.
 
 1. Documents without a recognisable language go; ``lang`` becomes the language found,
@@ -33,32 +33,34 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     """
     trees = learn_languages(docs)
     if not trees.languages:
-        return docs.where(has_letter("text"))
+        return stored(docs.where(has_letter("text")), "language-identification")
     found = identify_languages(docs, trees).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return stored(found.withColumn("lang", F.col("lang_pred")).select(*docs.columns),
+                  "language-identification")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each near-duplicate group."""
-    return remove_near_duplicates(docs)
+    return stored(remove_near_duplicates(docs), "near-duplicate-removal")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets in the texts and count the characters again."""
     clean = redact_secrets(docs)
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return stored(clean.withColumn("n_chars", length), "secret-removal")
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document as often as the mix takes it."""
-    return mix_sources(docs).withColumn("copy", F.explode(F.array_repeat(
-        F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    return stored(mix_sources(docs).withColumn("copy", F.explode(F.array_repeat(
+        F.lit(1), F.col("copies").cast("int")))).select(*docs.columns), "source-mixing")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id, lang, source, tokens``."""
-    return encode_texts(docs.select("doc_id", "lang", "source", "text"),
-                        tokenizer_file("word_bpe_49k.json"))
+    return stored(encode_texts(docs.select("doc_id", "lang", "source", "text"),
+                               tokenizer_file("word_bpe_49k.json")), "token-encoding")
 
 
 STAGES = [
@@ -73,6 +75,6 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the folder's documents."""
     docs = corpus_table(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+    for _, stage in STAGES:
+        docs = stage(spark, docs, folder)
     return docs
