@@ -19,15 +19,20 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-@contextmanager
-def small_batches(spark: SparkSession, size: int = 4 << 20) -> Iterator[None]:
-    """Hand data to Python in Arrow batches of about ``size`` bytes for a while.
+def limit_batches(spark: SparkSession, size: int = 4 << 20) -> None:
+    """Let the session hand data to Python in Arrow batches of about ``size`` bytes.
 
     By default a batch has 10,000 rows. With texts in them such batches take much
     memory in the executor and in its Python workers, and neither gives it back.
     """
-    before = spark.conf.get(_BATCH_BYTES)
     spark.conf.set(_BATCH_BYTES, size)
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """``limit_batches`` for a while."""
+    before = spark.conf.get(_BATCH_BYTES)
+    limit_batches(spark)
     try:
         yield
     finally:
