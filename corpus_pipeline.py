@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, folder)`` with ``docs`` as the stage before left
 them, and returns a DataFrame that is written and read again for the next stage.
-All stages but the last return the columns of ``documents``.
+All stages but the last return the columns of ``documents``. Stages that read texts in Python
+limit the session's Arrow batches, as their result is computed only when it is written.
 
 1. Documents without a recognisable language go; ``lang`` becomes the language found,
    or stays as it is if no document tells what its language looks like.
@@ -23,7 +24,7 @@ from voronoi.llm.mixing import mix_sources
 from voronoi.llm.near_duplicates import remove_near_duplicates
 from voronoi.llm.queries import tokenizer_file
 from voronoi.llm.secrets import redact_secrets
-from voronoi.llm.storage import corpus_table, stored
+from voronoi.llm.storage import corpus_table, limit_batches, stored
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,6 +32,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
     If no language can be learned from the documents, the others keep their ``lang``.
     """
+    limit_batches(spark)
     trees = learn_languages(docs)
     if not trees.languages:
         return docs.where(has_letter("text"))
@@ -40,6 +42,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each near-duplicate group."""
+    limit_batches(spark)
     return remove_near_duplicates(docs)
 
 
@@ -57,6 +60,7 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id, lang, source, tokens``."""
+    limit_batches(spark)
     return encode_texts(docs.select("doc_id", "lang", "source", "text"),
                         tokenizer_file("word_bpe_49k.json"))
 
