@@ -48,5 +48,5 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     spark = frame.sparkSession
     path = fresh_dir(spark, name)
     with small_batches(spark):
-        frame.write.parquet(path)
+        frame.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
