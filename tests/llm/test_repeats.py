@@ -92,3 +92,10 @@ def test_components_of_a_chain_and_a_star(spark):
     got = {r.node: r.component for r in connected_components(
         spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 1 for i in range(1, 41)}, **{i: 100 for i in range(100, 160)}}
+
+
+def test_components_stopped_early_are_parts_of_the_whole_ones(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 51)], "a long, b long")
+    rows = connected_components(links, rounds=1).collect()
+    assert sorted(r.node for r in rows) == [*range(1, 41), 50, 51]
+    assert all(r.component <= r.node and (r.component < 50) == (r.node < 50) for r in rows)

@@ -214,17 +214,17 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, least: float =
     # Buckets with one class hold no candidates.
     buckets = members.groupBy("band", "value").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(members.join(buckets.drop("size"), ["band", "value"]), "buckets")
-    groups = None
+    groups, links = None, None
     for turn in range(_TURNS + 1):
         apart = stored(_still_apart(shared, groups), "apart")
         pairs = stored(_pairs_with_heads(apart, turn) if turn < _TURNS else
                        _pairs_with_rare_shingles(apart, texts, shingle, least), "pairs")
         found = stored(similar_pairs(pairs, texts, shingle, least), "similar")
-        if groups is None:
-            groups = connected_components(found)
-        elif not found.isEmpty():
-            groups = connected_components(found.unionByName(
-                groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+        if turn == _TURNS and found.isEmpty():
+            break
+        links = found if links is None else links.unionByName(found)
+        # Only the search by rare shingles needs whole components: it may pair all parts of one.
+        groups = connected_components(links, 1 if turn < _TURNS - 1 else None)
 
     named = sketches.select("doc_id", "content").join(
         classes.select("content", "class"), "content") \
