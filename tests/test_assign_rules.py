@@ -56,7 +56,7 @@ def _frames(spark):
     return points, cents
 
 
-@pytest.mark.parametrize("strategy", ["unrolled", "arrow", "pairs", "join", "array"])
+@pytest.mark.parametrize("strategy", ["unrolled", "arrow", "pairs", "join", "array", "blocks"])
 @pytest.mark.parametrize("precision", ["float32", "float64"])
 def test_rules(spark, strategy, precision):
     points, cents = _frames(spark)
@@ -74,7 +74,7 @@ def test_rules(spark, strategy, precision):
             assert dist is not None and not math.isnan(dist), name
 
 
-@pytest.mark.parametrize("strategy", ["unrolled", "arrow", "pairs", "join", "array"])
+@pytest.mark.parametrize("strategy", ["unrolled", "arrow", "pairs", "join", "array", "blocks"])
 def test_every_row_kept(spark, strategy):
     points, cents = _frames(spark)
     doubled = points.unionByName(points)
@@ -148,8 +148,10 @@ def test_precision_pair_labels_both_ways(spark):
 def test_codebooks_over_the_broadcast_limit_give_the_same_labels(spark, monkeypatch):
     points, cents = _frames(spark)
     want = A.assign_nearest(points, cents, strategy="arrow").collect()
-    monkeypatch.setattr(A, "MAX_BROADCAST_VALUES", 1)
-    got = A.assign_nearest(points, cents, id_cols=["point_id"]).collect()
+    # A codebook's centroids fall into different blocks, so labels have to be merged.
+    monkeypatch.setattr(A, "MAX_BROADCAST_VALUES", 30)
+    assert A.codebook_size(cents)[1] > 60
+    got = A.assign_nearest(points, cents).collect()
     columns = ["point_id", "codebook_id", "cluster_id", "sq_dist"]
     assert sorted((tuple(r[c] for c in columns) for r in got), key=repr) == \
         sorted((tuple(r[c] for c in columns) for r in want), key=repr)

@@ -27,12 +27,15 @@ Strategies, all with the same result:
     eligible entry. For jobs that need the distances themselves too.
 ``join``
     Explicit pairs (``pairwise_distances``) and an arg-min aggregate
-    (``nearest_from_distances``). Needs no copy of the codebooks on the driver;
-    use it when they are too large to broadcast.
+    (``nearest_from_distances``), one row for every pair.
+``blocks``
+    The ``arrow`` kernel over one block of centroids after the other. Each pass
+    keeps the better of a point's label so far and the block's, so codebooks
+    of any size are searched with bounded memory and without a shuffle.
 
 ``auto`` measures the codebooks first (a small aggregate over the centroid
-table) and picks ``arrow`` while they fit the broadcast
-budget, ``join`` beyond it.
+table) and picks ``arrow`` while they fit the broadcast budget, ``blocks``
+beyond it.
 """
 
 from __future__ import annotations
@@ -51,6 +54,7 @@ from voronoi.functions.nearest import (
     distance_list_batches,
 )
 from voronoi.functions.vectors import FLT_MAX, PRECISIONS, squared_distance
+from voronoi.sources.storage import kept_table
 
 # Centroid values above this count are not copied into plans or broadcasts.
 MAX_BROADCAST_VALUES = 8_000_000
@@ -292,6 +296,32 @@ def _assign_join(points: DataFrame, centroids: DataFrame, key: str, features: st
             .select(*points.columns, "codebook_id", "cluster_id", "sq_dist"))
 
 
+def _assign_in_blocks(points: DataFrame, centroids: DataFrame, key: str, features: str,
+                      precision: str, values: int) -> DataFrame:
+    """One pass over the points for every block of about half the broadcast budget.
+
+    Centroids are dealt to blocks by hash. The points are written to the shared folder between
+    passes: passes left in one plan would run in one worker, which would then hold all blocks.
+    """
+    blocks = max(1, math.ceil(2 * values / MAX_BROADCAST_VALUES))
+    number = F.pmod(F.xxhash64(key, "cluster_id"), F.lit(blocks))
+    label = F.struct(F.col("sq_dist").alias("d"), F.col("cluster_id").alias("k"))
+    out = points.withColumns({"_best": F.lit(None).cast("struct<d:double,k:int>"),
+                              "_book": F.lit(None).cast("bigint")})
+    for block in range(blocks):
+        if block:
+            out = kept_table(out, "labelled-by-block")
+        books = collect_codebooks(centroids.where(number == block), key,
+                                  values=values // blocks)
+        # Structs compare by distance, then by cluster id, and least() skips nulls.
+        out = _assign_arrow(out, books, key, features, precision).withColumns({
+            "_best": F.least("_best", F.when(F.col("cluster_id") >= 0, label)),
+            "_book": F.coalesce("_book", "codebook_id")}).select(*points.columns, "_best", "_book")
+    return out.select(*points.columns, F.col("_book").alias("codebook_id"),
+                      F.coalesce("_best.k", F.lit(-1)).alias("cluster_id"),
+                      F.col("_best.d").alias("sq_dist"))
+
+
 def assign_nearest(points: DataFrame, centroids: DataFrame, *, key: str = "collection_id",
                    features: str = "features", precision: str = "float64",
                    strategy: str = "auto", id_cols: list[str] | None = None) -> DataFrame:
@@ -303,17 +333,18 @@ def assign_nearest(points: DataFrame, centroids: DataFrame, *, key: str = "colle
     ``sq_dist``. ``id_cols`` is needed only by the ``join`` strategy.
     """
     _check_precision(precision)
-    if strategy not in ("auto", "unrolled", "arrow", "pairs", "join", "array"):
+    if strategy not in ("auto", "unrolled", "arrow", "pairs", "join", "array", "blocks"):
         raise ValueError(f"unknown strategy {strategy!r}")
     if strategy == "join":
         return _assign_join(points, centroids, key, features, precision, id_cols)
     if strategy == "array":
         return _assign_array(points, centroids, key, features, precision)
     values = None
-    if strategy in ("auto", "pairs"):
+    if strategy in ("auto", "pairs", "blocks"):
         _, values = codebook_size(centroids)
-        if values > MAX_BROADCAST_VALUES and id_cols:
-            return _assign_join(points, centroids, key, features, precision, id_cols)
+        large = values > MAX_BROADCAST_VALUES and not points.isStreaming
+        if large or strategy == "blocks":
+            return _assign_in_blocks(points, centroids, key, features, precision, values)
     if strategy == "pairs":
         return _assign_pairs(points, centroids, key, features, precision)
     books = collect_codebooks(centroids, key, values=values)
