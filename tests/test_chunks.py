@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from voronoi.operators.chunks import dense_positions
 from voronoi.operators import chunks as CH
+from voronoi.operators.neighbours import compare_neighbours
 
 
 def _expected_chunks(n: int, c: int) -> list[tuple[int, int]]:
@@ -74,8 +75,7 @@ def test_positions_for_many_groups_and_one_hot_group(spark):
         [(f"item-{i}", (i * 7) % 50, i) for i in range(300)] + \
         [(f"item-{i}", 1000 + i, 10_000 + i) for i in range(0, 300, 4)]
     df = spark.createDataFrame(rows, "item string, t bigint, id bigint").repartition(7)
-    out = CH.dense_positions(df, ["item"], "t", tiebreak=["id"], ranges=16,
-                             broadcast_offsets=False).collect()
+    out = CH.dense_positions(df, ["item"], "t", tiebreak=["id"], ranges=16).collect()
     by_item: dict = {}
     for item, t, i in rows:
         by_item.setdefault(item, []).append((t, i))
@@ -95,3 +95,38 @@ def test_position_plan_does_not_grow_with_ranges(spark):
         plans.append(len(got._jdf.queryExecution().optimizedPlan().toString()))
         assert got.where("pos <> id div 3").count() == 0
     assert plans[1] < 1.2 * plans[0]
+
+
+def test_blocks_are_right_in_any_order_of_rows(spark):
+    rows = [(g, i, [float(i), -float(i)]) for g in "ab" for i in range(50)]
+    df = spark.createDataFrame(rows, "grp string, point_id bigint, features array<float>")
+    chunked = CH.balanced_chunks(df, ["grp"], "point_id", 3, ranges=4).repartition(5)
+    cells = CH.exploded_transpose(CH.transpose_blocks(chunked, ["grp"], block=8), ["grp"])
+    want = {(g, c, d, p, (1 - 2 * d) * float(i)) for g in "ab"
+            for i, (c, p) in enumerate(_expected_chunks(50, 3)) for d in (0, 1)}
+    got = [tuple(r) for r in cells.select("grp", "chunk_id", "dim", "chunk_pos", "value").collect()]
+    assert set(got) == want and len(got) == len(want)
+
+
+def test_a_null_group_is_numbered_too(spark):
+    df = spark.createDataFrame([(None, 3), ("a", 1), (None, 2)], "grp string, key bigint")
+    got = dense_positions(df, ["grp"], "key").collect()
+    assert {(r["grp"], r["key"], r["pos"], r["group_rows"]) for r in got} == \
+        {(None, 2, 0, 2), (None, 3, 1, 2), ("a", 1, 0, 1)}
+
+
+@pytest.mark.parametrize("ranges", [1, 3, 40])
+def test_neighbours_across_range_ends(spark, ranges):
+    # A hot group over many ranges, repeated rows, null times and rows without a group.
+    rows = [("hot", t // 2, t) for t in range(200)] + [("hot", 5, 10)] * 3 + \
+        [("one", 4, 900), ("two", None, 901), ("two", None, 901), ("two", 1, 902)] + \
+        [(None, 1, 903), (None, 2, 904)]
+    df = spark.createDataFrame(rows, "item string, t bigint, id bigint").repartition(6)
+    got = compare_neighbours(df, "item", ["t", "id"], lambda row, before: F.struct(
+        row["id"].alias("id"), before["id"].alias("before")), ranges=ranges)
+    assert sorted(map(tuple, got.collect())) == [(i, i - 1) for i in range(1, 200)] + [(902, 901)]
+
+
+def test_neighbours_of_an_empty_table(spark):
+    df = spark.createDataFrame([], "item string, t bigint")
+    assert compare_neighbours(df, "item", ["t"], lambda a, b: F.struct(a["t"])).count() == 0

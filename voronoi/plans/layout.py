@@ -110,8 +110,7 @@ def chunked_labels(t: Tables) -> DataFrame:
     blank = F.array_repeat(F.lit(None).cast("float"), F.coalesce(F.col("dim"), F.lit(0)))
     laid_out = chunked.withColumn(
         "features", F.when(usable_vector("features", "dim"), F.col("features")).otherwise(blank))
-    values = CH.transpose_blocks(laid_out, ["collection_id"], id_col="point_id")
-    blocks = A.assign_blocks(CH.gathered_blocks(values, ["collection_id"]),
+    blocks = A.assign_blocks(CH.column_blocks(laid_out, ["collection_id"]),
                              active_centroids(t.codebooks, t.collections))
     return (blocks.select("collection_id", "chunk_id", "first_pos",
                           F.posexplode(F.arrays_zip("ids", "labels")).alias("i", "row"))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from voronoi.functions.timestamps import utc_date
 from voronoi.functions.vectors import squared_distance, vector_problem
-from voronoi.operators import chunks as CH
 from voronoi.operators import codebooks as CB
+from voronoi.operators.neighbours import compare_neighbours
 from voronoi.sources.storage import fresh_dir
 from voronoi.sources.tables import Tables
 
@@ -120,25 +120,15 @@ def latest_point_per_item(spark: SparkSession, base_dir: str) -> DataFrame:
 def squared_distance_to_previous(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far each re-ingested item moved: distance to its previous version's vector.
 
-    Versions are numbered within their item in (ingested_at, point_id) order
-    by ``dense_positions``, which splits every item by ingestion-time ranges,
-    so an item with a huge number of versions is spread over many tasks. Only
-    ids and times are numbered and paired; the vectors join the pairs at the end.
+    All rows are put in (item_key, ingested_at, point_id) order by range partitions, so an
+    item with a huge number of versions is spread over many tasks, and each is compared with
+    the row before it. Vectors are shuffled once; repeated deliveries count once.
     """
-    points = Tables(spark, base_dir).point_vectors
-    versions = points.select("item_key", "point_id", F.unix_micros("ingested_at").alias("_t")) \
-        .dropDuplicates(["point_id"])
-    numbered = CH.dense_positions(versions, ["item_key"], "_t", tiebreak=["point_id"],
-                                  pos_col="version", broadcast_offsets=False)
-    prev = numbered.select("item_key", (F.col("version") + 1).alias("version"),
-                           F.col("point_id").alias("prev_point_id"))
-    pairs = numbered.join(prev, ["item_key", "version"]).select("point_id", "prev_point_id")
-    vectors = points.select("point_id", "features").dropDuplicates(["point_id"])
-    before = vectors.select(F.col("point_id").alias("prev_point_id"),
-                            F.col("features").alias("_prev"))
-    return (pairs.join(vectors, "point_id").join(before, "prev_point_id")
-            .select("point_id", "prev_point_id",
-                    squared_distance("features", "_prev").alias("sq_dist")))
+    points = Tables(spark, base_dir).point_vectors.select(
+        "item_key", "ingested_at", "point_id", "features")
+    return compare_neighbours(points, "item_key", ["ingested_at", "point_id"], lambda row, before: F.struct(
+        row["point_id"].alias("point_id"), before["point_id"].alias("prev_point_id"),
+        squared_distance(row["features"], before["features"]).alias("sq_dist")))
 
 
 def validate_codebooks(spark: SparkSession, base_dir: str) -> DataFrame:
