@@ -13,6 +13,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from voronoi.operators import assign as A
 from voronoi.plans import labelling
 from voronoi.sources.tables import read_table
 from voronoi.streaming import jobs as streams
@@ -48,6 +49,29 @@ def test_assign_stream_restart(spark, small_dir):
     assert Counter(map(tuple, final.collect())) == Counter(map(tuple, batch.collect()))
 
 
+@pytest.mark.parametrize("first_limit", [30, A.MAX_BROADCAST_VALUES])
+def test_assign_stream_restart_with_codebooks_over_the_limit(spark, small_dir, monkeypatch,
+                                                             first_limit):
+    # The codebooks are over the limit in both runs, or outgrow it between them.
+    limits = iter([first_limit, 30])
+
+    def run(*paths):
+        monkeypatch.setattr(A, "MAX_BROADCAST_VALUES", next(limits))
+        monkeypatch.setattr(A, "_assign_in_blocks", in_few_blocks)
+        return streams.run_assign_stream(spark, small_dir, *paths)
+
+    whole = A._assign_in_blocks
+
+    def in_few_blocks(points, centroids, key, features, precision, values):
+        monkeypatch.setattr(A, "MAX_BROADCAST_VALUES", values)  # two blocks
+        return whole(points, centroids, key, features, precision, values)
+
+    got = _in_two_runs(spark, small_dir, "point_vectors", "point_id", run)
+    want = labelling.labelled_points(spark, small_dir).select(
+        "point_id", "collection_id", "cluster_id", "sq_dist")
+    assert got == Counter(map(str, want.collect()))
+
+
 def test_cluster_sizes_restart_counts_once(spark, small_dir):
     root, src, files = _split(spark, small_dir, "point_vectors", "point_id", 3)
     sink, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")

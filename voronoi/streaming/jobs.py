@@ -22,7 +22,7 @@ from voronoi.operators import assign as A
 from voronoi.operators.codebooks import active_centroids
 from voronoi.plans.feed import KNOWN_OPS, latest_item_rows, normalised_op
 from voronoi.plans.quality import with_problem
-from voronoi.sources.storage import fresh_dir
+from voronoi.sources.storage import fresh_dir, kept_table
 from voronoi.sources.tables import SCHEMAS, Tables, table_path
 from voronoi.streaming import state
 
@@ -57,18 +57,47 @@ def _jobs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 # -- labelling streams -------------------------------------------------------
 
+def _append_labels(points: DataFrame, store: Tables, columns: list[str], sink: str,
+                   checkpoint: str) -> DataFrame:
+    """Label a stream and append ``columns`` to Parquet files under ``sink``.
+
+    Codebooks that fit the broadcast budget label the stream in place. Larger ones are searched
+    block by block within each micro-batch, which then writes a folder of its own; a replayed
+    batch overwrites it. Both kinds of files are read back, so codebooks may outgrow the
+    budget between two runs.
+    """
+    spark = points.sparkSession
+    centroids = active_centroids(store.codebooks, store.collections)
+    if A.codebook_size(centroids)[1] <= A.MAX_BROADCAST_VALUES:
+        labelled = A.assign_nearest(points, centroids, strategy="arrow").select(*columns)
+        _finish(labelled.writeStream.format("parquet").option("path", sink).outputMode("append"),
+                checkpoint)
+    else:
+        fixed = kept_table(centroids, "stream-centroids")
+
+        def save(batch: DataFrame, batch_id: int) -> None:
+            labelled = A.assign_nearest(batch, fixed, strategy="blocks")
+            state.write_batch(labelled.select(*columns), sink, batch_id)
+
+        _finish(points.writeStream.foreachBatch(save), checkpoint)
+    by_batch = state.read_batches(spark, sink)
+    if not state.exists(spark, f"{sink}/_spark_metadata"):
+        if by_batch is None:  # nothing has arrived yet
+            return spark.createDataFrame([], A.assign_nearest(
+                points, centroids.limit(0), strategy="arrow").select(*columns).schema)
+        return by_batch.select(*columns)
+    in_place = spark.read.parquet(sink)
+    return in_place if by_batch is None else in_place.unionByName(by_batch.select(*columns))
+
+
 def run_assign_stream(spark: SparkSession, store_dir: str, source: str, sink: str,
                       checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
     """Label a stream of point rows; appends ``point_id, collection_id, cluster_id,
     sq_dist`` to a Parquet sink."""
     t = Tables(spark, store_dir)
     points = read_stream(spark, source, "point_vectors", files_per_trigger)
-    labelled = A.assign_nearest(points, active_centroids(t.codebooks, t.collections),
-                                strategy="arrow")
-    out = labelled.select("point_id", "collection_id", "cluster_id", "sq_dist")
-    _finish(out.writeStream.format("parquet").option("path", sink).outputMode("append"),
-            checkpoint)
-    return spark.read.parquet(sink)
+    return _append_labels(points, t, ["point_id", "collection_id", "cluster_id", "sq_dist"],
+                          sink, checkpoint)
 
 
 def assign_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,12 +112,8 @@ def run_label_feed_stream(spark: SparkSession, store_dir: str, source: str, sink
     t = Tables(spark, store_dir)
     feed = read_stream(spark, source, "vector_feed", files_per_trigger)
     upserts = feed.where(normalised_op() == "upsert")
-    labelled = A.assign_nearest(upserts, active_centroids(t.codebooks, t.collections),
-                                strategy="arrow")
-    out = labelled.select("feed_seq", "item_key", "collection_id", "cluster_id", "sq_dist")
-    _finish(out.writeStream.format("parquet").option("path", sink).outputMode("append"),
-            checkpoint)
-    return spark.read.parquet(sink)
+    return _append_labels(upserts, t, ["feed_seq", "item_key", "collection_id", "cluster_id",
+                                       "sq_dist"], sink, checkpoint)
 
 
 def label_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
