@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from voronoi.llm import vector_blocks
 from voronoi.llm.collision_search import collision_threshold, nearest_vectors
 from voronoi.llm.exact_search import highest_scores, inner_products
 
@@ -60,6 +61,16 @@ def test_highest_scores(spark, vectors):
     assert highest_scores(table.limit(0), asked.limit(0)).count() == 0
 
 
+def test_many_equal_scores_are_cut_by_id(spark, monkeypatch):
+    # Small blocks: most rows tie at the k-th score, a few lie above it, in different blocks.
+    monkeypatch.setattr(vector_blocks, "VECTORS_PER_BLOCK", 20)
+    rows = [(i, [5 + (i in (77, 150)), 0]) for i in range(200)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    asked = table.where("vec_id = 3").withColumnRenamed("vec_id", "query_id")
+    got = highest_scores(table, asked, k=6).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(77, 30), (150, 30), (0, 25), (1, 25), (2, 25), (4, 25)]
+
+
 def test_large_products_are_exact_or_stop_at_the_range():
     big = np.array([[1 << 31, 3], [1 << 62, 1 << 62]])
     assert inner_products(big[:1], big).tolist() == [[(1 << 62) + 9, (1 << 63) - 1]]

@@ -3,7 +3,8 @@
 All scores are computed, block by block, but only histograms of them are
 gathered. Each pass counts scores in ranges, finds the range that holds a query's
 k-th highest score, and cuts that range into smaller ones, until it is a single
-value. A last pass keeps the scores from that value on and breaks ties by id.
+value. A last pass keeps the scores above that value, which are fewer than k, and fills
+up with scores equal to it, smaller ids first.
 """
 
 from __future__ import annotations
@@ -33,15 +34,6 @@ def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return exact
 
 
-def _top(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Places of the ``k`` highest scores, ties to smaller ids."""
-    if len(scores) > k:
-        least = np.partition(scores, len(scores) - k)[len(scores) - k]
-        near = np.flatnonzero(scores >= least)
-        return near[np.lexsort((ids[near], -scores[near]))[:k]]
-    return np.arange(len(scores))
-
-
 def highest_scores(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` highest inner products, exactly.
 
@@ -73,9 +65,12 @@ def highest_scores(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataF
         state = stored(_narrowed(counts, state, width, k), "score-ranges")
 
     def keep(block: pa.Table, part: pa.Table) -> pa.Table:
-        rows = [(own, ids[top], scores[top]) for own, low, _, ids, scores in _scored(block, part)
-                for near in [np.flatnonzero(scores >= low)]
-                for top in [near[_top(scores[near], ids[near], k)]]]
+        rows = []
+        for own, kth, above, ids, scores in _scored(block, part):
+            equal = np.flatnonzero(scores == kth)
+            equal = equal[np.argsort(ids[equal], kind="stable")[:k - above]]
+            taken = np.concatenate([np.flatnonzero(scores > kth), equal])
+            rows.append((own, ids[taken], scores[taken]))
         return _table(rows, ("query_id", "vec_id", "score"))
 
     found = search_blocks(vectors, asked.join(state, "query_id"), keep,
@@ -107,17 +102,19 @@ def _table(rows: list[tuple[int, np.ndarray, np.ndarray]], names: tuple[str, ...
 def _histograms(vectors: DataFrame, queries: DataFrame, span: int, width: int, k: int) -> DataFrame:
     """``query_id, bin, n``: scores of each query's current range by bins of ``width``.
 
-    A block only reports its ``k`` highest scores in the range: lower ones cannot be the k-th.
+    A block counts all its scores in the range. It leaves out bins below its own k-th score, as
+    the k-th of all blocks cannot lie there.
     """
     def count(block: pa.Table, part: pa.Table) -> pa.Table:
         rows = []
-        for own, low, _, ids, scores in _scored(block, part):
-            near = np.flatnonzero((scores >= low) & (scores <= min(low + span - 1, _LARGEST)))
-            top = near[_top(scores[near], ids[near], k)]
+        for own, low, above, _, scores in _scored(block, part):
+            near = scores[(scores >= low) & (scores <= min(low + span - 1, _LARGEST))]
             # Differences may pass the signed range; unsigned ones do not.
-            offset = scores[top].astype(np.uint64) - np.int64(low).astype(np.uint64)
-            rows.append((own, *np.unique((offset // np.uint64(width)).astype(np.int64),
-                                         return_counts=True)))
+            offset = near.astype(np.uint64) - np.int64(low).astype(np.uint64)
+            n = np.bincount((offset // np.uint64(width)).astype(np.int64), minlength=1)
+            higher = np.cumsum(n[::-1])[::-1] - n
+            bins = np.flatnonzero((n > 0) & (higher < k - above))
+            rows.append((own, bins, n[bins]))
         return _table(rows, ("query_id", "bin", "n"))
 
     return search_blocks(vectors, queries, count, "query_id long, bin long, n long") \
