@@ -4,7 +4,7 @@ A source's share of the mix is a number of words. Every document first gets the
 whole copies that are certain; the fraction left over is its inclusion
 probability for one more copy. Documents are ranked by random odds divided by
 inclusion odds, and each source takes documents in that order until its words
-are reached. The random number of a document is a hash of its id, so the same
+are reached. The random number of a document is a hash of its id and text, so the same
 input always gives the same mix.
 """
 
@@ -51,12 +51,7 @@ def source_targets(totals: DataFrame, weights: tuple[float, ...], budget: float,
                            F.least("most", share).alias("target"))
 
 
-def _uniform(seed: int, key: Column) -> Column:
-    """A number strictly between 0 and 1 that depends on the key alone."""
-    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 12) + 0.5) / float(1 << 52)
-
-
-def _place_in_ranking(rows: DataFrame, sources: DataFrame, most_copies: int, seed: int) -> DataFrame:
+def _place_in_ranking(rows: DataFrame, sources: DataFrame, most_copies: int) -> DataFrame:
     """Rows with their source's columns, the ``whole`` copies that are certain, and ``rank``, from 0 to 1.
 
     ``rank`` orders the documents that can get one more copy; it is null for the others.
@@ -64,7 +59,8 @@ def _place_in_ranking(rows: DataFrame, sources: DataFrame, most_copies: int, see
     expected = F.least(
         F.lit(float(most_copies)),
         F.coalesce(F.try_divide(F.col("target") * F.col("_preference"), "preferred"), F.lit(0.0)))
-    odds = _uniform(seed, F.col("_id"))
+    # A number strictly between 0 and 1.
+    odds = (F.shiftrightunsigned("_draw", 12) + 0.5) / float(1 << 52)
     chance = F.col("expected") - F.col("whole")
     # Random odds over inclusion odds, brought to 0..1 without changing the order.
     rank = odds * (1 - chance) / (odds * (1 - chance) + (1 - odds) * chance)
@@ -92,13 +88,13 @@ def _last_taken(ranked: DataFrame) -> DataFrame:
         steps, F.col("of").eqNullSafe(F.col("in_source")) & (F.col("step") == F.col("in_step"))) \
         .withColumn("rest", F.col("target") - F.col("certain"))
     before_cut = placed.where("before + words <= rest")
-    within = Window.partitionBy("in_source", "step").orderBy("rank", "_id", "_size") \
+    within = Window.partitionBy("in_source", "step").orderBy("rank", "_draw", "_size") \
         .rowsBetween(Window.unboundedPreceding, 0)
     cut = placed.where("before < rest and before + words > rest") \
         .withColumn("upto", F.col("before") + F.sum("_size").over(within)) \
         .where(F.col("upto") - F.col("_size") / 2 <= F.col("rest")).drop("upto")
     return before_cut.unionByName(cut).groupBy("in_source").agg(
-        F.max(F.struct("rank", "_id", "_size")).alias("last"))
+        F.max(F.struct("rank", "_draw", "_size")).alias("last"))
 
 
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2),
@@ -112,14 +108,15 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2),
     1). Without it all documents of a source are equally likely.
 
     Each source's words differ from its target by at most half of one document, the
-    last one taken. A null text has no words. A null source is a source of its own.
-    Repeated rows get the same number of copies. An empty table gives an empty mix. Columns named like the
+    last one taken. A null text has no words. A null source is a source of its own. Null and repeated
+    ids are told apart by their texts. Rows that repeat both id and text get the same number of copies
+    and count as one document in the limit above. An empty table gives an empty mix. Columns named like the
     results are replaced.
     """
     wanted = F.lit(1.0) if preference is None else F.coalesce(
         F.when(F.col(preference) > 0, F.col(preference).cast("double")), F.lit(1.0))
     keys = {
-        "_id": F.col("doc_id").cast("long"), "_source": F.col("source").cast("string"),
+        "_draw": F.xxhash64(F.lit(seed), "doc_id", "text"), "_source": F.col("source").cast("string"),
         "_size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
         "_preference": wanted}
     sizes = stored(documents.select(*[c.alias(n) for n, c in keys.items()]), "document-sizes")
@@ -127,15 +124,17 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2),
         F.sum("_size").alias("source_size"),
         F.sum(F.col("_size") * F.col("_preference")).alias("preferred"))
     sources = stored(source_targets(totals, weights, budget, most_copies), "source-targets")
-    cuts = _last_taken(_place_in_ranking(sizes, sources, most_copies, seed))
+    cuts = _last_taken(_place_in_ranking(sizes, sources, most_copies))
     sources = stored(sources.join(cuts, F.col("of").eqNullSafe(F.col("in_source")), "left")
                      .drop("in_source"), "source-cuts")
 
     results = ("size", "source_size", "target", "copies")
     kept = [c for c in documents.columns if c not in results]
-    extra = F.coalesce(F.struct("rank", "_id", "_size") <= F.col("last"), F.lit(False)) \
+    extra = F.coalesce(F.struct("rank", "_draw", "_size") <= F.col("last"), F.lit(False)) \
         & F.col("rank").isNotNull()
-    return _place_in_ranking(documents.select(*kept, *[c.alias(n) for n, c in keys.items()]),
-                             sources, most_copies, seed).select(
-        *kept, F.col("_size").alias("size"), "source_size", "target",
+    # Packed in one column, the documents' columns cannot clash with those of the ranking.
+    packed = documents.select(F.struct(*kept).alias("_document"),
+                              *[c.alias(n) for n, c in keys.items()])
+    return _place_in_ranking(packed, sources, most_copies).select(
+        *[F.col("_document")[c].alias(c) for c in kept], F.col("_size").alias("size"), "source_size", "target",
         (F.col("whole") + extra.cast("long")).alias("copies"))
