@@ -122,6 +122,7 @@ def candidate_rules(documents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
         .where("found = of").groupBy("doc_id").agg(F.collect_set("kind").alias("kinds"))
 
 
+_SPANS_PER_LIST = 256
 SPANS = T.ArrayType(T.StructType([
     T.StructField("start", T.IntegerType()), T.StructField("rule", T.IntegerType()),
     T.StructField("kind", T.StringType()), T.StructField("end", T.IntegerType())]))
@@ -146,9 +147,23 @@ def _spans(rule: Rule, number: int, text: Column) -> Column:
         return F.struct(end.alias("at"), F.when(keep, F.concat(state["spans"], span))
                         .otherwise(state["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    def all_spans(steps: Column) -> Column:
+        # A list is copied whenever it grows. Lists of a few hundred spans, put together at the
+        # end, keep the time near the number of matches in texts that hold very many.
+        def add_part(state: Column, first: Column) -> Column:
+            return F.aggregate(
+                F.slice(steps, first, _SPANS_PER_LIST),
+                F.struct(state["at"].alias("at"), none.alias("spans")), add,
+                lambda s: F.struct(s["at"].alias("at"),
+                                   F.concat(state["lists"], F.array(s["spans"])).alias("lists")))
+
+        start = F.struct(F.lit(0).alias("at"), F.array(none).alias("lists"))
+        firsts = F.sequence(F.lit(1), F.size(steps), F.lit(_SPANS_PER_LIST))
+        return F.aggregate(firsts, start, add_part, lambda s: F.flatten(s["lists"]))
+
+    # Inside a lambda the steps have a name, so they are computed once.
     return F.when(F.regexp_like(text, pattern),
-                  F.aggregate(steps, start, add, lambda s: s["spans"])).otherwise(none)
+                  F.transform(F.array(steps), all_spans)[0]).otherwise(none)
 
 
 def find_secrets(documents: DataFrame,
@@ -180,17 +195,31 @@ def find_secrets(documents: DataFrame,
 def redact_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``documents`` with every secret in ``text`` replaced by ``mark``; overlapping spans share one."""
     found = find_secrets(documents)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def cut(state: Column, span: Column) -> Column:
         fresh = span["start"] >= state["at"]
-        piece = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
+        piece = F.substring(state["near"], state["at"] - state["first"] + 1, span["start"] - state["at"])
         return F.struct(
             F.greatest(state["at"], span["end"]).alias("at"),
             F.when(fresh, F.concat(state["text"], piece, F.lit(mark)))
-            .otherwise(state["text"]).alias("text"))
-
-    clean = F.aggregate("secrets", start, cut, lambda s: F.concat(
-        s["text"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
+            .otherwise(state["text"]).alias("text"), state["first"].alias("first"),
+            state["near"].alias("near"))
+
+    # Finding a place in a text takes time in proportion to the place. So a few hundred spans at a
+    # time are cut out of the stretch of text that holds them.
+    def cut_part(state: Column, number: Column) -> Column:
+        spans = F.slice("secrets", number, _SPANS_PER_LIST)
+        stop = F.array_max(F.transform(spans, lambda s: s["end"]))
+        near = F.substring(F.col("text"), state["at"] + 1, stop - state["at"])
+        return F.aggregate(
+            spans, F.struct(state["at"].alias("at"), F.lit("").alias("text"),
+                            state["at"].alias("first"), near.alias("near")), cut,
+            lambda s: F.struct(s["at"].alias("at"),
+                               F.concat(state["parts"], F.array(s["text"])).alias("parts")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array(F.lit("")).alias("parts"))
+    numbers = F.sequence(F.lit(1), F.size("secrets"), F.lit(_SPANS_PER_LIST))
+    clean = F.aggregate(numbers, start, cut_part, lambda s: F.concat(
+        F.array_join(s["parts"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
     text = F.when(F.size("secrets") > 0, clean).otherwise(F.col("text"))
     return found.withColumn("text", text).drop("secrets").select(*documents.columns)
