@@ -117,26 +117,27 @@ class TokenAutomaton:
     def encode(self, word: str) -> list[int]:
         """Ids on the one path that spells the word.
 
-        Longer tokens are tried first. Only one path leads to any place in the word, so a
-        place that turned out a dead end is never tried again.
+        The word is read once from left to right. Exactly one path leads to any place in it, so each
+        place has one state, reached by one transition, and no transition is ever taken back.
         """
         if not word:
             return []
-        path: list[tuple[str, list]] = []
-        tried = set()
-        edges, arcs = self.edges[0], self._arcs(word, 0)
-        while True:
-            while arcs:
-                stop, token, number = arcs.pop()
+        size = len(word)
+        # The place where the token that ends here starts, and that token.
+        came: list[tuple[int, str] | None] = [None] * (size + 1)
+        edges = self.edges[0]
+        for place in range(size):
+            if place:
+                edges = self.edges[self.state.get(came[place][1], 0)]
+            for stop, token, number in self._arcs(word, place):
                 # An odd position in the list of range limits means inside a range.
-                if stop not in tried and not bisect_right(edges, number) & 1:
-                    path.append((token, arcs))
-                    if stop == len(word):
-                        return [self.ids[t] for t, _ in path]
-                    tried.add(stop)
-                    edges, arcs = self.edges[self.state.get(token, 0)], self._arcs(word, stop)
-            _, arcs = path.pop()
-            edges = self.edges[self.state.get(path[-1][0], 0)] if path else self.edges[0]
+                if came[stop] is None and not bisect_right(edges, number) & 1:
+                    came[stop] = (place, token)
+        ids, place = [], size
+        while place:
+            place, token = came[place]
+            ids.append(self.ids[token])
+        return ids[::-1]
 
 
 def byte_letters() -> list[str]:
