@@ -93,26 +93,13 @@ class TokenAutomaton:
                 else:
                     edges += (start, stop)
             self.state[token] = states.setdefault(tuple(edges), len(states))
-        self.edges = list(states)
-        for token in [*self.number]:  # beginnings of tokens that are no tokens themselves
+        edges = list(states)
+        # Number, id and next state of every token. Beginnings of tokens that are none get -1.
+        self.arcs = {token: (number, self.ids[token], edges[self.state.get(token, 0)])
+                     for token, number in self.number.items()}
+        for token in self.number:
             for stop in range(1, len(token)):
-                self.number.setdefault(token[:stop], -1)
-
-    def _arcs(self, word: str, start: int) -> list[tuple[int, str, int]]:
-        """(end, token, number) of the tokens that the word continues with, shortest first."""
-        arcs, size = [], len(word)
-        for stop in range(start + 1, size):
-            token = word[start:stop]
-            number = self.number.get(token)
-            if number is None:
-                return arcs  # no token starts like this
-            if number >= 0:
-                arcs.append((stop, token, number))
-        token = word[start:] + self.end_of_word
-        number = self.number.get(token, -1)
-        if number >= 0:
-            arcs.append((size, token, number))
-        return arcs
+                self.arcs.setdefault(token[:stop], (-1, -1, ()))
 
     def encode(self, word: str) -> list[int]:
         """Ids on the one path that spells the word.
@@ -122,21 +109,26 @@ class TokenAutomaton:
         """
         if not word:
             return []
-        size = len(word)
-        # The place where the token that ends here starts, and that token.
-        came: list[tuple[int, str] | None] = [None] * (size + 1)
-        edges = self.edges[0]
+        size, arcs = len(word), self.arcs
+        # For each place: where the token that ends here starts, its id, and the state it leads to.
+        came: list[tuple[int, int, tuple[int, ...]] | None] = [None] * (size + 1)
+        came[0] = (0, -1, ())
         for place in range(size):
-            if place:
-                edges = self.edges[self.state.get(came[place][1], 0)]
-            for stop, token, number in self._arcs(word, place):
+            edges = came[place][2]
+            for stop in range(place + 1, size + 1):
+                token = word[place:stop]
+                arc = arcs.get(token if stop < size else token + self.end_of_word)
+                if arc is None:
+                    break  # no token starts like this
+                number, found, after = arc
                 # An odd position in the list of range limits means inside a range.
-                if came[stop] is None and not bisect_right(edges, number) & 1:
-                    came[stop] = (place, token)
+                if number >= 0 and came[stop] is None and not (
+                        edges and bisect_right(edges, number) & 1):
+                    came[stop] = (place, found, after)
         ids, place = [], size
         while place:
-            place, token = came[place]
-            ids.append(self.ids[token])
+            place, found, _ = came[place]
+            ids.append(found)
         return ids[::-1]
 
 
