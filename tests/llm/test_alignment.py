@@ -9,11 +9,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from voronoi.llm.alignment import align_tokens, count_links, gallop
+from voronoi.llm import alignment
+from voronoi.llm.alignment import align_tokens, count_links, gallop, overlaps
 from voronoi.llm.bpe import byte_letters
 from voronoi.llm.queries import aligned_tokens
 
@@ -97,3 +99,26 @@ def test_pairs_beyond_the_broadcast_and_odd_rows(spark, texts):
                for most in (0, 20, 1 << 20)]
     assert results[0] == results[1] == results[2] and len(results[0]) == len(rows)
     assert count_links(align_tokens(table.limit(0), BYTE, PIECE)).count() == 0
+
+
+def test_repeated_words_are_aligned_once(monkeypatch):
+    """Rows agree with those of whole texts, whether words are kept or not."""
+    with open(BYTE, encoding="utf-8") as first, open(PIECE, "rb") as second:
+        pair = alignment.TokenizerPair(first.read(), second.read())
+    # Made-up texts; one tokenizer changes the tab and the ligature.
+    texts = ["the unbelievable the e-mail", "e-mail the the\n", "a tab\tin the text", "x  y", None, "",
+             "the unbelievable ﬁ end", "in the end"]
+    part = pa.record_batch({"doc_id": list(range(len(texts))), "text": texts})
+    with monkeypatch.context() as patch:
+        patch.setattr(pair, "separable", lambda text: False)
+        whole = alignment.Alignments(pair).align(part)
+
+    aligned = []
+    monkeypatch.setattr(alignment, "overlaps", lambda *lists: aligned.append(len(lists[1]) - 1)
+                        or overlaps(*lists))
+    for most, distinct in ((0, 4), (1000, 0)):
+        words = alignment.Alignments(pair, most)
+        assert words.align(part).equals(whole)
+        aligned.clear()
+        assert words.align(part.slice(0, 2)).equals(whole.slice(0, 2))
+        assert sum(aligned) == distinct

@@ -3,7 +3,8 @@
 Tokens of both cut a text's bytes at their ends. The shorter list of ends drives a galloping
 search into the longer one: steps that double in size, then a binary search between the last two.
 Ends found in both lists cut the tokens into groups, and the differences of neighbouring ranks
-tell which tokens overlap. Across all documents, the links of two ids are then counted.
+tell which tokens overlap. Where both tokenizers cut at every space, a word is aligned once and its
+groups and links are kept for the next time. Across all documents, the links of two ids are then counted.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voronoi.llm.pieces import PieceIds, pack
 from voronoi.llm.storage import stored
 from voronoi.llm.token_files import TextTokenizer
 from voronoi.llm.words import slices
@@ -111,12 +112,12 @@ class PieceTokenizer:
         self.by_word = all(_SPACE not in n[1:] or not n.strip(_SPACE) for n in names)
         self.spelled = [bytes.fromhex(_BYTE.fullmatch(n)[1]) if self.model.is_byte(i) else
                         n.replace(_SPACE, " ").encode() for i, n in enumerate(names)]
-        self.words = PieceIds(lambda words: [
-            pack(ids) for ids in self.model.encode(words, num_threads=1)])
+
+    def separable(self, text: str) -> bool:
+        """Whether the words between the text's spaces have the same ids on their own."""
+        return self.by_word and bool(text) and "  " not in text and text[0] != " " != text[-1]
 
     def encode(self, text: str) -> np.ndarray:
-        if self.by_word and text and "  " not in text and text[0] != " " and text[-1] != " ":
-            return self.words.of(text.split(" "))
         return np.array(self.model.encode(text, num_threads=1), np.int32)
 
 
@@ -137,62 +138,162 @@ class TokenizerPair:
         self.labels = [f"{i}{mark}" for count, marks in ((size, ",|"), (len(self.length_b), ",;"))
                        for i in range(count) for mark in marks]
 
+    def separable(self, text: str) -> bool:
+        """Whether both encode the words between the text's spaces on their own."""
+        return self.b.separable(text) and self.a.separable(" " + text)
+
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids of both for a space and the text; none if either doesn't spell exactly that."""
         if text:
             a, b = self.a.encode(" " + text), self.b.encode(text)
-            whole = (" " + text).encode()
-            if _joined(self.spelled_a, a, b"") == whole == _joined(self.b.spelled, b, b""):
+            if self._spell(a, b, text):
                 return a, b
         return np.zeros(0, np.int32), np.zeros(0, np.int32)
 
+    def _spell(self, a: np.ndarray, b: np.ndarray, text: str) -> bool:
+        return _joined(self.spelled_a, a, b"") == (" " + text).encode() == _joined(
+            self.b.spelled, b, b"")
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, ...]:
+        """Ids and where each word's begin, for both; none for a word that either doesn't spell."""
+        text = " ".join(words)
+        a, lists = self.a.by_words(" " + text), self.b.model.encode(words, num_threads=1)
+        b = np.fromiter(chain.from_iterable(lists), np.int32)
+        first_b = _edges(list(map(len, lists)))
+        ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        first_a = np.searchsorted(_edges(self.length_a[a])[1:], np.append(0, ends), side="right")
+        if self._spell(a, b, text) and (_edges(self.length_b[b])[first_b[1:]] == ends).all():
+            return a, first_a, b, first_b
+        packed = self.a.after_space(words)
+        a, first_a = np.frombuffer(b"".join(packed), np.int32), _edges([len(p) // 4 for p in packed])
+        good = np.array([self._spell(a[first_a[i]:first_a[i + 1]], b[first_b[i]:first_b[i + 1]], w)
+                         for i, w in enumerate(words)])
+        size_a, size_b = np.diff(first_a), np.diff(first_b)
+        return (a[np.repeat(good, size_a)], _edges(size_a * good),
+                b[np.repeat(good, size_b)], _edges(size_b * good))
+
+
+def _edges(sizes: np.ndarray | list[int]) -> np.ndarray:
+    """Where parts of these sizes begin, and the end of the last one."""
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
 
 def _joined(table: list, numbers: np.ndarray, empty):
     """The table's entries for all numbers, one after the other; long lists go in parts."""
-    return empty.join(empty.join(map(table.__getitem__, numbers[at:at + _PART].tolist()))
+    if len(numbers) <= _PART:
+        return empty.join(map(table.__getitem__, numbers.tolist()))
+    return empty.join(_joined(table, numbers[at:at + _PART], empty)
                       for at in range(0, len(numbers), _PART))
 
 
+class Alignments:
+    """Aligns texts, and keeps the alignments of the first ``most`` distinct words.
+
+    Every entry, a word or a whole text, has four counts (tokens of a, tokens of b, groups and
+    links), its groups as text, and its links as numbers ``a * size of b + b``.
+    """
+
+    def __init__(self, pair: TokenizerPair, most: int = 500_000):
+        self.pair, self.most = pair, most
+        self.place: dict[str, int] = {}
+        self.counts = np.zeros((0, 4), np.int32)
+        self.groups: list[str] = []
+        self.links = np.zeros(0, np.int64)
+
+    def _add(self, a: np.ndarray, first_a: np.ndarray, b: np.ndarray, first_b: np.ndarray) -> None:
+        pair = self.pair
+        found = overlaps(np.cumsum(pair.length_a[a]), first_a, np.cumsum(pair.length_b[b]), first_b)
+
+        # Each group's ids of a come before its ids of b.
+        group_a = np.cumsum(found.common_a) - found.common_a
+        group_b = np.cumsum(found.common_b) - found.common_b
+        last_a = np.concatenate([[0], np.flatnonzero(found.common_a) + 1])
+        last_b = np.concatenate([[0], np.flatnonzero(found.common_b) + 1])
+        labels = np.zeros(len(a) + len(b), np.int64)
+        labels[np.arange(len(a)) + last_b[group_a]] = 2 * a.astype(np.int64) + found.common_a
+        labels[np.arange(len(b)) + last_a[group_b + 1]] = \
+            2 * (b.astype(np.int64) + len(pair.length_a)) + found.common_b
+        edges = (first_a + first_b).tolist()
+        self.groups += [_joined(pair.labels, labels[lo:hi], "")[:-1]
+                        for lo, hi in zip(edges[:-1], edges[1:], strict=True)]
+
+        order = np.argsort(found.link_a, kind="stable")
+        link_a, link_b = found.link_a[order], found.link_b[order]
+        self.links = np.concatenate([
+            self.links, a[link_a] * np.int64(len(pair.length_b)) + b[link_b]])
+        self.counts = np.concatenate([self.counts, np.stack([np.diff(n) for n in (
+            first_a, first_b, _edges(found.common_a)[first_a], np.searchsorted(link_a, first_a))],
+            1).astype(np.int32)])
+
+    def align(self, part: pa.RecordBatch) -> pa.RecordBatch:
+        """The columns of ``align_tokens`` for some texts."""
+        texts = [t or "" for t in part.column("text").to_pylist()]
+        apart = [self.pair.separable(t) for t in texts]
+        # A text that isn't separable is one entry of its own.
+        rows = [t.split(" ") if a else [""] for t, a in zip(texts, apart, strict=True)]
+        first = _edges(list(map(len, rows)))
+        words = list(chain.from_iterable(rows))
+        entries = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
+        whole = first[:-1][~np.array(apart, bool)]
+        entries[whole] = 0
+        missing = np.flatnonzero(entries < 0)
+        unknown = [words[i] for i in missing.tolist()]
+
+        known = len(self.groups)
+        new = dict(zip(dict.fromkeys(unknown), count(known)))
+        entries[missing] = [new[w] for w in unknown]
+        entries[whole] = known + len(new) + np.arange(len(whole))
+        if new:
+            self._add(*self.pair.encode_words(list(new)))
+        kept = len(new) if known + len(new) <= self.most else 0
+        if kept:
+            self.place.update(new)
+        if len(whole):
+            encoded = [self.pair.encode(t) for t, a in zip(texts, apart, strict=True) if not a]
+            self._add(*chain.from_iterable((np.concatenate(ids), _edges(list(map(len, ids))))
+                                           for ids in zip(*encoded, strict=True)))
+        # A word that is not spelled leaves its text without tokens.
+        spoilt = np.logical_or.reduceat(self.counts[entries, 0] == 0, first[:-1])
+        if spoilt.any():
+            size = np.diff(first)
+            entries = entries[~np.repeat(spoilt, size)]
+            first = _edges(np.where(spoilt, 0, size))
+        result = self._put_together(part.column("doc_id"), entries, first)
+
+        # Other entries are not kept.
+        del self.groups[known + kept:]
+        self.counts = self.counts[:known + kept]
+        self.links = self.links[:self.counts[:, 3].sum()]
+        return result
+
+    def _put_together(self, ids: pa.Array, entries: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
+        """The result for texts that consist of the entries from one of ``first`` to the next."""
+        counts = [np.diff(_edges(self.counts[entries, n])[first]) for n in range(4)]
+        edges = first.tolist()
+        groups = [";".join(map(self.groups.__getitem__, entries[lo:hi].tolist()))
+                  for lo, hi in zip(edges[:-1], edges[1:], strict=True)]
+
+        size = self.counts[entries, 3]
+        begin = _edges(self.counts[:, 3])[entries] - _edges(size)[:-1]
+        links = self.links[np.repeat(begin, size) + np.arange(size.sum())]
+        width = len(self.pair.length_b)
+        span = len(self.pair.length_a) * width
+        links = np.sort(links + np.repeat(np.arange(len(ids)) * span, counts[3]))
+        fresh = np.flatnonzero(np.diff(links, prepend=-1))
+        distinct = links[fresh]
+        lists = pa.array(np.searchsorted(distinct, np.arange(len(ids) + 1) * span).astype(np.int32))
+        a, b = np.divmod(distinct % span, width)
+        return pa.RecordBatch.from_arrays(
+            [ids, *(pa.array(n, pa.int64()) for n in counts), pa.array(groups, pa.string()),
+             pa.ListArray.from_arrays(lists, pa.array(a << 32 | b)),
+             pa.ListArray.from_arrays(lists, pa.array(np.diff(fresh, append=len(links)), pa.int32()))],
+            ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
+
+
 @lru_cache(maxsize=1)
-def _worker_pair(first: str, second: str) -> TokenizerPair:
-    """This Python worker's tokenizers; they keep their words from task to task."""
-    return TokenizerPair(first, second)
-
-
-def _aligned(part: pa.RecordBatch, pair: TokenizerPair) -> pa.RecordBatch:
-    encoded = [pair.encode(t or "") for t in part.column("text").to_pylist()]
-    a, b = (np.concatenate([e[side] for e in encoded]) for side in (0, 1))
-    first_a, first_b = (np.concatenate([[0], np.cumsum([len(e[side]) for e in encoded])])
-                        for side in (0, 1))
-    found = overlaps(np.cumsum(pair.length_a[a]), first_a, np.cumsum(pair.length_b[b]), first_b)
-
-    # Each group's ids of a come before its ids of b.
-    group_a = np.cumsum(found.common_a) - found.common_a
-    group_b = np.cumsum(found.common_b) - found.common_b
-    last_a = np.concatenate([[0], np.flatnonzero(found.common_a) + 1])
-    last_b = np.concatenate([[0], np.flatnonzero(found.common_b) + 1])
-    labels = np.zeros(len(a) + len(b), np.int64)
-    labels[np.arange(len(a)) + last_b[group_a]] = 2 * a.astype(np.int64) + found.common_a
-    labels[np.arange(len(b)) + last_a[group_b + 1]] = \
-        2 * (b.astype(np.int64) + len(pair.length_a)) + found.common_b
-    edges = first_a + first_b
-    groups = [_joined(pair.labels, labels[lo:hi], "")[:-1]
-              for lo, hi in zip(edges[:-1], edges[1:], strict=True)]
-
-    text = np.searchsorted(first_a, found.link_a, side="right") - 1
-    ids = a[found.link_a].astype(np.int64) << 32 | b[found.link_b]
-    order = np.lexsort((ids, text))
-    text, ids = text[order], ids[order]
-    fresh = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (ids[1:] != ids[:-1])])
-                           [:len(ids)])
-    lists = pa.array(np.searchsorted(text[fresh], np.arange(len(encoded) + 1)).astype(np.int32))
-    groups_before = np.concatenate([[0], np.cumsum(found.common_a)])[first_a]
-    return pa.RecordBatch.from_arrays(
-        [part.column("doc_id"), *(pa.array(np.diff(n), pa.int64()) for n in (
-            first_a, first_b, groups_before, np.searchsorted(text, np.arange(len(encoded) + 1)))),
-         pa.array(groups), pa.ListArray.from_arrays(lists, pa.array(ids[fresh])),
-         pa.ListArray.from_arrays(lists, pa.array(np.diff(np.append(fresh, len(ids))), pa.int32()))],
-        ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
+def _worker_alignments(first: str, second: bytes) -> Alignments:
+    """This Python worker's tokenizers; their words stay known from task to task."""
+    return Alignments(TokenizerPair(first, second))
 
 
 def align_tokens(documents: DataFrame, byte_bpe_path: str, piece_path: str) -> DataFrame:
@@ -213,7 +314,7 @@ def align_tokens(documents: DataFrame, byte_bpe_path: str, piece_path: str) -> D
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
-                yield _aligned(part, _worker_pair(*files.value))
+                yield _worker_alignments(*files.value).align(part)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(

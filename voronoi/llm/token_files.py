@@ -63,16 +63,28 @@ class TextTokenizer:
         self.words = PieceIds(lambda words: [self._merged(w) for w in words])
         self.leading = PieceIds(lambda pieces: self.words.joined(
             [_WORDS.findall(p) for p in pieces]), 20_000)
-        self.following = PieceIds(lambda pieces: self.words.joined(
-            [_WORDS.findall(" " + p) for p in pieces]))
+        self.following = PieceIds(self.after_space)
 
     def _merged(self, word: str) -> bytes:
         spelled = word.encode().decode("latin-1").translate(self.letters)
         return pack([t.id for t in self.model.tokenize(spelled)])
 
+    def after_space(self, pieces: list[str]) -> list[bytes]:
+        """Packed ids of every piece with a space before it."""
+        return self.words.joined([_WORDS.findall(" " + p) for p in pieces])
+
+    def by_words(self, text: str) -> np.ndarray:
+        """Ids of a text that is ``separable``, without keeping its pieces."""
+        return self.words.of(_WORDS.findall(text))
+
+    def separable(self, text: str) -> bool:
+        """Whether the pieces between the text's spaces have the same ids on their own."""
+        return self.by_word and not (
+            OTHER_CHARACTERS.search(text) or _SPACES_JOINED.search(text)
+            or any(a in text for a in self.added))
+
     def encode(self, text: str) -> np.ndarray:
-        if (not self.by_word or OTHER_CHARACTERS.search(text) or _SPACES_JOINED.search(text)
-                or any(a in text for a in self.added)):
+        if not self.separable(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
         first, *rest = text.split(" ")
         return np.concatenate([self.leading.of([first]), self.following.of(rest)])
