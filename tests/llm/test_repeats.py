@@ -8,9 +8,10 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
+from voronoi.llm import near_duplicates
 from voronoi.llm.bagminhash import overlap, packed_shingles, shingle_counts, signatures
 from voronoi.llm.components import connected_components
-from voronoi.llm.near_duplicates import near_duplicate_groups
+from voronoi.llm.near_duplicates import near_duplicate_groups, similar_pairs
 from voronoi.llm.passages import remove_repeated_passages
 from voronoi.llm.words import split_words
 
@@ -74,6 +75,30 @@ def test_near_duplicate_groups(spark, texts):
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_near_copies_are_not_compared_in_all_pairs(spark, monkeypatch):
+    """Copies of a text are similar to it, but few of them to each other."""
+    draw = random.Random(9)
+    text = [f"word{i}" for i in range(150)]  # made up, like the changes below
+    rows = []
+    for i in range(400):
+        copy = text.copy()
+        for place in draw.sample(range(150), 0 if i == 200 else draw.choice([2, 3])):
+            copy[place] = f"changed{i}"
+        rows.append((i, " ".join(copy), "h", "c"))
+    compared = []
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return similar_pairs(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "similar_pairs", counted)
+    got = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    bags = [_bag(r[1]) for r in rows]
+    alone = sum((bags[200] & b).total() < 0.8 * (bags[200] | b).total() for b in bags)
+    assert alone == 0 and {r.group_id for r in got} == {0}
+    assert sum(compared) < 4 * len(rows), compared
+
+
 def test_signatures_estimate_the_weighted_similarity():
     draw = random.Random(1)
     one = [draw.choice("abcdefgh") for _ in range(400)] * 2

@@ -1,8 +1,8 @@
 """Near-duplicate groups by BagMinHash, banding and exact multiset overlap.
 
 Equal texts are one class from the start. The classes' signatures are cut into
-bands, and classes that agree in a band are candidates. In each such bucket all
-classes are first compared with one of them, which joins the bulk of a group of
+bands, and classes that agree in a band are candidates. In each such bucket the
+classes are first compared with the one that meets most others, which joins the bulk of a group of
 copies without comparing all pairs. Classes that still share a bucket with others they are not
 joined to are then compared wherever they share a rare shingle as all similar
 texts do, so no link between different texts is lost.
@@ -28,6 +28,7 @@ from voronoi.llm.components import connected_components
 from voronoi.llm.filters import hash_filter
 from voronoi.llm.storage import small_batches, stored
 from voronoi.llm.words import mix, run_hashes, slices, split_words
+from voronoi.operators.kmeans import uniform01
 
 
 def text_sketches(documents: DataFrame, shingle: int, bands: int, rows: int) -> DataFrame:
@@ -77,8 +78,8 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, shingle: int,
         .mapInArrow(compare, "a long, b long")
 
 
-# Times that a bucket's classes are compared with one of them before the rest is joined.
-_TURNS = 2
+# Classes in a large group, and how many of them a bucket's other classes are compared with.
+_LARGE, _DRAWS = 16, 2
 # Columns that number rows while duplicates are removed.
 _ROW, _MARK = "__row", "__mark"
 # Size of the table that counts shingles, as a power of two.
@@ -86,28 +87,45 @@ _SLOT_BITS = 18
 
 
 def _still_apart(shared: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Bucket members with their component, from the buckets that hold several components."""
+    """Bucket members with their component, from the buckets that hold several components.
+
+    ``joined`` is the number of classes in the component.
+    """
     if groups is None:
-        return shared.withColumn("component", F.col("class"))
-    placed = shared.join(groups, F.col("class") == F.col("node"), "left").select(
-        "band", "value", "class", F.coalesce("component", "class").alias("component"))
+        return shared.withColumns({"component": F.col("class"), "joined": F.lit(1).cast("long")})
+    sizes = groups.groupBy("component").agg(F.count("*").alias("joined"))
+    placed = shared.join(groups.join(sizes, "component"), F.col("class") == F.col("node"), "left").select(
+        "band", "value", "class", "company", F.coalesce("component", "class").alias("component"),
+        F.coalesce("joined", F.lit(1)).alias("joined"))
     split = placed.groupBy("band", "value").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     return placed.join(split.select("band", "value"), ["band", "value"])
 
 
-def _pairs_with_heads(apart: DataFrame, turn: int) -> DataFrame:
-    """Each bucket's head with the members of other components: ``a, b``.
+def _pairs_with_heads(apart: DataFrame, groups_known: bool) -> DataFrame:
+    """Classes with the heads of their buckets that are in other components: ``a, b``.
+
+    At first the head is the class with the most ``company``. In a group of near copies that is the
+    text from which the others were made, or one close to it, so it is similar to most of them.
+    Each class is compared with the best head that it meets.
 
-    First the smallest class is the head, so buckets with the same members give the same pairs.
-    Later heads are drawn anew in every bucket.
+    Once groups are known, each bucket with a large one has several heads, drawn from it.
+    The few classes that are left over meet many texts of the group, and those that are in a large
+    group already are not compared again.
     """
-    order = F.col("class") if turn == 0 else F.xxhash64("class", F.lit(turn), "band")
-    heads = apart.groupBy("band", "value").agg(
-        F.min_by(F.struct("class", "component"), order).alias("head"))
-    return apart.join(heads, ["band", "value"]).where("component <> head.component").select(
-        F.least("head.class", "class").alias("a"),
-        F.greatest("head.class", "class").alias("b")).distinct()
+    draws = [uniform01(n, "class", "band") for n in range(_DRAWS)] if groups_known else [F.lit(1.0)]
+    heads = apart.groupBy("band", "value").agg(F.array(*(F.max(F.struct(
+        "joined", (F.col("company") * chance).alias("score"), "class", "component"))
+        for chance in draws)).alias("heads"))
+    if groups_known:
+        heads = heads.where(F.col("heads")[0]["joined"] >= _LARGE)
+        apart = apart.where(F.col("joined") < _LARGE)
+    met = apart.join(heads.withColumn("head", F.explode("heads")).drop("heads"), ["band", "value"]) \
+        .where("component <> head.component")
+    if not groups_known:
+        met = met.groupBy("class").agg(F.max("head").alias("head"))
+    return met.select(F.least("head.class", "class").alias("a"),
+                      F.greatest("head.class", "class").alias("b")).distinct()
 
 
 def _picked(documents: DataFrame, ids: DataFrame, prepare, schema: str) -> DataFrame:
@@ -138,7 +156,9 @@ def _tokens(part: pa.RecordBatch, shingle: int) -> tuple[np.ndarray, np.ndarray]
 
 def _pairs_with_rare_shingles(apart: DataFrame, documents: DataFrame, shingle: int,
                               least: float) -> DataFrame:
-    """Pairs of classes in different components that can be similar: ``a, b``.
+    """Pairs of classes in different components that can be similar: ``a, b, low, high, shared``.
+
+    ``low`` and ``high`` are their components, ``shared`` is how many first shingles they have in common.
 
     With all shingles in one fixed order, rare ones first, two similar texts share one
     among their first few. How many that is follows from the texts' sizes and the
@@ -188,7 +208,18 @@ def _pairs_with_rare_shingles(apart: DataFrame, documents: DataFrame, shingle: i
     return small.join(large, (small.token == large.token) & (F.col("cx") != F.col("cy")) & enough
                       & (F.struct("sx", "x") < F.struct("sy", "y"))
                       & (F.col("sx") >= F.col("sy") * least - 1e-9)) \
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+        .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"),
+                 F.least("cx", "cy").alias("low"), F.greatest("cx", "cy").alias("high")) \
+        .agg(F.count("*").alias("shared"))
+
+
+def _pairs_left(pairs: DataFrame, compared: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``pairs`` that are not compared yet and whose components are not joined by now."""
+    left = pairs.join(compared, ["a", "b"], "left_anti")
+    for end in ("low", "high"):
+        now = groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_now"))
+        left = left.join(now, end, "left")
+    return left.where("coalesce(low_now, low) <> coalesce(high_now, high)").select("a", "b")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle: int = 5, least: float = 0.8,
@@ -213,18 +244,28 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, least: float =
 
     # Buckets with one class hold no candidates.
     buckets = members.groupBy("band", "value").agg(F.count("*").alias("size")).where("size > 1")
-    shared = stored(members.join(buckets.drop("size"), ["band", "value"]), "buckets")
+    shared = stored(members.join(buckets, ["band", "value"]), "buckets")
+    # How many others a class meets in all its buckets.
+    company = shared.groupBy("class").agg(F.sum("size").alias("company"))
+    shared = stored(shared.drop("size").join(company, "class"), "bucket-members")
     groups, links = None, None
-    for turn in range(_TURNS + 1):
-        apart = stored(_still_apart(shared, groups), "apart")
-        pairs = stored(_pairs_with_heads(apart, turn) if turn < _TURNS else
-                       _pairs_with_rare_shingles(apart, texts, shingle, least), "pairs")
+    for step in ("first heads", "heads of large groups", "closest pairs", "other pairs"):
+        if step == "closest pairs":
+            apart = stored(_still_apart(shared, groups), "apart")
+            close = stored(_pairs_with_rare_shingles(apart, texts, shingle, least), "pairs")
+            # Mostly the closest pair joins two components, so the others need no comparison.
+            pairs = closest = stored(close.groupBy("low", "high").agg(
+                F.max(F.struct("shared", "a", "b")).alias("pair")).select("pair.a", "pair.b"), "closest-pairs")
+        elif step == "other pairs":
+            pairs = stored(_pairs_left(close, closest, groups), "pairs-left")
+        else:
+            apart = stored(_still_apart(shared, groups), "apart")
+            pairs = stored(_pairs_with_heads(apart, groups is not None), "pairs")
         found = stored(similar_pairs(pairs, texts, shingle, least), "similar")
-        if turn == _TURNS and found.isEmpty():
-            break
+        if links is not None and found.isEmpty():
+            continue
         links = found if links is None else links.unionByName(found)
-        # Only the search by rare shingles needs whole components: it may pair all parts of one.
-        groups = connected_components(links, 1 if turn < _TURNS - 1 else None)
+        groups = connected_components(links)
 
     named = sketches.select("doc_id", "content").join(
         classes.select("content", "class"), "content") \
